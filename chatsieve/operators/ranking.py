@@ -45,22 +45,39 @@ def lexical_order() -> list[Column]:
             F.asc("seed_id")]
 
 
-def widen_slots(docs: DataFrame, slots: DataFrame, keys: list[str], fields: list[tuple],
-                k: int) -> DataFrame:
-    """One row per document with ``k`` groups of slot columns.
+def _slot_struct(fields: list[tuple]) -> Column:
+    return F.struct(F.col("slot").cast("int").alias("slot"), *[F.col(c) for c, _ in fields])
 
-    ``fields`` lists (column, pad value) pairs; a missing slot holds the
-    pads.  Documents without any slot get only pads.
-    """
-    packed = slots.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("slot") == i, F.struct(*[F.col(c) for c, _ in fields]))).alias(f"_s{i}")
-        for i in range(1, k + 1)])
-    wide = docs.select(*keys).join(packed, keys, "left")
+
+def _null_like(df: DataFrame, expr: Column) -> Column:
+    return F.lit(None).cast(df.select(expr.alias("_x")).schema["_x"].dataType)
+
+
+def _slot_columns(slots_col: Column, fields: list[tuple], k: int) -> list[Column]:
     cols = []
     for i in range(1, k + 1):
+        chosen = F.try_element_at(slots_col, F.lit(i))
         for c, pad in fields:
-            cols.append(F.coalesce(F.col(f"_s{i}")[c], F.lit(pad)).alias(f"{c}_{i}"))
-    return wide.select(*keys, *cols)
+            cols.append(F.coalesce(chosen[c], F.lit(pad)).alias(f"{c}_{i}"))
+    return cols
+
+
+def wide_slots(docs: DataFrame, slots: DataFrame, keys: list[str], fields: list[tuple],
+               k: int) -> DataFrame:
+    """One row per document with ``k`` groups of slot columns.
+
+    ``fields`` lists (column, pad value) pairs; a missing slot holds the
+    pads, and documents without any slot get only pads.  Documents and slots
+    are stacked and gathered by one aggregation on the document key (at most
+    k slots each), so the documents' partitioning is reused and no join is
+    needed.
+    """
+    slot = _slot_struct(fields)
+    no_slot = _null_like(slots, slot)
+    facts = (docs.select(*keys, no_slot.alias("_slot"))
+             .unionByName(slots.select(*keys, slot.alias("_slot"))))
+    per_doc = facts.groupBy(*keys).agg(F.array_sort(F.collect_list("_slot")).alias("_slots"))
+    return per_doc.select(*keys, *_slot_columns(F.col("_slots"), fields, k))
 
 
 def long_slots(docs: DataFrame, slots: DataFrame, keys: list[str], fields: list[tuple],
@@ -83,24 +100,17 @@ def wide_tagged(docs: DataFrame, slots: DataFrame, hits: DataFrame, keys: list[s
     slots and a bounded number of rule words), so no join is needed and the
     documents' partitioning is reused.
     """
-    slot_type = F.struct(F.lit(0).alias("slot"), *[F.lit(pad).alias(c) for c, pad in fields])
-    hit_type = F.struct(F.lit("").alias("word"), F.lit("").alias("label"))
-    no_slot = F.lit(None).cast(slots.select(slot_type.alias("s")).schema["s"].dataType)
-    no_hit = F.lit(None).cast(hits.select(hit_type.alias("h")).schema["h"].dataType)
+    slot = _slot_struct(fields)
+    no_slot = _null_like(slots, slot)
+    no_hit = _null_like(hits, F.struct("word", "label"))
     facts = (docs.select(*keys, no_slot.alias("_slot"), no_hit.alias("_hit"))
-             .unionByName(slots.select(*keys, F.struct(F.col("slot").cast("int").alias("slot"),
-                                                     *[F.col(c) for c, _ in fields]).alias("_slot"),
-                                       no_hit.alias("_hit")))
+             .unionByName(slots.select(*keys, slot.alias("_slot"), no_hit.alias("_hit")))
              .unionByName(hits.select(*keys, no_slot.alias("_slot"),
                                       F.struct("word", "label").alias("_hit"))))
     per_doc = facts.groupBy(*keys).agg(
         F.array_sort(F.collect_list("_slot")).alias("_slots"),
         F.array_sort(F.collect_list("_hit")).alias("_hits"))
-    cols = []
-    for i in range(1, k + 1):
-        chosen = F.try_element_at(F.col("_slots"), F.lit(i))
-        for c, pad in fields:
-            cols.append(F.coalesce(chosen[c], F.lit(pad)).alias(f"{c}_{i}"))
+    cols = _slot_columns(F.col("_slots"), fields, k)
     wide = per_doc.select(*keys, "_hits", *cols)
     hit = keyword_hit(F.col("_hits"), F.col("label_1"))
     return (wide.withColumn("hit_word", F.coalesce(hit["word"], F.lit("")))
@@ -123,16 +133,3 @@ def keyword_hit(hits: Column, top_label: Column) -> Column:
     return (F.when(n == 0, F.lit(None))
             .when(n == 1, F.try_element_at(hits, F.lit(1)))
             .otherwise(F.try_element_at(matching, F.lit(1))))
-
-
-def tag_keyword_hits(wide: DataFrame, docs: DataFrame, rules: DataFrame,
-                     keys: list[str]) -> DataFrame:
-    """Add hit_word and hit_label ('' when there is no hit) to wide rows."""
-    per_doc = (rule_hits(docs, rules, keys).groupBy(*keys)
-               .agg(F.array_sort(F.collect_list(F.struct("word", "label"))).alias("_hits")))
-    joined = wide.join(per_doc, keys, "left").withColumn(
-        "_hits", F.coalesce(F.col("_hits"), F.array().cast("array<struct<word:string,label:string>>")))
-    chosen = keyword_hit(F.col("_hits"), F.col("label_1"))
-    return (joined.withColumn("hit_word", F.coalesce(chosen["word"], F.lit("")))
-            .withColumn("hit_label", F.coalesce(chosen["label"], F.lit("")))
-            .drop("_hits"))

@@ -83,7 +83,12 @@ def norm(a: Column) -> Column:
     return F.sqrt(dot(a, a))
 
 
-def unit_vector(a: Column) -> Column:
-    """``a / |a|``, or null for a zero (or empty) vector."""
-    n = norm(a)
-    return F.when(n > 0, F.transform(a, lambda x: x / n))
+def with_unit_vectors(df: DataFrame, vec_col: str, out: str) -> DataFrame:
+    """Add ``out``: the vector of ``vec_col`` scaled to length 1 (MLlib's
+    Normalizer, JVM-side), or null for a zero vector, which has no cosine."""
+    from pyspark.ml.feature import Normalizer
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    staged = df.withColumn("_v", array_to_vector(F.col(vec_col)))
+    normed = Normalizer(p=2.0, inputCol="_v", outputCol="_u").transform(staged)
+    nonzero = F.exists(F.col(vec_col), lambda x: x != 0)
+    return normed.withColumn(out, F.when(nonzero, vector_to_array("_u"))).drop("_v", "_u")

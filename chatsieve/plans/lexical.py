@@ -61,25 +61,41 @@ class LexicalMatch:
     result: DataFrame
 
 
+def lexicon_weight_table(messages: DataFrame, seeds: DataFrame, lexicon: DataFrame,
+                         idf: str = "integer") -> DataFrame:
+    """The lexicon word weights (word, seed_tf, corpus_tf, weight,
+    rel_weight), computed once and checkpointed."""
+    return _weights(messages, seeds, lexicon, idf)[2]
+
+
+def _weights(messages, seeds, lexicon, idf):
+    stats = C.materialize(C.corpus_statistics(messages, lexicon))
+    n_messages = C.stats_total(stats)
+    seed_counts = C.materialize(C.term_counts(seeds, lexicon, out="seed_tf"))
+    weights = C.materialize(
+        W.lexicon_weights(seed_counts, C.stats_counts(stats), n_messages.scalar(), idf=idf))
+    return n_messages, seed_counts, weights, C.stats_counts(stats)
+
+
 def match_lexical(messages: DataFrame, seeds: DataFrame, lexicon: DataFrame,
                   rules: DataFrame, online_labels: DataFrame, k: int = 3,
                   rank: str = "reference", offline_seeds: str = "score",
-                  idf: str = "integer") -> LexicalMatch:
+                  idf: str = "integer", weights: DataFrame | None = None) -> LexicalMatch:
     """Run the lexical matcher over DataFrames of valid inputs.
 
     ``offline_seeds='drop'`` scores only real messages; ``rank='distinct'``
     lets each seed fill at most one slot; ``idf='real'`` keeps the inverse
-    frequency ratio untruncated.
+    frequency ratio untruncated.  ``weights`` (from ``lexicon_weight_table``)
+    fixes the word weights, for scoring new messages against a reference
+    corpus; by default they come from ``messages`` themselves.
     """
     if offline_seeds not in ("score", "drop"):
         raise ValueError(f"offline_seeds must be 'score' or 'drop', not {offline_seeds!r}")
     online, offline = I.split_seeds(seeds, online_labels)
-    stats = C.materialize(C.corpus_statistics(messages, lexicon))
-    n_messages = C.stats_total(stats)
-    corpus_counts = C.stats_counts(stats)
-    seed_counts = C.materialize(C.term_counts(seeds, lexicon, out="seed_tf"))
-    weights = C.materialize(
-        W.lexicon_weights(seed_counts, corpus_counts, n_messages.scalar(), idf=idf))
+    if weights is None:
+        n_messages, seed_counts, weights, corpus_counts = _weights(messages, seeds, lexicon, idf)
+    else:
+        n_messages = seed_counts = corpus_counts = None
 
     docs = I.lexicon_docs(messages, offline if offline_seeds == "score" else None, lexicon)
     postings = I.doc_postings(docs, lexicon)
