@@ -1,8 +1,255 @@
 """DuckDB statements of what some queries return, used to test them.
 
 Each statement reads the stored tables registered as views under their
-names and computes the result directly from the definitions, by a different
-route than the Spark plans.
+names and computes the result straight from the definitions, by a different
+route than the Spark plans (the weighted Jaccard, for instance, sums the
+weights over the explicit intersection and union of the word sets).
 """
 
-ORACLES: dict[str, str] = {}
+from __future__ import annotations
+
+
+def _tokens(col: str) -> str:
+    """Words of a text: split at single spaces, trailing empty words dropped."""
+    return (f"(CASE WHEN rtrim({col}, ' ') = '' THEN []::VARCHAR[] "
+            f"ELSE string_split(rtrim({col}, ' '), ' ') END)")
+
+
+def _field_ok(col: str) -> str:
+    return (f"({col} IS NOT NULL AND {col} <> '' AND strpos({col}, chr(9)) = 0 "
+            f"AND strpos({col}, chr(10)) = 0 AND strpos({col}, chr(13)) = 0)")
+
+
+# Shared definitions: valid messages and seeds with their words, the lexicon,
+# online labels, resolved rules, N, and the lexicon weights.
+_BASE = f"""
+vm AS (SELECT user_id, msg_id, text, sent_at, received_at, {_tokens('text')} AS toks
+       FROM chat_messages WHERE {_field_ok('text')}),
+vs AS (SELECT seed_id, label, text, {_tokens('text')} AS toks
+       FROM seed_texts WHERE {_field_ok('label')} AND {_field_ok('text')}),
+lex AS (SELECT DISTINCT word FROM lexicon_words WHERE word IS NOT NULL),
+onl AS (SELECT DISTINCT label FROM online_labels WHERE label IS NOT NULL),
+rul AS (SELECT word, arg_max(label, rule_pos) AS label FROM keyword_rules GROUP BY word),
+n AS (SELECT count(*) AS n FROM vm),
+cw AS (SELECT w AS word, count(*) AS c FROM (SELECT unnest(toks) AS w FROM vm)
+       WHERE w IN (SELECT word FROM lex) GROUP BY 1),
+sw AS (SELECT w AS word, count(*) AS s FROM (SELECT unnest(toks) AS w FROM vs)
+       WHERE w IN (SELECT word FROM lex) GROUP BY 1),
+mx AS (SELECT max(s) AS m FROM sw),
+wt AS (SELECT sw.word, s, c,
+              CASE WHEN (n.n + 1) // (c + 1) = 0 THEN '-inf'::DOUBLE
+                   ELSE 0.6::DOUBLE + 0.4::DOUBLE * (s::DOUBLE / mx.m)
+                        * log10(((n.n + 1) // (c + 1))::DOUBLE) END AS weight
+       FROM sw JOIN cw USING (word), n, mx),
+mn AS (SELECT min(weight) AS mw FROM wt WHERE weight > '-inf'::DOUBLE),
+g AS (SELECT word, weight / mn.mw AS g FROM wt, mn WHERE weight > '-inf'::DOUBLE)
+"""
+
+LEXICON_WEIGHTS_SQL = f"""
+WITH {_BASE}
+SELECT word, s::BIGINT AS seed_tf, c::BIGINT AS corpus_tf, weight,
+       CASE WHEN weight > '-inf'::DOUBLE THEN weight / mn.mw END AS rel_weight
+FROM wt, mn
+"""
+
+MINED_KEYWORDS_SQL = f"""
+WITH {_BASE},
+lc AS (SELECT label, w AS word, count(*) AS seed_tf
+       FROM (SELECT label, unnest(toks) AS w FROM vs) WHERE w <> '' GROUP BY 1, 2),
+cc AS (SELECT w AS word, count(*) AS corpus_tf FROM (SELECT unnest(toks) AS w FROM vm)
+       WHERE w IN (SELECT word FROM lc) GROUP BY 1),
+lm AS (SELECT label, max(seed_tf) AS t FROM lc GROUP BY 1)
+SELECT lc.label, lc.word, lc.seed_tf::BIGINT AS seed_tf,
+       coalesce(cc.corpus_tf, 0)::BIGINT AS corpus_tf,
+       CASE WHEN (n.n + 1) // (coalesce(cc.corpus_tf, 0) + 1) = 0 THEN '-inf'::DOUBLE
+            ELSE (0.5::DOUBLE + 0.5::DOUBLE * lc.seed_tf::DOUBLE / lm.t)
+                 * log10(((n.n + 1) // (coalesce(cc.corpus_tf, 0) + 1))::DOUBLE) END AS weight
+FROM lc JOIN lm USING (label) LEFT JOIN cc USING (word), n
+"""
+
+# Documents, candidate pairs and their scores of the lexical matcher.
+_LEXICAL = f"""
+WITH {_BASE},
+docs AS (
+  SELECT 'message' AS role, user_id, msg_id, text, count(*) AS copies FROM vm
+   WHERE list_has_any(toks, (SELECT list(word) FROM lex)) GROUP BY user_id, msg_id, text
+  UNION ALL
+  SELECT 'offline_seed' AS role, label AS user_id, '' AS msg_id, text, count(*) AS copies FROM vs
+   WHERE label NOT IN (SELECT label FROM onl)
+     AND list_has_any(toks, (SELECT list(word) FROM lex)) GROUP BY label, text),
+dpost AS (SELECT role, user_id, msg_id, text, copies, w AS word, count(*) AS tf
+          FROM (SELECT role, user_id, msg_id, text, copies, unnest({_tokens('text')}) AS w FROM docs)
+          WHERE w IN (SELECT word FROM lex) GROUP BY ALL),
+sd AS (SELECT seed_id, label, text, toks FROM vs WHERE label IN (SELECT label FROM onl)),
+spost AS (SELECT seed_id, w AS word, count(*) AS tf
+          FROM (SELECT seed_id, unnest(toks) AS w FROM sd)
+          WHERE w IN (SELECT word FROM lex) GROUP BY ALL),
+pairs AS (SELECT d.role, d.user_id, d.msg_id, d.text, s.seed_id,
+                 d.copies * sum(d.tf * s.tf) AS mult
+          FROM dpost d JOIN spost s USING (word)
+          GROUP BY d.role, d.user_id, d.msg_id, d.text, d.copies, s.seed_id),
+pa AS (SELECT p.role, p.user_id, p.msg_id, p.text, p.seed_id, sd.label, p.mult,
+              list_distinct({_tokens('p.text')}) AS a, list_distinct(sd.toks) AS b
+       FROM pairs p JOIN sd ON p.seed_id = sd.seed_id),
+inter AS (SELECT role, user_id, msg_id, text, seed_id, sum(coalesce(g.g, 1.0)) AS gi, count(*) AS n_shared
+          FROM (SELECT role, user_id, msg_id, text, seed_id, unnest(list_intersect(a, b)) AS w FROM pa) x
+          LEFT JOIN g ON g.word = x.w GROUP BY ALL),
+uni AS (SELECT role, user_id, msg_id, text, seed_id, sum(coalesce(g.g, 1.0)) AS gu
+        FROM (SELECT role, user_id, msg_id, text, seed_id,
+                     unnest(list_distinct(list_concat(a, b))) AS w FROM pa) x
+        LEFT JOIN g ON g.word = x.w GROUP BY ALL),
+sc AS (SELECT pa.role, pa.user_id, pa.msg_id, pa.text, pa.seed_id, pa.label, pa.mult::BIGINT AS mult,
+              inter.gi / uni.gu AS jaccard, inter.n_shared::INTEGER AS n_shared,
+              1 - pow(3, -(inter.gi / uni.gu) * ln(inter.n_shared)) AS score
+       FROM pa JOIN inter USING (role, user_id, msg_id, text, seed_id)
+               JOIN uni USING (role, user_id, msg_id, text, seed_id))
+"""
+
+LEXICAL_PAIR_SCORES_SQL = _LEXICAL + """
+SELECT user_id, msg_id, text, seed_id, label, mult, jaccard, n_shared, score FROM sc
+"""
+
+
+def _lexical_match(repeat: str) -> str:
+    slot = ("coalesce(t{i}.label, '') AS label_{i}, coalesce(t{i}.score, 0.0) AS score_{i}, "
+            "coalesce(t{i}.n_shared, 0)::INTEGER AS n_shared_{i}")
+    joins = " ".join(
+        f"LEFT JOIN top t{i} ON t{i}.role = d.role AND t{i}.user_id = d.user_id "
+        f"AND t{i}.msg_id = d.msg_id AND t{i}.text = d.text AND t{i}.slot = {i}" for i in (1, 2, 3))
+    return _LEXICAL + f""",
+rep AS (SELECT sc.*, unnest(range({repeat})) AS r FROM sc),
+rk AS (SELECT *, row_number() OVER (PARTITION BY role, user_id, msg_id, text
+                  ORDER BY round(score, 9) DESC, label, n_shared DESC, seed_id) AS slot FROM rep),
+top AS (SELECT * FROM rk WHERE slot <= 3),
+hits AS (SELECT role, user_id, msg_id, text,
+                list(struct_pack(word := w, label := rl) ORDER BY w) AS hl
+         FROM (SELECT DISTINCT x.role, x.user_id, x.msg_id, x.text, x.w, rul.label AS rl
+               FROM (SELECT role, user_id, msg_id, text, unnest({_tokens('text')}) AS w FROM docs) x
+               JOIN rul ON rul.word = x.w)
+         GROUP BY role, user_id, msg_id, text),
+wide AS (SELECT d.role, d.user_id, d.msg_id, d.text, {', '.join(slot.format(i=i) for i in (1, 2, 3))}
+         FROM docs d {joins})
+SELECT w.user_id, w.msg_id, w.text,
+       CASE WHEN h.hl IS NULL THEN '' WHEN len(h.hl) = 1 THEN h.hl[1].word
+            ELSE coalesce(list_filter(h.hl, lambda x: x.label = w.label_1)[1].word, '') END AS hit_word,
+       CASE WHEN h.hl IS NULL THEN '' WHEN len(h.hl) = 1 THEN h.hl[1].label
+            ELSE coalesce(list_filter(h.hl, lambda x: x.label = w.label_1)[1].label, '') END AS hit_label,
+       label_1, score_1, n_shared_1, label_2, score_2, n_shared_2, label_3, score_3, n_shared_3
+FROM wide w LEFT JOIN hits h USING (role, user_id, msg_id, text)
+"""
+
+
+LEXICAL_MATCHES_SQL = _lexical_match("least(mult, 3)")
+LEXICAL_MATCHES_DISTINCT_SQL = _lexical_match("1")
+
+CLEANED_MESSAGES_SQL = f"""
+WITH pat AS (SELECT '\\[(?:' || string_agg('\\Q' || name || '\\E', '|') || ')\\]' AS p
+             FROM (SELECT DISTINCT name FROM emoticon_names WHERE name IS NOT NULL AND name <> ''))
+SELECT user_id, msg_id,
+       regexp_replace(regexp_replace(text, (SELECT p FROM pat), '', 'g'),
+                      '[^0-9 ,\\x{{4e00}}-\\x{{9fa5}}]', '', 'g') AS text,
+       sent_at, received_at
+FROM chat_messages WHERE {_field_ok('text')}
+"""
+
+_LINES = """
+WITH l AS (SELECT file_name, line_no, line,
+                  string_split(regexp_replace(regexp_replace(line, '\\r$', ''), '\\t+$', ''), chr(9)) AS f
+           FROM message_lines)
+"""
+
+PARSED_LINES_SQL = _LINES + """
+SELECT file_name, line_no, f[1] AS user_id, f[2] AS msg_id, f[3] AS text FROM l WHERE len(f) = 3
+"""
+
+REJECTED_LINES_SQL = _LINES + """
+SELECT file_name, line_no, line, len(f)::INTEGER AS n_fields FROM l WHERE len(f) <> 3
+"""
+
+MESSAGE_COPIES_SQL = f"""
+WITH {_BASE}
+SELECT user_id, msg_id, text, count(*)::BIGINT AS copies FROM vm GROUP BY 1, 2, 3
+"""
+
+SEED_COPIES_SQL = f"""
+WITH {_BASE}
+SELECT label, text, count(*)::BIGINT AS copies, min(seed_id) AS min_seed_id FROM vs GROUP BY 1, 2
+"""
+
+CORPUS_SIZE_SQL = f"""
+WITH {_BASE}
+SELECT (SELECT count(*) FROM vm)::BIGINT AS n_messages, (SELECT count(*) FROM vs)::BIGINT AS n_seeds
+"""
+
+RESOLVED_RULES_SQL = f"""
+WITH {_BASE}
+SELECT word, label FROM rul
+"""
+
+LABEL_TERM_COUNTS_SQL = f"""
+WITH {_BASE}
+SELECT label, w AS word, count(*)::BIGINT AS seed_tf
+FROM (SELECT label, unnest(toks) AS w FROM vs) WHERE w <> '' GROUP BY 1, 2
+"""
+
+CORPUS_TERM_COUNTS_SQL = f"""
+WITH {_BASE},
+sv AS (SELECT DISTINCT w FROM (SELECT unnest(toks) AS w FROM vs) WHERE w <> '')
+SELECT w AS word, count(*)::BIGINT AS corpus_tf
+FROM (SELECT unnest(toks) AS w FROM vm) WHERE w IN (SELECT w FROM sv) GROUP BY 1
+"""
+
+LEXICON_CORPUS_COUNTS_SQL = f"""
+WITH {_BASE}
+SELECT word, c::BIGINT AS corpus_tf FROM cw
+"""
+
+LEXICON_MESSAGES_SQL = f"""
+WITH {_BASE}
+SELECT user_id, msg_id, text, sent_at, received_at FROM vm
+WHERE list_has_any(toks, (SELECT list(word) FROM lex))
+"""
+
+RULE_HITS_SQL = f"""
+WITH {_BASE}
+SELECT DISTINCT x.user_id, x.msg_id, x.text, x.w AS word, rul.label
+FROM (SELECT user_id, msg_id, text, unnest(toks) AS w FROM vm) x JOIN rul ON rul.word = x.w
+"""
+
+DAILY_RULE_HITS_SQL = f"""
+WITH {_BASE},
+rows AS (SELECT row_number() OVER () AS rid, received_at, toks FROM vm),
+hit AS (SELECT DISTINCT rid, CAST(received_at AS DATE) AS arrival_day, rul.label
+        FROM (SELECT rid, received_at, unnest(toks) AS w FROM rows) x JOIN rul ON rul.word = x.w)
+SELECT arrival_day, label, count(*)::BIGINT AS n_messages FROM hit GROUP BY 1, 2
+"""
+
+CAPPED_SEED_VOCABULARY_SQL = f"""
+WITH {_BASE},
+sv AS (SELECT DISTINCT w FROM (SELECT unnest(toks) AS w FROM vs))
+SELECT w AS word, count(*)::BIGINT AS corpus_tf
+FROM (SELECT unnest(toks) AS w FROM vm) WHERE w IN (SELECT w FROM sv)
+GROUP BY 1 HAVING count(*) < 30000
+"""
+
+ORACLES: dict[str, str] = {
+    "lexicon_weights": LEXICON_WEIGHTS_SQL,
+    "mine_label_keywords": MINED_KEYWORDS_SQL,
+    "lexical_pair_scores": LEXICAL_PAIR_SCORES_SQL,
+    "match_seeds_lexical": LEXICAL_MATCHES_SQL,
+    "match_seeds_lexical_distinct": LEXICAL_MATCHES_DISTINCT_SQL,
+    "clean_messages": CLEANED_MESSAGES_SQL,
+    "parse_message_lines": PARSED_LINES_SQL,
+    "rejected_message_lines": REJECTED_LINES_SQL,
+    "message_copies": MESSAGE_COPIES_SQL,
+    "seed_copies": SEED_COPIES_SQL,
+    "corpus_size": CORPUS_SIZE_SQL,
+    "resolve_keyword_rules": RESOLVED_RULES_SQL,
+    "label_term_counts": LABEL_TERM_COUNTS_SQL,
+    "corpus_term_counts": CORPUS_TERM_COUNTS_SQL,
+    "lexicon_corpus_counts": LEXICON_CORPUS_COUNTS_SQL,
+    "lexicon_messages": LEXICON_MESSAGES_SQL,
+    "rule_keyword_hits": RULE_HITS_SQL,
+    "daily_rule_hits": DAILY_RULE_HITS_SQL,
+    "capped_seed_vocabulary": CAPPED_SEED_VOCABULARY_SQL,
+}
