@@ -20,3 +20,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def broadcast_subset(df: DataFrame, superset: DataFrame,
+                     max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``df``, whose rows are known to be a subset of the keys of
+    ``superset``, when ``superset`` is proven small.  Counting the cheap
+    superset avoids computing ``df`` just to check its size."""
+    if superset.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

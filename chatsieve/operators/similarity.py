@@ -13,6 +13,8 @@ candidate-pair aggregation, and G is computed once per text.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,3 +94,62 @@ def with_unit_vectors(df: DataFrame, vec_col: str, out: str) -> DataFrame:
     normed = Normalizer(p=2.0, inputCol="_v", outputCol="_u").transform(staged)
     nonzero = F.exists(F.col(vec_col), lambda x: x != 0)
     return normed.withColumn(out, F.when(nonzero, vector_to_array("_u"))).drop("_v", "_u")
+
+
+# Seed sets up to this many rows are scored through a broadcast matrix.
+MAX_SEED_MATRIX_ROWS = 200_000
+# Vectors up to this length are scored by a JVM expression per pair; longer
+# ones in Arrow batches (the per-pair expression's cost grows with length).
+JVM_DOT_MAX_DIM = 32
+
+
+def cosine_pairs(pairs: DataFrame, msg_units: DataFrame, seed_units: DataFrame,
+                 keys: list[str], dim: int) -> DataFrame:
+    """``keys, seed_id, label, mult, score`` for every pair whose two unit
+    vectors exist, choosing the scoring path by vector length."""
+    if dim > JVM_DOT_MAX_DIM:
+        return cosine_to_seeds(pairs, msg_units, seed_units, keys)
+    seeds = bounded_broadcast(seed_units.where(F.col("s_unit").isNotNull()))
+    joined = (pairs.join(msg_units.where(F.col("m_unit").isNotNull()), keys, "inner")
+              .join(seeds, "seed_id", "inner"))
+    return joined.select(*keys, "seed_id", "label", "mult",
+                         dot(F.col("m_unit"), F.col("s_unit")).alias("score"))
+
+
+def cosine_to_seeds(pairs: DataFrame, msg_units: DataFrame, seed_units: DataFrame,
+                    keys: list[str]) -> DataFrame:
+    """Cosine of every (message, seed) pair, from unit vectors.
+
+    ``pairs`` holds ``keys, seed_id, mult``; ``msg_units`` holds ``keys,
+    m_unit`` and ``seed_units`` holds ``seed_id, label, s_unit`` (zero
+    vectors already null).  Spark has no dense dot product, and an
+    interpreted ``zip_with``/``aggregate`` per pair costs O(dim) object
+    work, so each message's candidate list (bounded by the seed set) is
+    scored in one Arrow batch by a pandas UDF against a broadcast matrix of
+    the seed unit vectors.  The seed set is size-checked before it is
+    gathered.
+    """
+    seeds = seed_units.where(F.col("s_unit").isNotNull())
+    if seeds.limit(MAX_SEED_MATRIX_ROWS + 1).count() > MAX_SEED_MATRIX_ROWS:
+        raise ValueError("seed set too large for a broadcast matrix")
+    rows = seeds.orderBy("seed_id").select("seed_id", "label", "s_unit").collect()
+    spark = pairs.sparkSession
+    dim = len(rows[0].s_unit) if rows else 0
+    matrix = np.array([r.s_unit for r in rows], dtype="float64").reshape(len(rows), dim)
+    shared = spark.sparkContext.broadcast(matrix)
+    positions = spark.createDataFrame([(r.seed_id, i, r.label) for i, r in enumerate(rows)],
+                                      "seed_id bigint, pos int, label string")
+
+    @F.pandas_udf("array<double>")
+    def dot_rows(m_unit: pd.Series, pos: pd.Series) -> pd.Series:
+        mat = shared.value
+        return pd.Series([mat[np.asarray(p, dtype="int64")] @ np.asarray(u, dtype="float64")
+                          for u, p in zip(m_unit, pos)])
+
+    cands = (pairs.join(F.broadcast(positions), "seed_id", "inner")
+             .groupBy(*keys).agg(F.collect_list(F.struct("pos", "seed_id", "label", "mult")).alias("_c")))
+    scored = (cands.join(msg_units.where(F.col("m_unit").isNotNull()), keys, "inner")
+              .select(*keys, "_c", dot_rows(F.col("m_unit"), F.transform("_c", lambda x: x["pos"])).alias("_s")))
+    out = scored.select(*keys, F.explode(F.arrays_zip(F.col("_c").alias("c"), F.col("_s").alias("s"))).alias("_z"))
+    return out.select(*keys, F.col("_z.c.seed_id").alias("seed_id"), F.col("_z.c.label").alias("label"),
+                      F.col("_z.c.mult").alias("mult"), F.col("_z.s").alias("score"))

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.functions.formats import shortest_double
-from chatsieve.functions.sizing import bounded_broadcast
+from chatsieve.functions.sizing import bounded_broadcast, broadcast_subset
 from chatsieve.functions.text import words
 from chatsieve.operators import corpus as C
 from chatsieve.operators import embedding as E
@@ -142,20 +142,16 @@ def match_semantic(messages: DataFrame, seeds: DataFrame, word_vectors: DataFram
     m_vec = E.mean_vectors(m_docs, KEY, word_vectors, dim)
     s_vec = E.mean_vectors(s_docs, SEED_KEY, word_vectors, dim)
 
-    kept_b = bounded_broadcast(kept.select("word", "seed_entries"))
+    kept_b = broadcast_subset(kept.select("word", "seed_entries"), vocab)
     m_kept = m_posts.join(kept_b, "word", "inner")
-    s_kept = bounded_broadcast(s_posts.join(kept_b.select("word"), "word", "left_semi")
-                               .select("word", "seed_id", F.col("tf").alias("seed_tf")))
+    s_kept = broadcast_subset(s_posts.join(kept_b.select("word"), "word", "left_semi")
+                              .select("word", "seed_id", F.col("tf").alias("seed_tf")), s_posts)
     pairs = (m_kept.join(s_kept, "word", "inner")
              .groupBy(*KEY, "copies", "seed_id")
              .agg((F.col("copies") * F.sum(F.col("tf") * F.col("seed_tf"))).cast("bigint").alias("mult")))
-    seed_units = bounded_broadcast(
-        S.with_unit_vectors(s_vec, "vec", "s_unit").select("seed_id", "label", "s_unit"))
+    seed_units = S.with_unit_vectors(s_vec, "vec", "s_unit").select("seed_id", "label", "s_unit")
     msg_units = S.with_unit_vectors(m_vec, "vec", "m_unit").select(*KEY, "m_unit")
-    scored = (pairs.join(msg_units, KEY, "inner").join(seed_units, "seed_id", "inner")
-              .where(F.col("m_unit").isNotNull() & F.col("s_unit").isNotNull())
-              .select(*KEY, "seed_id", "label", "mult",
-                      S.dot(F.col("m_unit"), F.col("s_unit")).alias("score")))
+    scored = S.cosine_pairs(pairs.select(*KEY, "seed_id", "mult"), msg_units, seed_units, KEY, dim)
 
     pads = (m_kept.groupBy(*KEY).agg(F.sum(
         F.col("tf") * F.col("copies") * F.greatest(F.lit(k) - F.col("seed_entries"), F.lit(0)))
@@ -202,7 +198,7 @@ def capped_seed_words(spark: SparkSession, folder: str) -> DataFrame:
 def semantic_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Kept vocabulary words with every document holding them."""
     m = _run(spark, folder, train=False)
-    kept = bounded_broadcast(m.kept.select("word"))
+    kept = broadcast_subset(m.kept.select("word"), m.vocabulary)
     msgs = m.message_postings.join(kept, "word", "left_semi").select(
         "word", F.lit("message").alias("role"), F.lit(None).cast("bigint").alias("seed_id"),
         F.lit(None).cast("string").alias("label"), "user_id", "msg_id", "text", "tf", "copies")
@@ -234,9 +230,15 @@ def match_seeds_semantic_given_vectors(spark: SparkSession, folder: str) -> Data
     return _run(spark, folder).result
 
 
+def _training_partitions(spark: SparkSession) -> int:
+    """One training partition per task slot: Word2Vec trains the partitions
+    in parallel and merges them (results then vary with the partitioning)."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
 def match_seeds_semantic(spark: SparkSession, folder: str) -> DataFrame:
     """Three nearest seeds per message, with vectors trained in this run."""
-    return _run(spark, folder, train=True).result
+    return _run(spark, folder, train=True, num_partitions=_training_partitions(spark)).result
 
 
 def match_seeds_semantic_whole_text_vocab(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,7 +253,7 @@ def fit_word_vectors(spark: SparkSession, folder: str) -> DataFrame:
     texts = (m.message_docs.select(
         F.explode(F.array_repeat(words(F.col("text")), F.col("copies").cast("int"))).alias("tokens"))
         .unionByName(m.seed_docs.select(words(F.col("text")).alias("tokens"))))
-    return E.fit_word_vectors(texts)
+    return E.fit_word_vectors(texts, num_partitions=_training_partitions(spark))
 
 
 def top3_semantic_matches_given_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -201,3 +201,25 @@ def test_tsv_round_trip(spark, tmp_path):
     assert_same_rows([tuple(r) for r in back], [("u1", "m1", "x y"), ("u2", "", "z")])
     with pytest.raises(Exception):
         TF.write_tsv(df, out)
+
+
+def test_long_vector_scoring_matches_jvm_expression(spark):
+    import random
+    from chatsieve.operators import similarity as S
+    rng = random.Random(7)
+    dim = 40
+    msgs = spark.createDataFrame(
+        [(f"m{i}", [rng.uniform(-1, 1) for _ in range(dim)]) for i in range(6)] + [("zero", [0.0] * dim)],
+        "msg_id string, vec array<double>")
+    seeds = spark.createDataFrame(
+        [(i, f"L{i % 2}", [rng.uniform(-1, 1) for _ in range(dim)]) for i in range(5)],
+        "seed_id bigint, label string, vec array<double>")
+    pairs = spark.createDataFrame([(f"m{i}", j, 1 + (i + j) % 3) for i in range(6) for j in range(5) if (i + j) % 2]
+                                  + [("zero", 1, 1)], "msg_id string, seed_id bigint, mult bigint")
+    mu = S.with_unit_vectors(msgs, "vec", "m_unit").select("msg_id", "m_unit")
+    su = S.with_unit_vectors(seeds, "vec", "s_unit").select("seed_id", "label", "s_unit")
+    fast = S.cosine_to_seeds(pairs, mu, su, ["msg_id"]).collect()
+    slow = (pairs.join(mu.where("m_unit is not null"), "msg_id").join(su, "seed_id")
+            .select("msg_id", "seed_id", "label", "mult", S.dot(F.col("m_unit"), F.col("s_unit")).alias("score")))
+    assert_same_rows([tuple(r) for r in fast], [tuple(r) for r in slow.collect()], digits=9)
+    assert len(fast) == 15
