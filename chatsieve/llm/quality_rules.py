@@ -163,10 +163,15 @@ def keep_good(docs: DataFrame, labels: DataFrame, most_rejected: float = 0.03, e
     """The documents that pass the rules, with their columns unchanged.
 
     Counts are taken twice, for the cutoffs and in the filter, so that no text
-    is shuffled.
+    is shuffled.  They pass through a one-element ``explode``: the optimizer
+    would otherwise write every count's whole definition into the filter, again
+    for each use.
     """
     counted = with_counts(docs.select("doc_id", stratum().alias("__stratum"), "text")).drop("text")
     cutoffs = cutoffs_for(counted, labels, most_rejected, error)
     rows = with_counts(docs.select(F.struct("*").alias("__doc"), stratum().alias("__stratum"),
                                    F.col("text").alias("__text")), "__text")
-    return judge(rows, cutoffs).where("kept").select("__doc.*")
+    counts = F.struct(*(c for c in rows.columns if not c.startswith("__")))
+    rows = rows.select("__doc", "__stratum", F.explode(F.array(counts)).alias("__counts"))
+    return (judge(rows.select("__doc", "__stratum", "__counts.*"), cutoffs)
+            .where("kept").select("__doc.*"))
