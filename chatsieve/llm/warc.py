@@ -27,6 +27,7 @@ from chatsieve.session import fresh_folder
 
 LEAST_SHARED_BYTES = 1000
 GAP, MOST_READ = 64 << 10, 8 << 20
+TASK_BYTES = 64 << 20  # of archives read by one task
 INDEX = "file string, offset long, length long, url string, digest string"
 
 
@@ -120,8 +121,9 @@ def read(index: DataFrame, folder: str) -> DataFrame:
                                                                 pa.string(), pa.string()))],
                     names=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
+    size = index.agg(F.sum("length")).first()[0] or 0  # the index itself is far too small to go by
     placed = (index.select("file", "offset", "length")
-              .repartitionByRange("file", "offset").sortWithinPartitions("file", "offset"))
+              .repartitionByRange(size // TASK_BYTES + 1, "file", "offset").sortWithinPartitions("file", "offset"))
     return placed.mapInArrow(run, "page_id string, payload_bytes long, payload_digest string, "
                                   "record_type string, refers_to string")
 
