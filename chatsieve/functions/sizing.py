@@ -5,28 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default row bound for the curated lookup tables (lexicon, rules, online
-# labels, seeds, word vectors).  Above it the join falls back to a shuffle
-# join, which adaptive execution may still turn into a broadcast at run time.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Bytes, as JSON text, up to which a lookup side is broadcast.  Above it the
+# join falls back to a shuffle join, which adaptive execution may still turn
+# into a broadcast at run time.
+DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+def text_bytes(df: DataFrame) -> int:
+    """The size of a table's rows as JSON text: one combined aggregate."""
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    return df.agg(F.sum(F.octet_length(F.to_json(F.struct(*columns))))).first()[0] or 0
 
-    The check reads at most ``max_rows + 1`` rows of the side, so it stays
-    cheap even when the side turns out to be large.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_bytes``, else ``df``."""
+    return F.broadcast(df) if text_bytes(df) <= max_bytes else df
 
 
 def broadcast_subset(df: DataFrame, superset: DataFrame,
-                     max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                     max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Broadcast ``df``, whose rows are known to be a subset of the keys of
-    ``superset``, when ``superset`` is proven small.  Counting the cheap
+    ``superset``, when ``superset`` is proven small.  Measuring the cheap
     superset avoids computing ``df`` just to check its size."""
-    if superset.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if text_bytes(superset) <= max_bytes else df

@@ -16,10 +16,6 @@ from chatsieve.functions.text import words
 
 DOC_KEY = ["user_id", "msg_id", "text"]
 
-# Lookup sets that are turned into one array value (for arrays_overlap) must
-# stay below this many entries; the array is probed once per row.
-MAX_SCREEN_TERMS = 20_000
-
 
 def with_tokens(df: DataFrame, text_col: str = "text", out: str = "tokens") -> DataFrame:
     """Add the word list of a text (see ``functions.text.words``)."""
@@ -158,17 +154,14 @@ def label_max_tf(seeds: DataFrame) -> DataFrame:
     return counts.join(n_seeds, "label", "inner")
 
 
-def term_array(terms: DataFrame, col: str = "word",
-               max_terms: int = MAX_SCREEN_TERMS) -> Column:
-    """The distinct values of a small lookup table as one array value.
+def term_array(terms: DataFrame, col: str = "word") -> Column:
+    """The distinct values of a lookup table as one array value.
 
     It is evaluated once per query as a scalar subquery, so a row filter such
     as ``arrays_overlap(tokens, term_array(lexicon))`` screens rows right at
-    the scan, with neither a join nor a shuffle.  The table size is checked.
+    the scan, with neither a join nor a shuffle.  The cost per row grows with
+    the table.
     """
-    n = terms.select(col).distinct().limit(max_terms + 1).count()
-    if n > max_terms:
-        raise ValueError(f"lookup set has more than {max_terms} values; join it instead")
     return terms.agg(F.coalesce(F.collect_set(col), F.array().cast("array<string>"))).scalar()
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from chatsieve.functions.formats import fixed4, plain_int
 from chatsieve.operators import corpus as C
 from chatsieve.operators import weights as W
+from chatsieve.sources import text_files as TF
 from chatsieve.sources.tables import ScreeningInputs
 
 KEYWORD_COLUMNS = ["label", "word", "seed_tf", "corpus_tf", "weight"]
@@ -53,6 +54,14 @@ def top_new_keywords(keywords: DataFrame, lexicon: DataFrame, k: int = 20) -> Da
             .select("label", F.col("kw_rank").cast("int"), "word", "weight", "seed_tf", "corpus_tf"))
 
 
+def mine_file(spark: SparkSession, seeds: str, corpus: str, output: str) -> None:
+    """The keyword job over files: weigh the words of the seed files against
+    the message files and write one line per label and word.  ``output`` must
+    not exist."""
+    found = mine_keywords(TF.read_seeds(spark, seeds), TF.read_messages(spark, corpus))
+    TF.write_lines(keyword_lines(found), output)
+
+
 # ---- queries over a folder of tables ---------------------------------------
 
 def corpus_term_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,7 +35,8 @@ from chatsieve.operators import index as I
 from chatsieve.operators import ranking as R
 from chatsieve.operators import similarity as S
 from chatsieve.operators import weights as W
-from chatsieve.sources.tables import ScreeningInputs
+from chatsieve.sources import text_files as TF
+from chatsieve.sources.tables import ScreeningInputs, resolve_keyword_rules
 
 KEY = ["user_id", "msg_id", "text"]
 DOC_KEY = I.DOC_COLS
@@ -97,7 +98,7 @@ def match_lexical(messages: DataFrame, seeds: DataFrame, lexicon: DataFrame,
     else:
         n_messages = seed_counts = corpus_counts = None
 
-    docs = I.lexicon_docs(messages, offline if offline_seeds == "score" else None, lexicon)
+    docs = C.materialize(I.lexicon_docs(messages, offline if offline_seeds == "score" else None, lexicon))
     postings = I.doc_postings(docs, lexicon)
 
     seed_posts = I.seed_postings(online, lexicon)
@@ -120,6 +121,22 @@ def match_lines(result: DataFrame, k: int = 3) -> DataFrame:
     return result.select(F.concat_ws("\t", *parts).alias("line")).distinct()
 
 
+def match_file(spark: SparkSession, seeds: str, corpus: str, lexicon: str, rules: str, online_labels: str,
+               output: str, partitions: int | None = None, index: str | None = None) -> None:
+    """The lexical job over files; writes one line per document.
+
+    ``partitions`` sets the number of output files and ``index`` names a folder
+    for the inverted index (Parquet).  Neither output may exist.
+    """
+    labels, words_ = TF.read_term_list(spark, online_labels, "label"), TF.read_term_list(spark, lexicon)
+    found = match_lexical(TF.read_messages(spark, corpus), TF.read_seeds(spark, seeds), words_,
+                          resolve_keyword_rules(TF.read_keyword_rules(spark, rules)), labels)
+    if index:
+        I.inverted_index(found.docs, found.online_seeds, words_).write.mode("errorifexists").parquet(index)
+    lines = match_lines(found.result)
+    TF.write_lines(lines.repartition(partitions) if partitions else lines, output)
+
+
 def _run(spark: SparkSession, folder: str, **options) -> LexicalMatch:
     inputs = ScreeningInputs.from_folder(spark, folder)
     return match_lexical(inputs.messages, inputs.seeds, inputs.lexicon, inputs.rules,

@@ -36,6 +36,7 @@ from chatsieve.operators import corpus as C
 from chatsieve.operators import embedding as E
 from chatsieve.operators import ranking as R
 from chatsieve.operators import similarity as S
+from chatsieve.sources import text_files as TF
 from chatsieve.sources.tables import ScreeningInputs
 
 KEY = ["user_id", "msg_id", "text"]
@@ -43,9 +44,9 @@ SEED_KEY = ["seed_id", "label", "text"]
 SLOT_FIELDS = [("score", 0.0), ("label", "")]
 MATCH_COLUMNS = KEY + [f"{c}_{i}" for i in (1, 2, 3) for c in ("score", "label")]
 DEFAULT_MAX_TF = 30_000
-# Vocabularies up to this size screen message rows at the scan, before the
-# documents are collapsed; larger ones collapse every message first.
-SCREEN_VOCABULARY_LIMIT = 512
+# Word2Vec trains this many parts side by side and merges them.  The number is
+# fixed, as the vectors depend on it.
+TRAINING_PARTITIONS = 8
 
 
 @dataclass
@@ -84,14 +85,9 @@ def _postings(docs: DataFrame, keys: list[str], vocab: DataFrame) -> DataFrame:
 def semantic_documents(messages: DataFrame, seeds: DataFrame, vocab: DataFrame):
     """Message documents (key, copies) and seed documents (seed_id, label,
     text) holding a word of V, with their V-word postings."""
-    n_vocab = vocab.limit(SCREEN_VOCABULARY_LIMIT + 1).count()
-    rows = messages
-    if n_vocab <= SCREEN_VOCABULARY_LIMIT:
-        rows = rows.where(C.holds_any(words(F.col("text")), C.term_array(vocab)))
-    copies = C.message_copies(rows)
-    m_posts = _postings(copies, [*KEY, "copies"], vocab)
-    m_docs = copies.join(m_posts.select(*KEY).distinct(), KEY, "left_semi") \
-        if n_vocab > SCREEN_VOCABULARY_LIMIT else copies
+    copies = C.materialize(C.message_copies(messages))
+    m_posts = C.materialize(_postings(copies, [*KEY, "copies"], vocab))
+    m_docs = copies.join(m_posts.select(*KEY).distinct(), KEY, "left_semi")
     s_posts = _postings(seeds, SEED_KEY, vocab)
     s_docs = seeds.join(bounded_broadcast(s_posts.select("seed_id").distinct()), "seed_id", "left_semi")
     return m_docs, s_docs, m_posts, s_posts
@@ -175,6 +171,15 @@ def semantic_lines(result: DataFrame, k: int = 3) -> DataFrame:
     return result.select(F.concat_ws("\t", *parts).alias("line"))
 
 
+def match_file(spark: SparkSession, seeds: str, corpus: str, output: str,
+               partitions: int = TRAINING_PARTITIONS) -> None:
+    """The semantic job over files: train word vectors in ``partitions``
+    partitions and write one line per document.  ``output`` must not exist."""
+    found = match_semantic(TF.read_messages(spark, corpus), TF.read_seeds(spark, seeds), train=True,
+                           num_partitions=partitions)
+    TF.write_lines(semantic_lines(found.result), output)
+
+
 def _run(spark: SparkSession, folder: str, **options) -> SemanticMatch:
     inputs = ScreeningInputs.from_folder(spark, folder)
     vectors = None if options.get("train") else inputs.word_vectors
@@ -230,15 +235,9 @@ def match_seeds_semantic_given_vectors(spark: SparkSession, folder: str) -> Data
     return _run(spark, folder).result
 
 
-def _training_partitions(spark: SparkSession) -> int:
-    """One training partition per task slot: Word2Vec trains the partitions
-    in parallel and merges them (results then vary with the partitioning)."""
-    return max(1, spark.sparkContext.defaultParallelism)
-
-
 def match_seeds_semantic(spark: SparkSession, folder: str) -> DataFrame:
     """Three nearest seeds per message, with vectors trained in this run."""
-    return _run(spark, folder, train=True, num_partitions=_training_partitions(spark)).result
+    return _run(spark, folder, train=True, num_partitions=TRAINING_PARTITIONS).result
 
 
 def match_seeds_semantic_whole_text_vocab(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,7 +252,7 @@ def fit_word_vectors(spark: SparkSession, folder: str) -> DataFrame:
     texts = (m.message_docs.select(
         F.explode(F.array_repeat(words(F.col("text")), F.col("copies").cast("int"))).alias("tokens"))
         .unionByName(m.seed_docs.select(words(F.col("text")).alias("tokens"))))
-    return E.fit_word_vectors(texts, num_partitions=_training_partitions(spark))
+    return E.fit_word_vectors(texts, num_partitions=TRAINING_PARTITIONS)
 
 
 def top3_semantic_matches_given_vectors(spark: SparkSession, folder: str) -> DataFrame:

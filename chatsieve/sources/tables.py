@@ -8,7 +8,7 @@ prunes the rest at the scan and pushes later filters into it.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,43 +56,51 @@ def resolve_keyword_rules(keyword_rules: DataFrame) -> DataFrame:
             .agg(F.max_by("label", "rule_pos").alias("label")))
 
 
-@dataclass
 class ScreeningInputs:
-    """The logical inputs of the screening jobs.
+    """The logical inputs of the screening jobs, from a folder of tables.
 
     ``messages`` holds valid message rows (five columns), ``seeds`` valid
     seeds (seed_id, label, text), ``lexicon`` the distinct suspicious words,
     ``rules`` the resolved rule words (word, label), ``online_labels`` the
     distinct active labels, ``emoticons`` emoticon names and ``word_vectors``
-    a given embedding (word, vec).  Missing tables are None.
+    a given embedding (word, vec).  A table is opened when it is first used;
+    a missing one is then an error.
     """
 
-    messages: DataFrame
-    seeds: DataFrame
-    lexicon: DataFrame | None = None
-    rules: DataFrame | None = None
-    online_labels: DataFrame | None = None
-    emoticons: DataFrame | None = None
-    word_vectors: DataFrame | None = None
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "ScreeningInputs":
-        def optional(name):
-            path = table_path(folder, name)
-            return spark.read.parquet(path) if os.path.exists(path) or "://" in path else None
-
-        lexicon = optional("lexicon_words")
-        rules = optional("keyword_rules")
-        online = optional("online_labels")
-        emoticons = optional("emoticon_names")
-        vectors = optional("word_vectors")
-        return cls(
-            messages=valid_messages(read_table(spark, folder, "chat_messages")),
-            seeds=valid_seeds(read_table(spark, folder, "seed_texts")),
-            lexicon=distinct_terms(lexicon, "word") if lexicon is not None else None,
-            rules=resolve_keyword_rules(rules) if rules is not None else None,
-            online_labels=distinct_terms(online, "label") if online is not None else None,
-            emoticons=emoticons.select("name") if emoticons is not None else None,
-            word_vectors=(vectors.select("word", F.col("vec").cast("array<double>").alias("vec"))
-                          if vectors is not None else None),
-        )
+        return cls(spark, folder)
+
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.folder, name)
+
+    @cached_property
+    def messages(self) -> DataFrame:
+        return valid_messages(self.table("chat_messages"))
+
+    @cached_property
+    def seeds(self) -> DataFrame:
+        return valid_seeds(self.table("seed_texts"))
+
+    @cached_property
+    def lexicon(self) -> DataFrame:
+        return distinct_terms(self.table("lexicon_words"), "word")
+
+    @cached_property
+    def rules(self) -> DataFrame:
+        return resolve_keyword_rules(self.table("keyword_rules"))
+
+    @cached_property
+    def online_labels(self) -> DataFrame:
+        return distinct_terms(self.table("online_labels"), "label")
+
+    @cached_property
+    def emoticons(self) -> DataFrame:
+        return self.table("emoticon_names").select("name")
+
+    @cached_property
+    def word_vectors(self) -> DataFrame:
+        return self.table("word_vectors").select("word", F.col("vec").cast("array<double>").alias("vec"))

@@ -43,19 +43,22 @@ def rejected_lines(lines: DataFrame, n_fields: int, line_col: str = "line",
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the text files under ``path`` (one ``line`` column)."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Message files: (user_id, msg_id, text) of the three-field lines."""
-    return parse_lines(read_lines(spark, path), 3, ["user_id", "msg_id", "text"])
+    """Message files: (user_id, msg_id, text) of the three-field lines
+    without a carriage return inside."""
+    parsed = parse_lines(read_lines(spark, path), 3, ["user_id", "msg_id", "text"])
+    return parsed.where(~F.concat("user_id", "msg_id", "text").contains("\r"))
 
 
 def read_seeds(spark: SparkSession, path: str) -> DataFrame:
     """Seed files: (label, text) of the two-field lines, with a seed_id that
     follows file and line order."""
     seeds = parse_lines(read_lines(spark, path), 2, ["label", "text"])
-    return seeds.withColumn("seed_id", F.monotonically_increasing_id())
+    return (seeds.where(~F.concat("label", "text").contains("\r") & (F.col("label") != "") & (F.col("text") != ""))
+            .withColumn("seed_id", F.monotonically_increasing_id()))
 
 
 def read_term_list(spark: SparkSession, path: str, col: str = "word") -> DataFrame:
@@ -84,6 +87,12 @@ def tsv_line(cols: list[Column]) -> Column:
     return F.concat_ws("\t", *safe)
 
 
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write a table of finished lines as text files; fails if ``path``
+    already exists."""
+    lines.write.mode("errorifexists").text(path)
+
+
 def write_tsv(df: DataFrame, path: str, cols: list[Column] | None = None) -> None:
     """Write headerless, unquoted tab-separated part files; fails if ``path``
     already exists."""
