@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 from itertools import product
 
@@ -35,14 +36,16 @@ PATHS = ("/en/12", "/index.html", "/de/article/7", "/fr/4/", "/2024/05/notes", "
 
 
 def labelled_urls() -> list[tuple[str, str, float]]:
-    """``host, path, label`` of invented addresses; 1 means unwanted."""
-    bad = [f"{a}-{b}" for i, (a, b) in enumerate(product(UNWANTED, UNWANTED)) if a != b and i % 3 == 0]
+    """``host, path, label`` of invented addresses; 1 means unwanted.  All lie in
+    the domains that are reserved for examples."""
+    bad = [f"{a}-{b}" for i, (a, b) in enumerate(product(UNWANTED, UNWANTED)) if a != b and i % 3]
     good = [f"{a}{b}" for i, (a, b) in enumerate(product(WANTED, SYLLABLES)) if i % 5 == 0]
-    good += [f"{a}{b}{c}" for i, (a, b, c) in enumerate(product(SYLLABLES, repeat=3)) if i % 97 == 0]
+    good += [f"{a}{b}{c}" for i, (a, b, c) in enumerate(product(SYLLABLES, repeat=3)) if i % 29 == 0]
     good += [f"{a}-{b}" for i, (a, b) in enumerate(product(WANTED, WANTED)) if a != b and i % 7 == 0]
-    ends = [f"{sub}{{}}.{top}" for sub, top in product(("www.", "", "blog.", "m."), ("com", "net", "org"))]
+    ends = [f"{sub}{{}}.example.{top}" for sub, top in product(("www.", "", "blog.", "m."), ("com", "net", "org"))]
+    crc32 = lambda name: zlib.crc32(name.encode())  # an order without pattern
     return [(ends[i % len(ends)].format(name), PATHS[i % len(PATHS)], label)
-            for label, names in ((1.0, bad), (0.0, good)) for i, name in enumerate(names)]
+            for label, names in ((1.0, bad), (0.0, good)) for i, name in enumerate(sorted(names, key=crc32))]
 
 
 def host_of(url: Column) -> Column:
@@ -72,9 +75,14 @@ def with_features(urls: DataFrame) -> DataFrame:
 
 
 def train(spark: SparkSession) -> LogisticRegressionModel:
-    """Logistic regression on the labelled addresses (a few hundred rows)."""
-    table = spark.createDataFrame(labelled_urls(), "host string, path string, label double").coalesce(1)
-    return LogisticRegression(regParam=0.01, maxIter=50).fit(with_features(table).select("features", "label"))
+    """Logistic regression on the labelled addresses (some hundred rows), in
+    which either class has half of the weight."""
+    rows = labelled_urls()
+    unwanted = sum(label for *_, label in rows)
+    weight = F.when(F.col("label") == 1, 0.5 / unwanted).otherwise(0.5 / (len(rows) - unwanted)) * len(rows)
+    table = spark.createDataFrame(rows, "host string, path string, label double").coalesce(1)
+    return LogisticRegression(regParam=0.01, maxIter=50, weightCol="weight").fit(
+        with_features(table).select("features", "label", weight.alias("weight")))
 
 
 def rule_for(host: Column, path: Column, rules: Sequence[tuple[str, str, str]], value) -> Column:
