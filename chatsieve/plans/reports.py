@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatsieve.functions.sizing import bounded_broadcast
 from chatsieve.functions.text import words
 from chatsieve.operators import corpus as C
 from chatsieve.plans import lexical as L
@@ -48,17 +49,17 @@ def utc_day(time: Column) -> Column:
 
 def rule_hits_per_day(messages: DataFrame, rules: DataFrame) -> DataFrame:
     """Per UTC arrival day and rule label: valid rows (repeats included)
-    holding a word that resolves to that label.
-
-    Each row is reduced to its distinct labels at the scan, so only counts
-    per day and label are shuffled."""
-    pairs = rules.where(F.col("word").isNotNull()).agg(
-        F.map_from_entries(F.collect_list(F.struct("word", "label")))).scalar()
-    rows = messages.select("received_at", words(F.col("text")).alias("words"), pairs.alias("labels"))
-    labels = F.array_distinct(F.transform(F.array_intersect("words", F.map_keys("labels")),
-                                          lambda w: F.try_element_at("labels", w)))
-    return (rows.select(utc_day(F.col("received_at")).alias("arrival_day"), F.explode(labels).alias("label"))
-            .groupBy("arrival_day", "label").agg(F.count(F.lit(1)).cast("bigint").alias("n_messages")))
+    holding a word that resolves to that label."""
+    holding = messages.where(C.holds_any(words(F.col("text")), C.term_array(rules)))
+    per_text = (holding.groupBy(utc_day(F.col("received_at")).alias("arrival_day"), *KEY)
+                .agg(F.count(F.lit(1)).cast("bigint").alias("copies")))
+    occ = per_text.select("arrival_day", *KEY, "copies",
+                          F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
+    labelled = occ.join(bounded_broadcast(rules.select("word", "label")), "word", "inner")
+    per_label = (labelled.groupBy("arrival_day", *KEY, "label")
+                 .agg(F.max("copies").alias("copies")))
+    return per_label.groupBy("arrival_day", "label").agg(
+        F.sum("copies").cast("bigint").alias("n_messages"))
 
 
 # ---- queries over a folder of tables ---------------------------------------
