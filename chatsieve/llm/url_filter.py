@@ -36,13 +36,13 @@ PATHS = ("/en/12", "/index.html", "/de/article/7", "/fr/4/", "/2024/05/notes", "
 
 
 def labelled_urls() -> list[tuple[str, str, float]]:
-    """``host, path, label`` of invented addresses; 1 means unwanted.  All lie in
-    the domains that are reserved for examples."""
+    """``host, path, label`` of invented addresses; 1 means unwanted."""
     bad = [f"{a}-{b}" for i, (a, b) in enumerate(product(UNWANTED, UNWANTED)) if a != b and i % 3]
     good = [f"{a}{b}" for i, (a, b) in enumerate(product(WANTED, SYLLABLES)) if i % 5 == 0]
     good += [f"{a}{b}{c}" for i, (a, b, c) in enumerate(product(SYLLABLES, repeat=3)) if i % 29 == 0]
     good += [f"{a}-{b}" for i, (a, b) in enumerate(product(WANTED, WANTED)) if a != b and i % 7 == 0]
-    ends = [f"{sub}{{}}.example.{top}" for sub, top in product(("www.", "", "blog.", "m."), ("com", "net", "org"))]
+    ends = [f"{sub}{{}}{top}" for sub, top in product(
+        ("www.", "", "blog.", "m."), (".example.com", ".com", ".example.net", ".net", ".example.org"))]
     crc32 = lambda name: zlib.crc32(name.encode())  # an order without pattern
     return [(ends[i % len(ends)].format(name), PATHS[i % len(PATHS)], label)
             for label, names in ((1.0, bad), (0.0, good)) for i, name in enumerate(sorted(names, key=crc32))]
