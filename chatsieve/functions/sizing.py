@@ -2,31 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
-# Default row bound for the curated lookup tables (lexicon, rules, online
-# labels, seeds, word vectors).  Above it the join falls back to a shuffle
-# join, which adaptive execution may still turn into a broadcast at run time.
-DEFAULT_BROADCAST_ROWS = 200_000
+# Bound for a broadcast side (curated lookup tables, seeds, word vectors).
+# Above it the join is a shuffle join, which adaptive execution splits where a
+# key is hot.
+DEFAULT_BROADCAST_BYTES = 128 * 2 ** 20
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+def _column_bytes(name: str, data_type) -> Column:
+    if isinstance(data_type, (StringType, BinaryType)):
+        size = F.octet_length(name)
+    elif isinstance(data_type, ArrayType) and isinstance(data_type.elementType, StringType):
+        size = F.octet_length(F.array_join(name, "")) + 8 * F.size(name)
+    elif isinstance(data_type, ArrayType):
+        size = 8 * F.size(name)
+    else:
+        size = F.lit(0)
+    return F.lit(8) + F.coalesce(size, F.lit(0))
 
-    The check reads at most ``max_rows + 1`` rows of the side, so it stays
-    cheap even when the side turns out to be large.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+
+def measured_bytes(df: DataFrame) -> int:
+    """Bytes that the rows of ``df`` take, summed where the rows are."""
+    row = sum((_column_bytes(f.name, f.dataType) for f in df.schema), F.lit(16))
+    return df.agg(F.sum(row.cast("bigint"))).first()[0] or 0
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when ``df`` takes at most ``max_bytes``, else ``df``."""
+    return F.broadcast(df) if measured_bytes(df) <= max_bytes else df
 
 
 def broadcast_subset(df: DataFrame, superset: DataFrame,
-                     max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df``, whose rows are known to be a subset of the keys of
-    ``superset``, when ``superset`` is proven small.  Counting the cheap
+                     max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``df``, whose rows are known to be among those of
+    ``superset``, when ``superset`` is proven small.  Measuring the cheap
     superset avoids computing ``df`` just to check its size."""
-    if superset.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if measured_bytes(superset) <= max_bytes else df

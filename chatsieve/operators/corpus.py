@@ -32,6 +32,14 @@ def message_copies(messages: DataFrame) -> DataFrame:
     return messages.groupBy(*DOC_KEY).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def repeat_rows(df: DataFrame, times: str, step: int = 10_000) -> DataFrame:
+    """Each row as often as its column ``times`` says, made in steps so that
+    no array grows with the largest number."""
+    steps = df.withColumn("_from", F.explode(F.expr(f"sequence(0L, {times} - 1, {step}L)")))
+    return steps.withColumn("_from", F.explode(F.expr(
+        f"sequence(1L, least({times} - _from, {step}L))"))).drop("_from")
+
+
 def seed_copies(seeds: DataFrame) -> DataFrame:
     """One row per distinct (label, text) of the seeds, with the number of
     seeds holding it and the smallest of their ids."""

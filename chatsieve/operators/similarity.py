@@ -96,60 +96,53 @@ def with_unit_vectors(df: DataFrame, vec_col: str, out: str) -> DataFrame:
     return normed.withColumn(out, F.when(nonzero, vector_to_array("_u"))).drop("_v", "_u")
 
 
-# Seed sets up to this many rows are scored through a broadcast matrix.
-MAX_SEED_MATRIX_ROWS = 200_000
-# Vectors up to this length are scored by a JVM expression per pair; longer
-# ones in Arrow batches (the per-pair expression's cost grows with length).
-JVM_DOT_MAX_DIM = 32
-
-
-def cosine_pairs(pairs: DataFrame, msg_units: DataFrame, seed_units: DataFrame,
-                 keys: list[str], dim: int) -> DataFrame:
-    """``keys, seed_id, label, mult, score`` for every pair whose two unit
-    vectors exist, choosing the scoring path by vector length."""
-    if dim > JVM_DOT_MAX_DIM:
-        return cosine_to_seeds(pairs, msg_units, seed_units, keys)
-    seeds = bounded_broadcast(seed_units.where(F.col("s_unit").isNotNull()))
-    joined = (pairs.join(msg_units.where(F.col("m_unit").isNotNull()), keys, "inner")
-              .join(seeds, "seed_id", "inner"))
-    return joined.select(*keys, "seed_id", "label", "mult",
-                         dot(F.col("m_unit"), F.col("s_unit")).alias("score"))
-
-
-def cosine_to_seeds(pairs: DataFrame, msg_units: DataFrame, seed_units: DataFrame,
-                    keys: list[str]) -> DataFrame:
-    """Cosine of every (message, seed) pair, from unit vectors.
-
-    ``pairs`` holds ``keys, seed_id, mult``; ``msg_units`` holds ``keys,
-    m_unit`` and ``seed_units`` holds ``seed_id, label, s_unit`` (zero
-    vectors already null).  Spark has no dense dot product, and an
-    interpreted ``zip_with``/``aggregate`` per pair costs O(dim) object
-    work, so each message's candidate list (bounded by the seed set) is
-    scored in one Arrow batch by a pandas UDF against a broadcast matrix of
-    the seed unit vectors.  The seed set is size-checked before it is
-    gathered.
+# Documents and seeds meet in groups of about these sizes, so that a task holds
+# a few ten megabytes of vectors however many there are of either.
+DOCS_PER_GROUP = 4096
+SEEDS_PER_GROUP = 8192
+
+
+def cosine_pairs(docs: DataFrame, seeds: DataFrame, n_docs: int, n_seeds: int,
+                 k: int | None = None) -> DataFrame:
+    """``doc_id, seed_id, mult, score`` of each document and each seed sharing
+    a word; with ``k`` only the best ``k`` seeds of a document per seed group.
+
+    ``docs`` holds ``doc_id, copies, word_ids, unit`` and ``seeds`` holds
+    ``seed_id, label, word_ids, unit``: the words with repeats and the vector
+    scaled to length 1.  ``mult`` is copies times the number of equal word
+    occurrences, ``score`` the cosine.  Equal scores go by label, then seed id.
+    Spark has no dense dot product, so each group is one matrix product.
     """
-    seeds = seed_units.where(F.col("s_unit").isNotNull())
-    if seeds.limit(MAX_SEED_MATRIX_ROWS + 1).count() > MAX_SEED_MATRIX_ROWS:
-        raise ValueError("seed set too large for a broadcast matrix")
-    rows = seeds.orderBy("seed_id").select("seed_id", "label", "s_unit").collect()
-    spark = pairs.sparkSession
-    dim = len(rows[0].s_unit) if rows else 0
-    matrix = np.array([r.s_unit for r in rows], dtype="float64").reshape(len(rows), dim)
-    shared = spark.sparkContext.broadcast(matrix)
-    positions = spark.createDataFrame([(r.seed_id, i, r.label) for i, r in enumerate(rows)],
-                                      "seed_id bigint, pos int, label string")
-
-    @F.pandas_udf("array<double>")
-    def dot_rows(m_unit: pd.Series, pos: pd.Series) -> pd.Series:
-        mat = shared.value
-        return pd.Series([mat[np.asarray(p, dtype="int64")] @ np.asarray(u, dtype="float64")
-                          for u, p in zip(m_unit, pos)])
-
-    cands = (pairs.join(F.broadcast(positions), "seed_id", "inner")
-             .groupBy(*keys).agg(F.collect_list(F.struct("pos", "seed_id", "label", "mult")).alias("_c")))
-    scored = (cands.join(msg_units.where(F.col("m_unit").isNotNull()), keys, "inner")
-              .select(*keys, "_c", dot_rows(F.col("m_unit"), F.transform("_c", lambda x: x["pos"])).alias("_s")))
-    out = scored.select(*keys, F.explode(F.arrays_zip(F.col("_c").alias("c"), F.col("_s").alias("s"))).alias("_z"))
-    return out.select(*keys, F.col("_z.c.seed_id").alias("seed_id"), F.col("_z.c.label").alias("label"),
-                      F.col("_z.c.mult").alias("mult"), F.col("_z.s").alias("score"))
+    parts, blocks = -(-max(n_docs, 1) // DOCS_PER_GROUP), -(-max(n_seeds, 1) // SEEDS_PER_GROUP)
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    left = docs.select("*", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int").alias("part"),
+                       every(blocks).alias("block"))
+    # New column names, as documents and seeds may come from one table.
+    right = seeds.select("seed_id", "label", F.col("word_ids").alias("seed_words"), F.col("unit").alias("seed_unit"),
+                         F.pmod(F.xxhash64("seed_id"), F.lit(blocks)).cast("int").alias("block"),
+                         every(parts).alias("part"))
+
+    def score(docs: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
+        found = [(np.empty(0, "int64"),) * 3 + (np.empty(0),)]
+        if len(docs) and len(seeds):
+            seeds = seeds.sort_values(["label", "seed_id"])
+            ids, matrix = seeds["seed_id"].to_numpy(), np.stack(seeds["seed_unit"])
+            holders = np.repeat(np.arange(len(seeds)), seeds["seed_words"].map(len))
+            words_ = np.concatenate(seeds["seed_words"].tolist())
+            by_word = np.argsort(words_, kind="stable")
+            holders, words_ = holders[by_word], words_[by_word]
+            for start in range(0, len(docs), 256):
+                chunk = docs.iloc[start:start + 256]
+                cosines = np.stack(chunk["unit"]) @ matrix.T
+                for doc, copies, own, row in zip(chunk["doc_id"], chunk["copies"], chunk["word_ids"], cosines):
+                    spans = zip(np.searchsorted(words_, own), np.searchsorted(words_, own, "right"))
+                    shared = np.bincount(np.concatenate([holders[a:b] for a, b in spans]), minlength=len(ids))
+                    near = np.flatnonzero(shared)
+                    if k is not None and len(near) > k:
+                        near = near[np.argsort(-np.round(row[near], 9), kind="stable")[:k]]
+                    found.append((np.full(len(near), doc), ids[near], copies * shared[near], row[near]))
+        columns = [np.concatenate(c) for c in zip(*found)]
+        return pd.DataFrame(dict(zip(["doc_id", "seed_id", "mult", "score"], columns)))
+
+    return (left.groupBy("part", "block").cogroup(right.groupBy("part", "block"))
+            .applyInPandas(score, "doc_id bigint, seed_id bigint, mult bigint, score double"))

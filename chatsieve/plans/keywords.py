@@ -54,12 +54,13 @@ def top_new_keywords(keywords: DataFrame, lexicon: DataFrame, k: int = 20) -> Da
             .select("label", F.col("kw_rank").cast("int"), "word", "weight", "seed_tf", "corpus_tf"))
 
 
-def mine_file(spark: SparkSession, seeds: str, corpus: str, output: str) -> None:
+def mine_file(spark: SparkSession, seeds: str, corpus: str, output: str) -> DataFrame:
     """The keyword job over files: weigh the words of the seed files against
     the message files and write one line per label and word.  ``output`` must
-    not exist."""
-    found = mine_keywords(TF.read_seeds(spark, seeds), TF.read_messages(spark, corpus))
+    not exist.  Returns the rows written, their weights unrounded."""
+    found = C.materialize(mine_keywords(TF.read_seeds(spark, seeds), TF.read_messages(spark, corpus)))
     TF.write_lines(keyword_lines(found), output)
+    return found
 
 
 # ---- queries over a folder of tables ---------------------------------------

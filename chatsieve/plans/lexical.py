@@ -122,8 +122,8 @@ def match_lines(result: DataFrame, k: int = 3) -> DataFrame:
 
 
 def match_file(spark: SparkSession, seeds: str, corpus: str, lexicon: str, rules: str, online_labels: str,
-               output: str, partitions: int | None = None, index: str | None = None) -> None:
-    """The lexical job over files; writes one line per document.
+               output: str, partitions: int | None = None, index: str | None = None) -> DataFrame:
+    """The lexical job over files; writes one line per document and returns the rows.
 
     ``partitions`` sets the number of output files and ``index`` names a folder
     for the inverted index (Parquet).  Neither output may exist.
@@ -133,8 +133,10 @@ def match_file(spark: SparkSession, seeds: str, corpus: str, lexicon: str, rules
                           resolve_keyword_rules(TF.read_keyword_rules(spark, rules)), labels)
     if index:
         I.inverted_index(found.docs, found.online_seeds, words_).write.mode("errorifexists").parquet(index)
-    lines = match_lines(found.result)
+    result = C.materialize(found.result.drop("role"))
+    lines = match_lines(result)
     TF.write_lines(lines.repartition(partitions) if partitions else lines, output)
+    return result
 
 
 def _run(spark: SparkSession, folder: str, **options) -> LexicalMatch:

@@ -17,9 +17,9 @@ Steps, in one Spark plan (training, when asked for, is the only eager step):
    negative cosines.  Candidates with a zero vector are dropped.
 5. Slots: the best three by score, real before pad, label, seed id.
 
-Seeds are a small curated set, so seed postings and seed vectors are
-broadcast after a size check; message documents are partitioned once by
-their key and every per-message step reuses that partitioning.
+Message texts are collapsed into documents once; from there on a document is
+its short id, and the text is joined back to the finished rows.  Documents meet
+the seeds in groups of bounded size, which keep only the best three seeds.
 """
 
 from __future__ import annotations
@@ -50,20 +50,41 @@ TRAINING_PARTITIONS = 8
 
 
 @dataclass
-class SemanticMatch:
-    """The semantic job's result and the intermediate tables it is built from."""
+class SemanticIndex:
+    """The documents and words that the matcher works on.
+
+    ``docs`` holds every distinct message with its ``doc_id`` and ``copies``,
+    ``kept`` the words with two entries or more (word, word_id, seed_entries).
+    """
 
     vocabulary: DataFrame
-    message_docs: DataFrame
-    seed_docs: DataFrame
-    message_postings: DataFrame
-    seed_postings: DataFrame
+    docs: DataFrame
+    seeds: DataFrame
     kept: DataFrame
-    message_vectors: DataFrame | None
-    seed_vectors: DataFrame | None
-    pairs: DataFrame | None
-    slots: DataFrame | None
-    result: DataFrame | None
+
+    def message_docs(self) -> DataFrame:
+        """The documents holding a vocabulary word."""
+        held = _occurrences(self.docs, ["doc_id"], self.vocabulary).select("doc_id").distinct()
+        return self.docs.join(held, "doc_id", "left_semi")
+
+    def seed_docs(self) -> DataFrame:
+        """The seeds holding a vocabulary word."""
+        held = _occurrences(self.seeds, ["seed_id"], self.vocabulary).select("seed_id").distinct()
+        return self.seeds.join(broadcast_subset(held, self.seeds), "seed_id", "left_semi")
+
+    def training_texts(self) -> DataFrame:
+        """The words of each message row and seed holding a vocabulary word."""
+        rows = C.repeat_rows(self.message_docs(), "copies").select("text").unionByName(self.seed_docs().select("text"))
+        return rows.select(words(F.col("text")).alias("tokens"))
+
+
+@dataclass
+class SemanticMatch:
+    """The matcher's rows, and the slots (by ``doc_id``) they are made of."""
+
+    docs: DataFrame
+    slots: DataFrame
+    result: DataFrame
 
 
 def capped_vocabulary(messages: DataFrame, seeds: DataFrame, max_tf: int = DEFAULT_MAX_TF,
@@ -76,32 +97,31 @@ def capped_vocabulary(messages: DataFrame, seeds: DataFrame, max_tf: int = DEFAU
             counts.where(F.col("corpus_tf") >= max_tf))
 
 
-def _postings(docs: DataFrame, keys: list[str], vocab: DataFrame) -> DataFrame:
+def _occurrences(docs: DataFrame, keys: list[str], vocab: DataFrame, *columns: str) -> DataFrame:
+    """One row per occurrence of a word of ``vocab``, with its ``columns``."""
     occ = docs.select(*keys, F.explode(words(F.col("text"))).alias("word"))
-    occ = occ.join(bounded_broadcast(vocab.select("word")), "word", "left_semi")
-    return occ.groupBy(*keys, "word").agg(F.count(F.lit(1)).cast("bigint").alias("tf"))
+    return occ.join(bounded_broadcast(vocab.select("word", *columns)), "word", "inner")
 
 
-def semantic_documents(messages: DataFrame, seeds: DataFrame, vocab: DataFrame):
-    """Message documents (key, copies) and seed documents (seed_id, label,
-    text) holding a word of V, with their V-word postings."""
-    copies = C.materialize(C.message_copies(messages))
-    m_posts = C.materialize(_postings(copies, [*KEY, "copies"], vocab))
-    m_docs = copies.join(m_posts.select(*KEY).distinct(), KEY, "left_semi")
-    s_posts = _postings(seeds, SEED_KEY, vocab)
-    s_docs = seeds.join(bounded_broadcast(s_posts.select("seed_id").distinct()), "seed_id", "left_semi")
-    return m_docs, s_docs, m_posts, s_posts
+def _postings(docs: DataFrame, keys: list[str], vocab: DataFrame) -> DataFrame:
+    return _occurrences(docs, keys, vocab).groupBy(*keys, "word").agg(
+        F.count(F.lit(1)).cast("bigint").alias("tf"))
+
+
+def index_documents(messages: DataFrame, seeds: DataFrame, vocab: DataFrame) -> SemanticIndex:
+    """Collapse the messages into documents and choose the kept words."""
+    docs = C.materialize(C.message_copies(messages).withColumn("doc_id", F.monotonically_increasing_id()))
+    return SemanticIndex(vocab, docs, seeds, C.materialize(kept_words(docs, seeds, vocab)))
 
 
-def kept_words(m_posts: DataFrame, s_posts: DataFrame) -> DataFrame:
-    """(word, entries, seed_entries) for words with at least two entries."""
-    m = m_posts.groupBy("word").agg(F.sum(F.col("tf") * F.col("copies")).alias("m_entries"))
-    s = s_posts.groupBy("word").agg(F.sum("tf").alias("seed_entries"))
-    both = m.join(s, "word", "full")
-    entries = F.coalesce(F.col("m_entries"), F.lit(0)) + F.coalesce(F.col("seed_entries"), F.lit(0))
-    return both.select("word", entries.cast("bigint").alias("entries"),
-                       F.coalesce(F.col("seed_entries"), F.lit(0)).cast("bigint").alias("seed_entries")
-                       ).where(F.col("entries") >= 2)
+def kept_words(docs: DataFrame, seeds: DataFrame, vocab: DataFrame) -> DataFrame:
+    """(word, word_id, seed_entries) for words with at least two entries."""
+    m = C.term_counts(docs, vocab, weight_col="copies", out="entries").withColumn("seed_entries", F.lit(0))
+    s = C.term_counts(seeds, vocab, out="entries").withColumn("seed_entries", F.col("entries"))
+    both = m.unionByName(s).groupBy("word").agg(
+        F.sum("entries").alias("entries"), F.sum("seed_entries").alias("seed_entries"))
+    return both.where(F.col("entries") >= 2).select(
+        "word", F.monotonically_increasing_id().alias("word_id"), "seed_entries")
 
 
 def semantic_order() -> list[Column]:
@@ -124,43 +144,36 @@ def match_semantic(messages: DataFrame, seeds: DataFrame, word_vectors: DataFram
     """
     vocab = vocabulary if vocabulary is not None else capped_vocabulary(
         messages, seeds, max_tf, unit)[0]
-    m_docs, s_docs, m_posts, s_posts = semantic_documents(messages, seeds, vocab)
-    kept = kept_words(m_posts, s_posts)
+    index = index_documents(messages, seeds, vocab)
     if train:
-        texts = (m_docs.select(F.explode(F.array_repeat(words(F.col("text")), F.col("copies").cast("int")))
-                               .alias("tokens"))
-                 .unionByName(s_docs.select(words(F.col("text")).alias("tokens"))))
-        word_vectors = E.fit_word_vectors(texts, vector_size, num_partitions, seed)
+        word_vectors = E.fit_word_vectors(index.training_texts(), vector_size, num_partitions, seed)
     if word_vectors is None:
-        return SemanticMatch(vocab, m_docs, s_docs, m_posts, s_posts, kept,
-                             None, None, None, None, None)
-    dim = vector_size if train else E.vector_size(word_vectors)
-    m_vec = E.mean_vectors(m_docs, KEY, word_vectors, dim)
-    s_vec = E.mean_vectors(s_docs, SEED_KEY, word_vectors, dim)
-
-    kept_b = broadcast_subset(kept.select("word", "seed_entries"), vocab)
-    m_kept = m_posts.join(kept_b, "word", "inner")
-    s_kept = broadcast_subset(s_posts.join(kept_b.select("word"), "word", "left_semi")
-                              .select("word", "seed_id", F.col("tf").alias("seed_tf")), s_posts)
-    pairs = (m_kept.join(s_kept, "word", "inner")
-             .groupBy(*KEY, "copies", "seed_id")
-             .agg((F.col("copies") * F.sum(F.col("tf") * F.col("seed_tf"))).cast("bigint").alias("mult")))
-    seed_units = S.with_unit_vectors(s_vec, "vec", "s_unit").select("seed_id", "label", "s_unit")
-    msg_units = S.with_unit_vectors(m_vec, "vec", "m_unit").select(*KEY, "m_unit")
-    scored = S.cosine_pairs(pairs.select(*KEY, "seed_id", "mult"), msg_units, seed_units, KEY, dim)
-
-    pads = (m_kept.groupBy(*KEY).agg(F.sum(
-        F.col("tf") * F.col("copies") * F.greatest(F.lit(k) - F.col("seed_entries"), F.lit(0)))
-        .cast("bigint").alias("mult"))
-        .where(F.col("mult") > 0)
-        .select(*KEY, F.lit(None).cast("bigint").alias("seed_id"), F.lit("").alias("label"),
+        raise ValueError("word vectors must be given or trained")
+    # Candidates of a message: its best k seeds, and the pads of its words.
+    pads = (_occurrences(index.docs, ["doc_id", "copies"], index.kept, "seed_entries").groupBy("doc_id").agg(
+        F.sum(F.col("copies") * F.greatest(F.lit(k) - F.col("seed_entries"), F.lit(0))).alias("mult"))
+        .select("doc_id", F.lit(None).cast("bigint").alias("seed_id"), F.lit("").alias("label"),
                 "mult", F.lit(0.0).alias("score"), F.lit(True).alias("is_pad")))
-    candidates = scored.withColumn("is_pad", F.lit(False)).unionByName(pads)
-    slots = R.top_k(R.repeat_pairs(candidates, k), KEY, semantic_order(), k)
-    rows = m_kept.select(*KEY).distinct()
-    result = R.wide_slots(rows, slots, KEY, SLOT_FIELDS, k)
-    return SemanticMatch(vocab, m_docs, s_docs, m_posts, s_posts, kept, m_vec, s_vec,
-                         scored, slots, result)
+    found = pair_scores(index, word_vectors, k).withColumn("is_pad", F.lit(False))
+    candidates = found.unionByName(pads.where(F.col("mult") > 0))
+    slots = R.top_k(R.repeat_pairs(candidates, k), ["doc_id"], semantic_order(), k)
+    wide = R.wide_slots(pads, slots, ["doc_id"], SLOT_FIELDS, k)
+    result = index.docs.select("doc_id", *KEY).join(wide, "doc_id", "inner").drop("doc_id")
+    return SemanticMatch(index.docs, slots, result)
+
+
+def pair_scores(index: SemanticIndex, word_vectors: DataFrame, k: int | None = None) -> DataFrame:
+    """``doc_id, seed_id, label, mult, score`` of each message and seed sharing
+    a kept word; with ``k`` only those that can be among a message's best k."""
+    def units(docs: DataFrame, key: str, *columns: str) -> DataFrame:
+        found = _occurrences(docs, [key, *columns], index.kept, "word_id").groupBy(key).agg(
+            *[F.first(c).alias(c) for c in columns], F.collect_list("word_id").alias("word_ids"))
+        vectors = S.with_unit_vectors(E.vector_sums(docs, [key], word_vectors), "vec", "unit")
+        return found.join(vectors.where(F.col("unit").isNotNull()).select(key, "unit"), key, "inner")
+
+    pairs = S.cosine_pairs(units(index.docs, "doc_id", "copies"), units(index.seeds, "seed_id", "label"),
+                           index.docs.count(), index.seeds.count(), k)
+    return pairs.join(bounded_broadcast(index.seeds.select("seed_id", "label")), "seed_id", "inner")
 
 
 def semantic_lines(result: DataFrame, k: int = 3) -> DataFrame:
@@ -172,12 +185,15 @@ def semantic_lines(result: DataFrame, k: int = 3) -> DataFrame:
 
 
 def match_file(spark: SparkSession, seeds: str, corpus: str, output: str,
-               partitions: int = TRAINING_PARTITIONS) -> None:
+               partitions: int = TRAINING_PARTITIONS) -> DataFrame:
     """The semantic job over files: train word vectors in ``partitions``
-    partitions and write one line per document.  ``output`` must not exist."""
+    partitions and write one line per document.  ``output`` must not exist.
+    Returns the rows written."""
     found = match_semantic(TF.read_messages(spark, corpus), TF.read_seeds(spark, seeds), train=True,
                            num_partitions=partitions)
-    TF.write_lines(semantic_lines(found.result), output)
+    result = C.materialize(found.result)
+    TF.write_lines(semantic_lines(result), output)
+    return result
 
 
 def _run(spark: SparkSession, folder: str, **options) -> SemanticMatch:
@@ -186,6 +202,11 @@ def _run(spark: SparkSession, folder: str, **options) -> SemanticMatch:
     return match_semantic(inputs.messages, inputs.seeds, vectors, **options)
 
 
+def _index(spark: SparkSession, folder: str) -> SemanticIndex:
+    inputs = ScreeningInputs.from_folder(spark, folder)
+    return index_documents(inputs.messages, inputs.seeds, capped_vocabulary(inputs.messages, inputs.seeds)[0])
+
+
 # ---- queries over a folder of tables ---------------------------------------
 
 def capped_seed_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,12 +223,11 @@ def capped_seed_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def semantic_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Kept vocabulary words with every document holding them."""
-    m = _run(spark, folder, train=False)
-    kept = broadcast_subset(m.kept.select("word"), m.vocabulary)
-    msgs = m.message_postings.join(kept, "word", "left_semi").select(
+    index = _index(spark, folder)
+    msgs = _postings(index.docs, [*KEY, "copies"], index.kept).select(
         "word", F.lit("message").alias("role"), F.lit(None).cast("bigint").alias("seed_id"),
         F.lit(None).cast("string").alias("label"), "user_id", "msg_id", "text", "tf", "copies")
-    seeds = m.seed_postings.join(kept, "word", "left_semi").select(
+    seeds = _postings(index.seeds, SEED_KEY, index.kept).select(
         "word", F.lit("seed").alias("role"), "seed_id", "label", F.col("label").alias("user_id"),
         F.lit("seed").alias("msg_id"), "text", "tf", F.lit(1).cast("bigint").alias("copies"))
     return msgs.unionByName(seeds)
@@ -215,19 +235,21 @@ def semantic_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 def embed_texts_given_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Mean given word vector of every semantic document."""
-    m = _run(spark, folder)
-    msgs = m.message_vectors.select(
+    index, vectors = _index(spark, folder), ScreeningInputs.from_folder(spark, folder).word_vectors
+    docs, seeds = index.message_docs(), index.seed_docs()
+    msgs = docs.join(E.mean_vectors(docs, ["doc_id"], vectors), "doc_id").select(
         F.lit("message").alias("role"), F.lit(None).cast("bigint").alias("seed_id"),
         "user_id", "msg_id", "text", "vec")
-    seeds = m.seed_vectors.select(
+    return msgs.unionByName(seeds.join(E.mean_vectors(seeds, ["seed_id"], vectors), "seed_id").select(
         F.lit("seed").alias("role"), "seed_id", F.col("label").alias("user_id"),
-        F.lit("seed").alias("msg_id"), "text", "vec")
-    return msgs.unionByName(seeds)
+        F.lit("seed").alias("msg_id"), "text", "vec"))
 
 
 def semantic_pair_scores_given_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Cosine of every message and seed sharing a kept word."""
-    return _run(spark, folder).pairs.select(*KEY, "seed_id", "label", "score", "mult")
+    index = _index(spark, folder)
+    pairs = pair_scores(index, ScreeningInputs.from_folder(spark, folder).word_vectors)
+    return index.docs.join(pairs, "doc_id").select(*KEY, "seed_id", "label", "score", "mult")
 
 
 def match_seeds_semantic_given_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,20 +269,15 @@ def match_seeds_semantic_whole_text_vocab(spark: SparkSession, folder: str) -> D
 
 def fit_word_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """300-value Word2Vec vectors trained on the semantic documents."""
-    inputs = ScreeningInputs.from_folder(spark, folder)
-    m = match_semantic(inputs.messages, inputs.seeds, None)
-    texts = (m.message_docs.select(
-        F.explode(F.array_repeat(words(F.col("text")), F.col("copies").cast("int"))).alias("tokens"))
-        .unionByName(m.seed_docs.select(words(F.col("text")).alias("tokens"))))
-    return E.fit_word_vectors(texts, num_partitions=TRAINING_PARTITIONS)
+    return E.fit_word_vectors(_index(spark, folder).training_texts(), num_partitions=TRAINING_PARTITIONS)
 
 
 def top3_semantic_matches_given_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each semantic row's three slots in long form, with the seed behind each."""
     m = _run(spark, folder)
-    rows = m.result.select(*KEY)
-    return R.long_slots(rows, m.slots, KEY, [("label", ""), ("score", 0.0)], 3).select(
-        *KEY, "slot", "seed_id", "label", "score")
+    rows = m.slots.select("doc_id").distinct()
+    long = R.long_slots(rows, m.slots, ["doc_id"], [("label", ""), ("score", 0.0)], 3)
+    return m.docs.join(long, "doc_id").select(*KEY, "slot", "seed_id", "label", "score")
 
 
 def export_semantic_match_lines(spark: SparkSession, folder: str) -> DataFrame:

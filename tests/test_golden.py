@@ -3,10 +3,13 @@ words, not real traffic), including odd rows."""
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from chatsieve.functions.text import DEFAULT_EMOTICON_NAMES, words
+from chatsieve.operators import corpus as C
+from chatsieve.operators import similarity as S
 from chatsieve.plans import keywords, lexical, semantic
 from chatsieve.plans.cleaning import clean
 from chatsieve.sources import text_files as TF
@@ -203,23 +206,25 @@ def test_tsv_round_trip(spark, tmp_path):
         TF.write_tsv(df, out)
 
 
-def test_long_vector_scoring_matches_jvm_expression(spark):
-    import random
-    from chatsieve.operators import similarity as S
-    rng = random.Random(7)
-    dim = 40
-    msgs = spark.createDataFrame(
-        [(f"m{i}", [rng.uniform(-1, 1) for _ in range(dim)]) for i in range(6)] + [("zero", [0.0] * dim)],
-        "msg_id string, vec array<double>")
-    seeds = spark.createDataFrame(
-        [(i, f"L{i % 2}", [rng.uniform(-1, 1) for _ in range(dim)]) for i in range(5)],
-        "seed_id bigint, label string, vec array<double>")
-    pairs = spark.createDataFrame([(f"m{i}", j, 1 + (i + j) % 3) for i in range(6) for j in range(5) if (i + j) % 2]
-                                  + [("zero", 1, 1)], "msg_id string, seed_id bigint, mult bigint")
-    mu = S.with_unit_vectors(msgs, "vec", "m_unit").select("msg_id", "m_unit")
-    su = S.with_unit_vectors(seeds, "vec", "s_unit").select("seed_id", "label", "s_unit")
-    fast = S.cosine_to_seeds(pairs, mu, su, ["msg_id"]).collect()
-    slow = (pairs.join(mu.where("m_unit is not null"), "msg_id").join(su, "seed_id")
-            .select("msg_id", "seed_id", "label", "mult", S.dot(F.col("m_unit"), F.col("s_unit")).alias("score")))
-    assert_same_rows([tuple(r) for r in fast], [tuple(r) for r in slow.collect()], digits=9)
-    assert len(fast) == 15
+@pytest.mark.parametrize("dim,groups", [(16, 1), (300, 3)])
+def test_cosines_of_pairs_sharing_a_word(spark, monkeypatch, dim, groups):
+    rng = np.random.default_rng(7)
+    unit = lambda: (lambda v: (v / np.linalg.norm(v)).tolist())(rng.normal(size=dim))
+    docs = [(i, 1 + i % 2, [i % 3, i % 3, 7], unit()) for i in range(9)]
+    seeds = [(i, f"L{i % 2}", [i % 4, 7 + i % 2], unit()) for i in range(8)]
+    monkeypatch.setattr(S, "DOCS_PER_GROUP", 9 // groups)
+    monkeypatch.setattr(S, "SEEDS_PER_GROUP", 8 // groups)
+    d = spark.createDataFrame(docs, "doc_id bigint, copies bigint, word_ids array<bigint>, unit array<double>")
+    s = spark.createDataFrame(seeds, "seed_id bigint, label string, word_ids array<bigint>, unit array<double>")
+    want = [(i, j, copies * sum(a == b for a in own for b in theirs), float(np.dot(u, v)))
+            for i, copies, own, u in docs for j, _, theirs, v in seeds if set(own) & set(theirs)]
+    assert_same_rows([tuple(r) for r in S.cosine_pairs(d, s, 9, 8).collect()], want, digits=9)
+    best = {tuple(r)[:2] for r in S.cosine_pairs(d, s, 9, 8, k=2).collect()}
+    assert all({(i, j) for i, j, *_ in sorted((w for w in want if w[0] == doc), key=lambda w: -w[3])[:2]} <= best
+               for doc in range(9))
+
+
+def test_repeated_rows(spark):
+    df = spark.createDataFrame([("a", 1), ("b", 7), ("c", 6)], "text string, copies bigint")
+    got = C.repeat_rows(df, "copies", step=3).groupBy("text", "copies").count().collect()
+    assert {r.text: r["count"] for r in got} == {"a": 1, "b": 7, "c": 6}
