@@ -141,6 +141,7 @@ FROM wide w LEFT JOIN hits h USING (role, user_id, msg_id, text)
 
 LEXICAL_MATCHES_SQL = _lexical_match("least(mult, 3)")
 LEXICAL_MATCHES_DISTINCT_SQL = _lexical_match("1")
+LEXICAL_MATCHES_ONLINE_SQL = LEXICAL_MATCHES_SQL + "WHERE w.role = 'message'"
 
 CLEANED_MESSAGES_SQL = f"""
 WITH pat AS (SELECT '\\[(?:' || string_agg('\\Q' || name || '\\E', '|') || ')\\]' AS p
@@ -232,7 +233,81 @@ FROM (SELECT unnest(toks) AS w FROM vm) WHERE w IN (SELECT w FROM sv)
 GROUP BY 1 HAVING count(*) < 30000
 """
 
+_CROSS_MATCHES = f"""
+WITH {_BASE},
+sd AS (SELECT seed_id, label, text, list_distinct(toks) AS ws FROM vs WHERE label IN (SELECT label FROM onl)),
+p AS (SELECT a.seed_id, b.seed_id AS other, b.label AS other_label, list_intersect(a.ws, b.ws) AS i,
+             list_distinct(list_concat(a.ws, b.ws)) AS u
+      FROM sd a JOIN sd b ON a.text <> b.text
+      WHERE list_has_any(list_intersect(a.ws, b.ws), (SELECT list(word) FROM lex))),
+gi AS (SELECT seed_id, other, sum(coalesce(g, 1)) AS gi
+       FROM (SELECT seed_id, other, unnest(i) AS word FROM p) LEFT JOIN g USING (word) GROUP BY 1, 2),
+gu AS (SELECT seed_id, other, sum(coalesce(g, 1)) AS gu
+       FROM (SELECT seed_id, other, unnest(u) AS word FROM p) LEFT JOIN g USING (word) GROUP BY 1, 2),
+scored AS (SELECT *, 1 - pow(3, -(gi / gu) * ln(len(i))) AS score
+           FROM p JOIN gi USING (seed_id, other) JOIN gu USING (seed_id, other)),
+best AS (SELECT * FROM scored QUALIFY row_number() OVER (
+           PARTITION BY seed_id ORDER BY round(score, 9) DESC, other_label, len(i) DESC, other) = 1),
+crossed AS (SELECT seed_id, label, text, other AS match_seed_id, coalesce(other_label, '') AS match_label,
+                   coalesce(score, 0.0)::DOUBLE AS score, coalesce(len(i), 0)::INTEGER AS n_shared
+            FROM sd LEFT JOIN best USING (seed_id))
+"""
+
+CROSS_MATCHES_SQL = _CROSS_MATCHES + "SELECT * FROM crossed"
+
+MATCH_QUALITY_SQL = _CROSS_MATCHES + """,
+counts AS (
+  SELECT l.label, t.pct::INTEGER AS threshold_pct,
+         (SELECT count(*) FROM crossed c WHERE c.label = l.label) AS n_seeds,
+         (SELECT count(*) FROM crossed c WHERE c.match_label = l.label AND round(c.score, 9) >= t.pct / 100) AS n_predicted,
+         (SELECT count(*) FROM crossed c WHERE c.match_label = l.label AND c.label = l.label
+            AND round(c.score, 9) >= t.pct / 100) AS n_correct
+  FROM (SELECT DISTINCT label FROM crossed) l, (SELECT unnest(range(0, 100, 10)) AS pct) t)
+SELECT *, CASE WHEN n_predicted > 0 THEN n_correct / n_predicted END AS precision, n_correct / n_seeds AS recall
+FROM counts
+"""
+
+_MATCHED = f"""
+WITH {_BASE}, found AS ({LEXICAL_MATCHES_ONLINE_SQL})
+"""
+
+MATCHED_KEYWORDS_SQL = _MATCHED + """,
+lw AS (SELECT label_1 AS label, unnest(vm.toks) AS word FROM vm JOIN found USING (user_id, msg_id, text) WHERE score_1 > 0),
+lc AS (SELECT label, word, count(*) AS tf FROM lw WHERE word <> '' GROUP BY 1, 2),
+cc AS (SELECT word, count(*) AS c FROM (SELECT unnest(toks) AS word FROM vm) GROUP BY 1),
+q AS (SELECT lc.*, c, (n + 1) // (c + 1) AS q, max(tf) OVER (PARTITION BY label) AS t FROM lc JOIN cc USING (word), n)
+SELECT label, word, tf AS matched_tf, c AS corpus_tf,
+       CASE WHEN q = 0 THEN '-inf'::DOUBLE ELSE (0.5 + 0.5 * tf / t)::DOUBLE * log10(q::DOUBLE) END AS weight,
+       word IN (SELECT word FROM lex) AS in_lexicon
+FROM q
+"""
+
+REVIEW_SAMPLE_SQL = _MATCHED + """,
+m AS (SELECT label_1 AS label, sha256(concat_ws(chr(9), user_id, msg_id, text)) AS doc_hash, text,
+             score_1 AS score, n_shared_1 AS n_shared, hit_word FROM found WHERE score_1 > 0)
+SELECT label, row_number() OVER w AS sample_rank, doc_hash, text, score, n_shared, hit_word,
+       count(*) OVER (PARTITION BY label) AS n_docs
+FROM m WINDOW w AS (PARTITION BY label ORDER BY doc_hash) QUALIFY sample_rank <= 50
+"""
+
+LEXICON_NEIGHBOURS_SQL = f"""
+WITH {_BASE},
+v AS (SELECT word, vec::DOUBLE[] AS vec, word IN (SELECT word FROM lex) AS known FROM word_vectors
+      WHERE list_sum(list_transform(vec, lambda x: abs(x))) > 0),
+c AS (SELECT a.word, b.word AS neighbour, list_cosine_similarity(a.vec, b.vec) AS cosine
+      FROM v a JOIN v b ON a.known AND NOT b.known),
+r AS (SELECT word, row_number() OVER (PARTITION BY word ORDER BY round(cosine, 9) DESC, neighbour) AS neighbour_rank,
+             neighbour, cosine FROM c QUALIFY neighbour_rank <= 10),
+cc AS (SELECT w, count(*) AS n FROM (SELECT unnest(toks) AS w FROM vm) GROUP BY 1)
+SELECT r.*, coalesce(cc.n, 0) AS corpus_tf FROM r LEFT JOIN cc ON w = neighbour
+"""
+
 ORACLES: dict[str, str] = {
+    "cross_match_seeds_lexical": CROSS_MATCHES_SQL,
+    "evaluate_lexical_match": MATCH_QUALITY_SQL,
+    "mine_matched_message_keywords": MATCHED_KEYWORDS_SQL,
+    "sample_matches_for_review": REVIEW_SAMPLE_SQL,
+    "lexicon_neighbours_given_vectors": LEXICON_NEIGHBOURS_SQL,
     "lexicon_weights": LEXICON_WEIGHTS_SQL,
     "mine_label_keywords": MINED_KEYWORDS_SQL,
     "lexical_pair_scores": LEXICAL_PAIR_SCORES_SQL,

@@ -8,12 +8,17 @@ import os
 import duckdb
 import pytest
 
-from chatsieve.plans import cleaning, inputs, keywords, lexical, reports, semantic
+from chatsieve.plans import cleaning, curation, inputs, keywords, lexical, reports, semantic
 from chatsieve.plans.oracles import ORACLES
 
 from conftest import assert_same_rows, data_dir
 
 QUERIES = {
+    "cross_match_seeds_lexical": curation.cross_match_seeds_lexical,
+    "evaluate_lexical_match": curation.evaluate_lexical_match,
+    "mine_matched_message_keywords": curation.mine_matched_message_keywords,
+    "sample_matches_for_review": curation.sample_matches_for_review,
+    "lexicon_neighbours_given_vectors": curation.lexicon_neighbours_given_vectors,
     "lexicon_weights": lexical.lexicon_weights,
     "mine_label_keywords": keywords.mine_label_keywords,
     "lexical_pair_scores": lexical.lexical_pair_scores,
