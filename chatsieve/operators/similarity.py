@@ -76,15 +76,6 @@ def lexical_pairs(postings: DataFrame, seed_posts: DataFrame, online_seeds: Data
                          "n_shared", "score")
 
 
-def dot(a: Column, b: Column) -> Column:
-    """Dot product of two equally long double arrays."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
-
-
-def norm(a: Column) -> Column:
-    return F.sqrt(dot(a, a))
-
-
 def with_unit_vectors(df: DataFrame, vec_col: str, out: str) -> DataFrame:
     """Add ``out``: the vector of ``vec_col`` scaled to length 1 (MLlib's
     Normalizer, JVM-side), or null for a zero vector, which has no cosine."""

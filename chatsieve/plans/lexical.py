@@ -66,10 +66,11 @@ def lexicon_weight_table(messages: DataFrame, seeds: DataFrame, lexicon: DataFra
                          idf: str = "integer") -> DataFrame:
     """The lexicon word weights (word, seed_tf, corpus_tf, weight,
     rel_weight), computed once and checkpointed."""
-    return _weights(messages, seeds, lexicon, idf)[2]
+    return weight_tables(messages, seeds, lexicon, idf)[2]
 
 
-def _weights(messages, seeds, lexicon, idf):
+def weight_tables(messages: DataFrame, seeds: DataFrame, lexicon: DataFrame, idf: str = "integer"):
+    """The message count, the seed counts, the weights and the corpus counts."""
     stats = C.materialize(C.corpus_statistics(messages, lexicon))
     n_messages = C.stats_total(stats)
     seed_counts = C.materialize(C.term_counts(seeds, lexicon, out="seed_tf"))
@@ -94,7 +95,7 @@ def match_lexical(messages: DataFrame, seeds: DataFrame, lexicon: DataFrame,
         raise ValueError(f"offline_seeds must be 'score' or 'drop', not {offline_seeds!r}")
     online, offline = I.split_seeds(seeds, online_labels)
     if weights is None:
-        n_messages, seed_counts, weights, corpus_counts = _weights(messages, seeds, lexicon, idf)
+        n_messages, seed_counts, weights, corpus_counts = weight_tables(messages, seeds, lexicon, idf)
     else:
         n_messages = seed_counts = corpus_counts = None
 
@@ -187,20 +188,24 @@ def joined_term_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def lexicon_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Weights of the lexicon words found in both seeds and messages."""
-    return _run(spark, folder).weights
+    inputs = ScreeningInputs.from_folder(spark, folder)
+    return lexicon_weight_table(inputs.messages, inputs.seeds, inputs.lexicon)
 
 
 def weight_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """N, the largest lexicon seed count, the smallest finite weight and the
     number of finitely weighted words."""
-    m = _run(spark, folder)
-    return W.weight_bounds(m.seed_counts, m.weights, m.n_messages.scalar())
+    inputs = ScreeningInputs.from_folder(spark, folder)
+    n_messages, seed_counts, weights, _ = weight_tables(inputs.messages, inputs.seeds, inputs.lexicon)
+    return W.weight_bounds(seed_counts, weights, n_messages.scalar())
 
 
 def inverted_index(spark: SparkSession, folder: str) -> DataFrame:
     """Per lexicon word, the documents and online seeds holding it."""
-    m = _run(spark, folder)
-    return I.inverted_index(m.docs, m.online_seeds, ScreeningInputs.from_folder(spark, folder).lexicon)
+    inputs = ScreeningInputs.from_folder(spark, folder)
+    online, offline = I.split_seeds(inputs.seeds, inputs.online_labels)
+    docs = C.materialize(I.lexicon_docs(inputs.messages, offline, inputs.lexicon))
+    return I.inverted_index(docs, online, inputs.lexicon)
 
 
 def posting_list_sizes(spark: SparkSession, folder: str) -> DataFrame:

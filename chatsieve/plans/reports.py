@@ -51,15 +51,13 @@ def rule_hits_per_day(messages: DataFrame, rules: DataFrame) -> DataFrame:
     """Per UTC arrival day and rule label: valid rows (repeats included)
     holding a word that resolves to that label."""
     holding = messages.where(C.holds_any(words(F.col("text")), C.term_array(rules)))
-    per_text = (holding.groupBy(utc_day(F.col("received_at")).alias("arrival_day"), *KEY)
-                .agg(F.count(F.lit(1)).cast("bigint").alias("copies")))
-    occ = per_text.select("arrival_day", *KEY, "copies",
+    # The row id comes first: beside explode() it would number the words.
+    numbered = holding.withColumn("row", F.monotonically_increasing_id())
+    occ = numbered.select("row", utc_day(F.col("received_at")).alias("arrival_day"),
                           F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
     labelled = occ.join(bounded_broadcast(rules.select("word", "label")), "word", "inner")
-    per_label = (labelled.groupBy("arrival_day", *KEY, "label")
-                 .agg(F.max("copies").alias("copies")))
-    return per_label.groupBy("arrival_day", "label").agg(
-        F.sum("copies").cast("bigint").alias("n_messages"))
+    return labelled.select("row", "arrival_day", "label").distinct().groupBy("arrival_day", "label").agg(
+        F.count(F.lit(1)).alias("n_messages"))
 
 
 # ---- queries over a folder of tables ---------------------------------------
@@ -78,10 +76,8 @@ def user_match_summary(spark: SparkSession, folder: str) -> DataFrame:
 def lexicon_word_stats(spark: SparkSession, folder: str) -> DataFrame:
     """One row per lexicon word: seed and corpus counts, weight, rule label."""
     inputs = ScreeningInputs.from_folder(spark, folder)
-    m = L._run(spark, folder)
-    seed_tf = m.seed_counts
-    corpus_tf = L.lexicon_corpus_counts(spark, folder)
-    weights = m.weights.select("word", "weight", "rel_weight")
+    _, seed_tf, weights, corpus_tf = L.weight_tables(inputs.messages, inputs.seeds, inputs.lexicon)
+    weights = weights.select("word", "weight", "rel_weight")
     rules = inputs.rules.select("word", F.col("label").alias("rule_label"))
     out = (inputs.lexicon.join(seed_tf, "word", "left").join(corpus_tf, "word", "left")
            .join(weights, "word", "left").join(rules, "word", "left"))

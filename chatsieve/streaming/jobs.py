@@ -17,8 +17,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from chatsieve.functions.sizing import bounded_broadcast
 from chatsieve.functions.text import is_clean_field, words
 from chatsieve.operators import corpus as C
 from chatsieve.plans import lexical as L
@@ -82,38 +82,17 @@ def lexicon_stream(stream: DataFrame, lexicon: DataFrame) -> DataFrame:
 def rule_hit_stream(stream: DataFrame, rules: DataFrame) -> DataFrame:
     occ = stream.select("user_id", "msg_id", "received_at",
                         F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
-    return occ.join(F.broadcast(rules.select("word", "label")), "word", "inner").select(
+    return occ.join(bounded_broadcast(rules.select("word", "label")), "word", "inner").select(
         "user_id", "msg_id", "received_at", "word", "label")
 
 
-def first_delivery_stream(stream: DataFrame) -> DataFrame:
+def first_deliveries(messages: DataFrame) -> DataFrame:
     """One row per (user_id, msg_id): its earliest delivery, ties broken by
-    the smaller text; later deliveries are dropped.  The seen keys live in
-    the checkpointed state store, so they survive restarts.
-
-    Rows arrive in arrival order, so a key's earliest delivery is in the
-    first micro-batch that holds the key.
-    """
-    columns = list(MESSAGE_COLUMNS)
-
-    def first_delivery(key, batches, state):
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        best = None
-        for pdf in batches:
-            top = pdf.sort_values(["received_at", "text"], kind="mergesort").head(1)
-            if best is None or (top.iloc[0]["received_at"], top.iloc[0]["text"]) < (
-                    best.iloc[0]["received_at"], best.iloc[0]["text"]):
-                best = top
-        state.update((True,))
-        if best is not None:
-            yield best[columns]
-
-    return stream.groupBy("user_id", "msg_id").applyInPandasWithState(
-        first_delivery, outputStructType=stream.schema, stateStructType="seen boolean",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+    the smaller text, then by a known send time.  On a stream, the best row so far of each key is kept in
+    the checkpointed state store, so it survives restarts."""
+    first = F.min(F.struct("received_at", "text", F.isnull("sent_at").alias("unsent"), "sent_at"))
+    return messages.groupBy("user_id", "msg_id").agg(first.alias("first")).select(
+        "user_id", "msg_id", "first.text", "first.sent_at", "first.received_at")
 
 
 def hourly_lexicon_stream(stream: DataFrame, lexicon: DataFrame, lateness: str = "1 hour") -> DataFrame:
@@ -122,7 +101,7 @@ def hourly_lexicon_stream(stream: DataFrame, lexicon: DataFrame, lateness: str =
     and a window is emitted once the watermark passes its end."""
     timed = stream.where(F.col("sent_at").isNotNull()).withWatermark("sent_at", lateness)
     occ = timed.select("sent_at", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
-    occ = occ.join(F.broadcast(lexicon.select("word")), "word", "left_semi")
+    occ = occ.join(bounded_broadcast(lexicon.select("word")), "word", "left_semi")
     return (occ.groupBy(F.window("sent_at", "1 hour").alias("w"), "word")
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_messages"))
             .select(F.col("w.start").alias("window_start"), "word", "n_messages"))
@@ -132,7 +111,7 @@ def hourly_lexicon_batch(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The same counts over a static table (every row counted)."""
     occ = messages.where(F.col("sent_at").isNotNull()).select(
         "sent_at", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
-    occ = occ.join(F.broadcast(lexicon.select("word")), "word", "left_semi")
+    occ = occ.join(bounded_broadcast(lexicon.select("word")), "word", "left_semi")
     return (occ.groupBy(F.window("sent_at", "1 hour").alias("w"), "word")
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_messages"))
             .select(F.col("w.start").alias("window_start"), "word", "n_messages"))
@@ -174,12 +153,16 @@ def stream_rule_hits(spark: SparkSession, folder: str, output: str | None = None
 
 def stream_distinct_messages(spark: SparkSession, folder: str, output: str | None = None,
                              checkpoint: str | None = None) -> DataFrame:
-    """Drop repeated deliveries of the same (user_id, msg_id)."""
+    """Drop repeated deliveries of the same (user_id, msg_id).
+
+    Each micro-batch writes the keys it saw with their best row so far; the
+    reader takes the best of those.
+    """
     out, ck = _paths(spark, "stream-distinct", output, checkpoint)
-    stream = message_stream(spark, _source(folder))
-    df = first_delivery_stream(stream)
-    like = ScreeningInputs.from_folder(spark, folder).messages
-    return _finish(spark, run_to_sink(df, out, ck), out, like)
+    query = (first_deliveries(message_stream(spark, _source(folder))).writeStream.outputMode("update")
+             .foreachBatch(_batch_writer(out, lambda batch: batch))
+             .option("checkpointLocation", ck).trigger(availableNow=True).start())
+    return first_deliveries(_finish(spark, query, out, ScreeningInputs.from_folder(spark, folder).messages))
 
 
 def stream_hourly_lexicon_hits(spark: SparkSession, folder: str, output: str | None = None,
@@ -187,16 +170,17 @@ def stream_hourly_lexicon_hits(spark: SparkSession, folder: str, output: str | N
     """Hourly lexicon-word counts by send time, one hour of lateness allowed.
 
     Windows the watermark has closed come from the stream's sink.  When the
-    input ends, windows still open (the watermark never passed their end)
-    are flushed with their counts over all rows, which the lateness rule
-    allows.
+    input ends, the windows after the last closed one are still open; they are
+    flushed with their counts over all rows, which the lateness rule allows.
     """
     inputs = ScreeningInputs.from_folder(spark, folder)
     out, ck = _paths(spark, "stream-hourly", output, checkpoint)
     df = hourly_lexicon_stream(message_stream(spark, _source(folder)), inputs.lexicon)
     batch = hourly_lexicon_batch(inputs.messages, inputs.lexicon)
     emitted = _finish(spark, run_to_sink(df, out, ck), out, batch)
-    still_open = batch.join(emitted.select("window_start", "word"), ["window_start", "word"], "left_anti")
+    open_from = emitted.agg(F.coalesce(F.max("window_start") + F.expr("INTERVAL 1 HOUR"),
+                                       F.timestamp_seconds(F.lit(-2 ** 35)))).scalar()
+    still_open = hourly_lexicon_batch(inputs.messages.where(F.col("sent_at") >= open_from), inputs.lexicon)
     return emitted.unionByName(still_open)
 
 

@@ -3,6 +3,7 @@ job stops after part of the input and resumes from its checkpoint."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -92,6 +93,22 @@ def test_hourly_counts_within_lateness_bounds(spark, arriving):
              for r in jobs.hourly_lexicon_batch(msgs, lexicon).collect()}
     assert set(final) <= set(every)
     assert all(0 < final[k] <= every[k] for k in final)
+    # A row may only be missing when it was sent over an hour before an earlier arrival.
+    order = Window.orderBy("received_at", "msg_id").rowsBetween(Window.unboundedPreceding, -1)
+    latest = msgs.withColumn("latest", F.max("sent_at").over(order))
+    punctual = latest.where("latest is null or sent_at >= latest - interval 1 hour")
+    assert all(final.get((r.window_start, r.word), 0) >= r.n_messages
+               for r in jobs.hourly_lexicon_batch(punctual, lexicon).collect())
+
+
+def test_equal_deliveries_in_different_batches(spark, tmp_path):
+    at = dt.datetime(2026, 11, 2, 8)
+    target = str(tmp_path / "chat_messages.parquet")
+    for text in ("b", "a", "c"):
+        spark.createDataFrame([("u", "m", text, at, at)], inputs.valid_chat_messages(
+            spark, data_dir("sf0.001")).schema).write.mode("append").parquet(target)
+        final = jobs.stream_distinct_messages(spark, str(tmp_path), str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert [r.text for r in final.collect()] == ["a"]
 
 
 def test_lexical_stream_scores_each_message(spark, arriving):
