@@ -1,34 +1,38 @@
 """An n-gram language model kept as a weighted backoff automaton.
 
-The model interpolates nothing: an n-gram that was seen often enough has an arc
-with its discounted probability, and any other word follows failure arcs to a
-shorter history, each at that history's backoff weight.  At the root every word
-has its smoothed share of the corpus.
-
-Only n-grams that make up at least ``min_share`` of all training tokens get
-arcs, so the automaton holds at most ``1 / min_share`` arcs of each order,
-whatever the size of the corpus.  Words below that share have no arcs, yet they
-are scored with their exact counts: these are joined to the documents by word.
-No such word can occur more than ``min_share`` times the corpus, so that join
-has no hot keys.
+States are histories of up to two words.  A word that followed a history at
+least ``LEAST_COUNT`` times has an arc there; any other word follows the failure
+arc to the history without its first word.  An arc's probability is its
+discounted share plus the failure arc's weight times the word's probability in
+the shorter history, so that each history spreads exactly what it gave up.  At
+the root every word has its smoothed share of the corpus.
+
+The automaton grows with the corpus and is never in one place.  Its counts are
+a table in buckets by history.  Documents are scored in chunks: a chunk asks the
+buckets for the n-grams that it holds and builds only their slice.  Words and
+n-grams are known by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from dataclasses import dataclass, field
+import hashlib
+from collections import defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsieve.llm.common import map_texts, read_table, saved
+from chatsieve.llm.common import SLICE_ROWS, read_table
+from chatsieve.session import fresh_folder
 
 END = b"\n"  # no word holds white space
-ROOT = 0
-COUNT_ROWS = 100_000
+LEAST_COUNT = 2
+CHUNK_TOKENS = 1_000_000  # counted or scored at once; bounds a worker's memory
+BUCKET_BYTES = 16 << 20   # of training text for each bucket of the table
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -38,203 +42,207 @@ def tokens(text: bytes) -> list[bytes]:
     return words
 
 
-@dataclass
-class Automaton:
-    """States are histories.  ``arcs[state * width + word]`` is the pair of the
-    word's log10 probability and the next state; ``backoff`` and ``failure``
-    belong to a state.  Word ids start at 1."""
-
-    words: dict[bytes, int]
-    root: np.ndarray  # log10 probability by word id; 0 for id 0
-    arcs: dict[int, tuple[float, int]] = field(default_factory=dict)
-    backoff: list[float] = field(default_factory=lambda: [0.0])
-    failure: list[int] = field(default_factory=lambda: [ROOT])
-    start: dict[int, int] = field(default_factory=dict)  # word id: state after it at the root
-
-    @property
-    def width(self) -> int:
-        return len(self.words) + 1
-
-    def traverse(self, ids: list[int]) -> float:
-        """Log10 probability of a text's words from left to right, without the
-        root probability of words that have no id."""
-        arcs, backoff, failure, width = self.arcs, self.backoff, self.failure, self.width
-        root, start = self.root_list, self.start
-        total, state = 0.0, ROOT
-        for word in ids:
-            while state:
-                arc = arcs.get(state * width + word)
-                if arc is not None:
-                    total += arc[0]
-                    state = arc[1]
-                    break
-                total += backoff[state]
-                state = failure[state]
-            else:
-                total += root[word]
-                state = start.get(word, ROOT)
-        return total
-
-    def __post_init__(self):
-        self.root_list = self.root.tolist()
-
-
-def count_words(texts: DataFrame) -> DataFrame:
-    """``word, n`` over all texts, counted in each task before the shuffle."""
-    def run(batches):
-        counts: Counter = Counter()
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                for text in batch.column(0).slice(start, 256).to_pylist():
-                    counts.update(tokens(text or b""))
-            if len(counts) > 1_000_000:
-                yield from emit(counts)
-                counts.clear()
-        yield from emit(counts)
-
-    def emit(counts):
-        for start in range(0, len(counts), COUNT_ROWS) if counts else ():
-            if not start:
-                words, ns = list(counts), list(counts.values())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(words[start:start + COUNT_ROWS], pa.binary()),
-                 pa.array(ns[start:start + COUNT_ROWS], pa.int64())], names=["word", "n"])
-
-    return (texts.mapInArrow(run, "word binary, n long")
-            .groupBy("word").agg(F.sum("n").alias("n")))
+def combined(history: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The hashes of histories extended by a word."""
+    x = history * np.uint64(0x9E3779B97F4A7C15) + word
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
 
 
-def count_ngrams(texts: DataFrame, words, prefixes: np.ndarray | None, order: int) -> DataFrame:
-    """``prefix, word, n`` of the n-grams whose parts are all frequent.
+class Chunk:
+    """The n-grams of some texts.
 
-    ``words`` is the broadcast word dictionary.  ``prefixes`` holds the sorted
-    codes ``prefix * width + word`` of the kept n-grams one order below, whose
-    position plus one is their number; for bigrams the prefix is a word id.
-    An n-gram is no more frequent than its parts, so none is missed.
+    ``words`` are the sorted hashes of the distinct words, ``ids`` the texts'
+    words as places in it, and ``lengths`` the numbers of words of the texts.
+    ``pairs`` and ``triples`` are the distinct bigrams and trigrams, the latter
+    in the order of their histories; ``pair_at`` and ``triple_at`` are the places
+    in them of the n-grams that end at the positions ``second`` and ``third``.
     """
-    def run(batches):
-        ids_of, width = words.value, len(words.value) + 1
-        kept = prefixes.value if prefixes is not None else None
-        held, size = [], 0
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                lists = [tokens(t or b"") for t in batch.column(0).slice(start, 256).to_pylist()]
-                flat = np.fromiter((ids_of.get(w, 0) for ws in lists for w in ws), np.int64)
-                ends = np.cumsum([len(ws) for ws in lists])
-                text_of = np.repeat(np.arange(len(lists)), np.diff(ends, prepend=0))
-                left = flat
-                for n in range(2, order):
-                    code = np.where((left[:-1] > 0) & (flat[n - 1:] > 0), left[:-1] * width + flat[n - 1:], -1)
-                    at = np.searchsorted(kept, code).clip(max=max(len(kept) - 1, 0))
-                    left = np.where(kept[at] == code, at + 1, 0) if len(kept) else np.zeros_like(code)
-                prefix, word = left[:-1], flat[order - 1:]
-                inside = (prefix > 0) & (word > 0) & (text_of[:-(order - 1)] == text_of[order - 1:])
-                held.append(prefix[inside] * width + word[inside])
-                size += len(held[-1])
-            if size > 4_000_000:
-                yield from emit(held)
-                held, size = [], 0
-        yield from emit(held)
-
-    def emit(held):
-        codes, ns = np.unique(np.concatenate(held or [np.zeros(0, np.int64)]), return_counts=True)
-        for start in range(0, len(codes), COUNT_ROWS):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(codes[start:start + COUNT_ROWS]),
-                 pa.array(ns[start:start + COUNT_ROWS].astype(np.int64))], names=["code", "n"])
-
-    return (texts.mapInArrow(run, "code long, n long")
-            .groupBy("code").agg(F.sum("n").alias("n")))
 
-
-def columns(df: DataFrame, *names: str) -> list[np.ndarray]:
-    """The columns of a table of proven bounded size, sorted by the first."""
-    table = df.select(*names).toArrow().sort_by(names[0])
-    return [table.column(n).to_numpy() for n in names]
+    def __init__(self, words: np.ndarray, ids: np.ndarray, lengths: np.ndarray):
+        self.words, self.ids, self.lengths = words, ids, lengths
+        word = words[ids]
+        place = np.arange(len(ids)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        self.second, self.third = np.nonzero(place > 0)[0], np.nonzero(place > 1)[0]
+        pair = combined(word[self.second - 1], word[self.second])
+        self.pairs, first, self.pair_at, self.pair_n = np.unique(
+            pair, return_index=True, return_inverse=True, return_counts=True)
+        self.pair_history = word[self.second[first] - 1]
+        whole = np.zeros(len(ids), np.int64)
+        whole[self.second] = self.pair_at
+        self.before = whole[self.third - 1]  # the bigram before each third word
+        triple, first, at, n = np.unique(combined(self.pairs[self.before], word[self.third]),
+                                         return_index=True, return_inverse=True, return_counts=True)
+        order = np.argsort(self.before[first], kind="stable")
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        self.triples, self.triple_at, self.triple_n = triple[order], place[at], n[order]
+        self.triple_history = self.pairs[self.before[first][order]]
+
+
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Chunk, list[pa.RecordBatch]]]:
+    """Texts, the last column, in chunks with the rows that they come from."""
+    def chunk():
+        hashes = np.frombuffer(b"".join(hashlib.blake2b(w, digest_size=8).digest() for w in known), np.uint64)
+        order = np.argsort(hashes)
+        place = np.empty(len(order), np.int32)
+        place[order] = np.arange(len(order))
+        return Chunk(hashes[order], place[np.concatenate(ids)], np.array([len(i) for i in ids]))
+
+    known, ids, rows, size = defaultdict(), [], [], 0
+    known.default_factory = known.__len__
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            part = batch.slice(start, SLICE_ROWS)
+            rows.append(part)
+            for text in part.column(part.num_columns - 1).to_pylist():
+                words = tokens(text or b"")
+                ids.append(np.fromiter(map(known.__getitem__, words), np.int32, len(words)))
+                size += len(words)
+            if size >= CHUNK_TOKENS:
+                yield chunk(), rows
+                known.clear()
+                ids, rows, size = [], [], 0
+    if ids:
+        yield chunk(), rows
+
+
+def edges(histories: np.ndarray, buckets: int) -> np.ndarray:
+    """Where each bucket starts in sorted hashes, and their end."""
+    bucket = ((histories >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    return np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
+
+
+def whole(column, kind) -> np.ndarray:
+    """The arrays of a binary column as one."""
+    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(b, kind) for b in column.to_pylist())])
+
+
+def table_of(schema: str, rows: list[tuple]) -> pa.RecordBatch:
+    """Rows of numbers (long) and arrays (binary)."""
+    names, kinds = zip(*(field.split() for field in schema.split(", ")))
+    values = zip(*rows) if rows else [()] * len(names)
+    return pa.RecordBatch.from_arrays(
+        [pa.array([v.tobytes() for v in vs], pa.binary()) if k == "binary" else pa.array(vs, pa.int64())
+         for vs, k in zip(values, kinds)], names=names)
+
+
+COUNTS = "length long, bucket long, histories binary, n binary, followers binary, next binary, next_n binary"
+TABLE = ("length long, bucket long, tokens long, distinct long, histories binary, n binary, failure binary, "
+         "next binary, next_n binary")
+ASKED = "length long, bucket long, chunk long, histories binary, next binary"
+ANSWERS = "chunk long, length long, bucket long, n binary, failure binary, next_n binary"
 
 
 @dataclass
 class LanguageModel:
-    """``counts`` (word, n) holds every training word; ``automaton`` the
-    broadcast frequent part."""
+    """``table`` holds, by length and bucket of the history, every word and each
+    n-gram seen often enough."""
 
-    counts: DataFrame
-    automaton: object
+    table: DataFrame
+    buckets: int
     tokens: int
     distinct: int
-
-    def root_score(self, n):
-        """Log10 of the smoothed share of a word seen ``n`` times (a column)."""
-        return F.log10((n + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))
+    discount: float
 
 
-def train(texts: DataFrame, min_share: float = 1e-6, arc_share: float = 4e-6,
-          discount: float = 0.75) -> LanguageModel:
+def train(texts: DataFrame, least_count: int = LEAST_COUNT, discount: float = 0.75) -> LanguageModel:
     """Learn a trigram model from one column of texts (null: empty).
 
-    Words of at least ``min_share`` of all tokens get ids; bigrams and trigrams
-    of at least ``arc_share`` (and at least two occurrences) get arcs.  Each
-    history gives up ``discount`` per arc and all the counts without an arc,
-    spread over the other words in proportion to the shorter history.
+    Every bigram and trigram seen ``least_count`` times or more gets an arc,
+    whatever the size of the corpus.  Each history gives up ``discount`` per arc
+    and all the counts without an arc.
     """
     spark = texts.sparkSession
     texts = texts.select(F.col(texts.columns[0]).cast("binary").alias("text"))
-    counts = saved(count_words(texts))
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent, n = columns(counts.where(F.col("n") >= min_share * total), "word", "n")
-    ids = {bytes(w): i + 1 for i, w in enumerate(frequent)}
-    width = len(ids) + 1
-    share = (n + 0.5) / (total + 0.5 * (distinct + 1))
-    automaton = Automaton(ids, np.concatenate([[0.0], np.log10(share.astype(float))]))
-    words = spark.sparkContext.broadcast(ids)
-    enough = F.col("n") >= max(2.0, arc_share * total)
-
-    codes2, n2 = columns(count_ngrams(texts, words, None, 2).where(enough), "code", "n")
-    pairs = spark.sparkContext.broadcast(codes2)
-    codes3, n3 = columns(count_ngrams(texts, words, pairs, 3).where(enough), "code", "n")
-
-    add_arcs(automaton, width, np.asarray(n, np.int64), codes2, n2, codes3, n3, discount)
-    return LanguageModel(counts, spark.sparkContext.broadcast(automaton), total, distinct)
-
-
-def add_arcs(automaton: Automaton, width: int, n1: np.ndarray, codes2: np.ndarray, n2: np.ndarray,
-             codes3: np.ndarray, n3: np.ndarray, discount: float) -> None:
-    """Turn the kept bigrams and trigrams into states, arcs and backoff weights."""
-    share1 = 10 ** automaton.root
-    first2, second2 = codes2 // width, codes2 % width
-    pair3, word3 = codes3 // width - 1, codes3 % width
-    # The share of the second word of a trigram's tail, where the tail is a kept bigram.
-    tail = second2[pair3] * width + word3 if len(codes3) else codes3
-    at = np.searchsorted(codes2, tail).clip(max=max(len(codes2) - 1, 0))
-    tail_kept = codes2[at] == tail if len(codes3) else np.zeros(0, bool)
-
-    p2 = (n2 - discount) / n1[first2 - 1] if len(codes2) else np.zeros(0)
-    given = np.bincount(first2, p2, width)
-    below = np.bincount(first2, share1[second2], width)
-    weight1 = np.maximum(1 - given, 1e-9) / np.maximum(1 - below, 1e-9)
-
-    p3 = (n3 - discount) / n2[pair3] if len(codes3) else np.zeros(0)
-    shorter = np.where(tail_kept, p2[at] if len(codes2) else 0,
-                       weight1[second2[pair3]] * share1[word3]) if len(codes3) else np.zeros(0)
-    given = np.bincount(pair3, p3, len(codes2))
-    below = np.bincount(pair3, shorter, len(codes2))
-    weight2 = np.maximum(1 - given, 1e-9) / np.maximum(1 - below, 1e-9)
-
-    # A history without arcs of its own needs no state: its weight is 1.
-    one = np.zeros(width, np.int64)
-    heads = np.unique(first2)
-    one[heads] = np.arange(1, len(heads) + 1)
-    two = one[second2].copy()
-    pairs = np.unique(pair3)
-    two[pairs] = len(heads) + np.arange(1, len(pairs) + 1)
-    automaton.start = dict(zip(heads.tolist(), one[heads].tolist()))
-    automaton.backoff = [0.0, *np.log10(weight1[heads]).tolist(), *np.log10(weight2[pairs]).tolist()]
-    automaton.failure = [ROOT, *[ROOT] * len(heads), *one[second2[pairs]].tolist()]
-    automaton.arcs = dict(zip((one[first2] * width + second2).tolist(),
-                              zip(np.log10(p2).tolist(), two.tolist())))
-    after = np.where(tail_kept, two[at] if len(codes2) else 0, one[word3]) if len(codes3) else []
-    automaton.arcs.update(zip((two[pair3] * width + word3).tolist() if len(codes3) else [],
-                              zip(np.log10(p3).tolist(), np.asarray(after).tolist())))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = size // BUCKET_BYTES + 1
+
+    def count(batches):
+        for chunk, _ in chunks(batches):
+            order = np.argsort(chunk.pair_history, kind="stable")
+            yield from split(1, chunk.words, np.bincount(chunk.ids, minlength=len(chunk.words)),
+                             chunk.pair_history[order], chunk.pairs[order], chunk.pair_n[order])
+            yield from split(2, chunk.pairs, chunk.pair_n, chunk.triple_history, chunk.triples, chunk.triple_n)
+
+    def split(length, histories, n, history, following, following_n):
+        starts = np.searchsorted(history, histories)
+        followers = np.diff(starts, append=len(history)).astype(np.int32)
+        n, following_n = n.astype(np.int64), following_n.astype(np.int64)
+        at, to = edges(histories, buckets), edges(history, buckets)
+        yield table_of(COUNTS, [
+            (length, b, histories[i:j], n[i:j], followers[i:j], following[k:m], following_n[k:m])
+            for b, (i, j, k, m) in enumerate(zip(at, at[1:], to, to[1:])) if j > i])
+
+    def merge(key, rows):
+        length, bucket = (k.as_py() for k in key)
+        given = whole(rows["histories"], np.uint64)
+        histories, at = np.unique(given, return_inverse=True)
+        n = np.bincount(at, whole(rows["n"], np.int64), len(histories)).astype(np.int64)
+        history = np.repeat(at, whole(rows["followers"], np.int32))
+        following, first, at = np.unique(whole(rows["next"], np.uint64), return_index=True, return_inverse=True)
+        following_n = np.bincount(at, whole(rows["next_n"], np.int64), len(following)).astype(np.int64)
+        often = following_n >= least_count
+        following, following_n, history = following[often], following_n[often], history[first][often]
+        failure = 1 - np.bincount(history, following_n - discount, len(histories)) / n
+        stats = (int(n.sum()), len(n)) if length == 1 else (0, 0)
+        if length == 1:  # bigrams are in the table as histories
+            following, following_n = following[:0], following_n[:0]
+        else:
+            often = n >= least_count
+            histories, n, failure = histories[often], n[often], failure[often]
+        return pa.Table.from_batches([table_of(
+            TABLE, [(length, bucket, *stats, histories, n, failure, following, following_n)])])
+
+    path = fresh_folder(spark, "language-model")
+    texts.mapInArrow(count, COUNTS).groupBy("length", "bucket").applyInArrow(merge, TABLE).write.parquet(path)
+    table = spark.read.schema(TABLE).parquet(path)
+    total, distinct = table.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "distinct"))).first()
+    return LanguageModel(table, buckets, total, distinct, discount)
+
+
+def found(wanted: np.ndarray, stored: np.ndarray, values: np.ndarray, other) -> np.ndarray:
+    """The values of the wanted hashes in a sorted array, or ``other``."""
+    if not len(stored):
+        return np.full(len(wanted), other, values.dtype)
+    at = np.searchsorted(stored, wanted).clip(max=len(stored) - 1)
+    return np.where(stored[at] == wanted, values[at], values.dtype.type(other))
+
+
+def look_up(asked: pa.Table, table: pa.Table) -> pa.Table:
+    """Answer all chunks that ask one bucket."""
+    histories, following = whole(table["histories"], np.uint64), whole(table["next"], np.uint64)
+    n, failure = whole(table["n"], np.int64), whole(table["failure"], np.float64)
+    following_n = whole(table["next_n"], np.int64)
+    rows = []
+    for row in asked.to_pylist():
+        wanted = np.frombuffer(row["histories"], np.uint64)
+        rows.append((row["chunk"], row["length"], row["bucket"], found(wanted, histories, n, 0),
+                     found(wanted, histories, failure, 1),
+                     found(np.frombuffer(row["next"], np.uint64), following, following_n, 0)))
+    return pa.Table.from_batches([table_of(ANSWERS, rows)])
+
+
+def path_weights(chunk: Chunk, answers: pa.Table, root, discount: float) -> tuple[np.ndarray, ...]:
+    """For each word of a chunk its count, its probability at the root and its
+    probability after its history, from the chunk's slice of the automaton."""
+    answers = answers.sort_by([("length", "ascending"), ("bucket", "ascending")])
+    n, failure = whole(answers["n"], np.int64), whole(answers["failure"], np.float64)
+    n1, n2 = np.split(n, [len(chunk.words)])
+    failure1, failure2 = np.split(failure, [len(chunk.words)])
+    n3 = whole(answers["next_n"], np.int64)
+
+    def step(shorter, arc_n, history_n, failure):
+        arc = np.where(arc_n > 0, (arc_n - discount) / np.maximum(history_n, 1), 0)
+        return arc + failure * shorter
+
+    base = root(n1)[chunk.ids]
+    after = base.copy()
+    before = chunk.ids[chunk.second - 1]
+    after[chunk.second] = step(after[chunk.second], n2[chunk.pair_at], n1[before], failure1[before])
+    after[chunk.third] = step(after[chunk.third], n3[chunk.triple_at], n2[chunk.before], failure2[chunk.before])
+    return n1[chunk.ids], base, after
 
 
 def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
@@ -245,39 +253,57 @@ def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
     log10 probability of the text, ``base_score`` that of independent words.
     Repeated rows and null ids are kept, each with its own scores.
     """
-    automaton = model.automaton
-
-    def make():
-        m = automaton.value
-        get, root = m.words.get, m.root
-
-        def compute(texts):
-            out = []
-            for text in texts:
-                words = tokens(text)
-                ids = [get(w, 0) for w in words]
-                rare = Counter(w for w, i in zip(words, ids) if not i)
-                out.append((len(words), len(words) - sum(rare.values()), float(root[ids].sum()),
-                            m.traverse(ids), list(rare), list(rare.values())))
-            return list(zip(*out))
-        return compute
-
-    scored = saved(map_texts(
-        docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
-                    F.col(text_col).alias("text")),
-        "text", "n_tokens long, n_frequent long, base_score double, score double, "
-                "rare array<binary>, times array<int>", make))
-    rare = (scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r"))
-            .select("row", F.col("r.rare").alias("word"), F.col("r.times").alias("times")))
-    n = F.coalesce("n", F.lit(0))
-    by_row = (rare.join(model.counts, "word", "left").groupBy("row").agg(
-        F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-        F.sum(F.col("times") * model.root_score(n)).alias("rare_score")))
-    none = F.lit(0)
-    return (scored.drop("rare", "times").join(by_row, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("rare_known", none)).alias("n_known"),
-        (F.col("base_score") + F.coalesce("rare_score", none)).alias("base_score"),
-        (F.col("score") + F.coalesce("rare_score", none)).alias("score")))
+    spark, buckets, discount = docs.sparkSession, model.buckets, model.discount
+    total, distinct = model.tokens, model.distinct
+    kind = docs.schema[id_col].dataType.simpleString()
+
+    def pack(batches):
+        first = TaskContext.get().partitionId() << 32
+        for i, (chunk, rows) in enumerate(chunks(batches)):
+            ids = pa.concat_arrays([r.column(0) for r in rows])
+            arrays = (chunk.words, chunk.ids, chunk.lengths)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([first + i]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+                 *(pa.array([a.tobytes()], pa.binary()) for a in arrays)],
+                names=["chunk", "doc_ids", "words", "ids", "lengths"])
+
+    def unpack(row):
+        return Chunk(*(np.frombuffer(row[c].as_py(), k) for c, k in
+                       (("words", np.uint64), ("ids", np.int32), ("lengths", np.int64))))
+
+    def ask(batches):
+        none = np.zeros(0, np.uint64)
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = {c: batch.column(c)[i] for c in batch.schema.names}
+                chunk, number = unpack(row), row["chunk"].as_py()
+                at, to = edges(chunk.words, buckets), edges(chunk.pairs, buckets)
+                ends = edges(chunk.triple_history, buckets)
+                yield table_of(ASKED, [(1, b, number, chunk.words[at[b]:at[b + 1]], none)
+                                       for b in range(buckets) if at[b + 1] > at[b]]
+                               + [(2, b, number, chunk.pairs[to[b]:to[b + 1]], chunk.triples[ends[b]:ends[b + 1]])
+                                  for b in range(buckets) if to[b + 1] > to[b]])
+
+    def finish(packed, answers):
+        row = {c: packed[c][0] for c in packed.column_names}
+        chunk = unpack(row)
+        n, base, after = path_weights(chunk, answers, lambda n: (n + 0.5) / (total + 0.5 * (distinct + 1)), discount)
+        starts = np.cumsum(chunk.lengths) - chunk.lengths
+        sums = [np.add.reduceat(v, starts) for v in ((n > 0).astype(np.int64), np.log10(base), np.log10(after))]
+        return pa.table([row["doc_ids"].values, pa.array(chunk.lengths), *map(pa.array, sums)],
+                        names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    path = fresh_folder(spark, "language-model-texts")
+    (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
+     .mapInArrow(pack, f"chunk long, doc_ids array<{kind}>, words binary, ids binary, lengths binary")
+     .write.option("compression", "zstd").parquet(path))
+    packed = spark.read.parquet(path)
+    by = ("length", "bucket")
+    answers = (packed.select("chunk", "words", "ids", "lengths").mapInArrow(ask, ASKED).groupBy(*by)
+               .cogroup(model.table.groupBy(*by))
+               .applyInArrow(lambda asked, table: look_up(asked, table), ANSWERS))
+    return packed.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        finish, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
 
 
 def held_out(doc_id, folds: int = 5, fold: int = 1):
