@@ -1,7 +1,8 @@
 """Finding passages of benchmark items in documents, also edited ones.
 
-Rare word trigrams of the items are seeds.  A document that holds a seed is
-aligned with the seed's item around that place (Smith-Waterman over words).
+The word trigrams of the items are seeds.  A document that holds a seed is
+aligned with the seed's item around that place (Smith-Waterman over words),
+unless it shares too few words with the item there for a sufficient score.
 The items are a stated set of queries: they are handled in blocks of bounded
 size, each of which is sent to all tasks and held against all documents.
 """
@@ -12,7 +13,6 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +20,6 @@ from chatsieve.llm.common import map_texts, read_table
 
 SEED_WORDS = 3
 BLOCK_WORDS = 200_000  # of items sent to the tasks at once
-RARE_PART = 2 / 3      # of an item's trigrams, the rarest ones, serve as seeds
 MATCH, MISMATCH, GAP = 1, -1, -1
 LEAST_SCORE = 0.5      # of the score of a whole, unchanged copy
 
@@ -42,6 +41,7 @@ class Items:
         self.vocabulary = {w: n + 1 for n, w in enumerate(sorted({w for ws in lists for w in ws}))}
         self.width = len(self.vocabulary) + 1
         self.words = [self.number(ws) for ws in lists]
+        self.bags = [np.unique(ws, return_counts=True) for ws in self.words]
         codes = [self.codes(ws) for ws in self.words]
         code = np.concatenate([*codes, np.zeros(0, np.int64)])
         item = np.repeat(np.arange(len(codes)), [len(c) for c in codes])
@@ -59,18 +59,6 @@ class Items:
         a, b, c = words[:-2], words[1:-1], words[2:]
         return np.where((a > 0) & (b > 0) & (c > 0), (a * self.width + b) * self.width + c, 0)
 
-    def keep_rare(self, counts: dict[int, int]) -> None:
-        """Drop the most frequent trigrams of each item.  Every item keeps
-        seeds, however often its text occurs."""
-        often = np.array([counts.get(int(c), 0) for c in self.code], np.int64)
-        kept = np.zeros(len(self.code), bool)
-        order = np.lexsort((often, self.item))
-        for part in np.split(order, np.nonzero(np.diff(self.item[order]))[0] + 1):
-            if len(part):
-                kept[part] = often[part] <= often[part[int((len(part) - 1) * RARE_PART)]]
-        self.code, self.item, self.at = self.code[kept], self.item[kept], self.at[kept]
-        self.distinct = np.unique(self.code)
-
 
 def present(codes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Positions of the codes that are in a sorted array."""
@@ -80,25 +68,6 @@ def present(codes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return some[wanted[np.searchsorted(wanted, codes[some]).clip(max=len(wanted) - 1)] == codes[some]]
 
 
-def count_seeds(texts: DataFrame, items) -> dict[int, int]:
-    """How often each of a block's trigrams occurs in all documents."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = items.value
-        counts = np.zeros(len(block.distinct), np.int64)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                for text in batch.column(0).slice(start, 256).to_pylist():
-                    codes = block.codes(block.number(words_of(text or b"")))
-                    at = np.searchsorted(block.distinct, codes[present(codes, block.distinct)])
-                    counts += np.bincount(at, minlength=len(counts))
-        found = np.nonzero(counts)[0]
-        yield pa.RecordBatch.from_arrays([pa.array(block.distinct[found]), pa.array(counts[found])],
-                                         names=["code", "n"])
-
-    rows = texts.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
-    return dict(zip(rows.column("code").to_pylist(), rows.column("n").to_pylist()))
-
-
 def align(passages: list[np.ndarray], item: np.ndarray) -> np.ndarray:
     """``score, start, end`` of the best local alignment of each passage with
     an item, all passages at once, one diagonal after the other."""
@@ -149,9 +118,12 @@ def leaks_in(words: np.ndarray, block: Items) -> list[tuple[object, float, int,
         groups = np.split(starts, np.nonzero(np.diff(starts) > slack)[0] + 1)
         spans = [(max(0, a - slack), min(len(words), a + len(own) + 2 * slack))
                  for g in groups for a in range(int(g[0]), int(g[-1]) + 1, slack)]
-        # An alignment that good has at least as many equal words as its score.
-        known = np.concatenate([[0], np.cumsum(np.isin(words, own))])
-        spans = [(a, b) for a, b in spans if known[b] - known[a] >= LEAST_SCORE * len(own)]
+        # An alignment that good pairs at least as many equal words as its score.
+        bag, times_in = block.bags[k]
+        place = np.searchsorted(bag, words).clip(max=len(bag) - 1)
+        place[bag[place] != words] = len(bag)
+        shared = lambda a, b: np.minimum(np.bincount(place[a:b], minlength=len(bag) + 1)[:-1], times_in).sum()
+        spans = [(a, b) for a, b in spans if shared(a, b) >= LEAST_SCORE * len(own)]
         if spans:
             found = align([words[a:b] for a, b in spans], own)
             top = int(found[:, 0].argmax())
@@ -191,8 +163,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def against(block: Items) -> DataFrame:
         sent = spark.sparkContext.broadcast(block)
-        block.keep_rare(count_seeds(docs.select(F.col("text").cast("binary")), sent))
-        sent = spark.sparkContext.broadcast(block)
 
         def make():
             items, names = sent.value, ("item_id", "score", "start", "end")
