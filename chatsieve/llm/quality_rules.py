@@ -1,9 +1,9 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
 Fixed rules drop texts that are very short or repeat themselves.  Further
-measures get a cutoff for each stratum (language).  A cutoff is certified if,
-by an exact binomial bound on the labelled good documents of the stratum, it
-rejects no more than an agreed share of good documents.
+measures get cutoffs for each stratum (language).  Cutoffs are certified if, by
+an exact binomial bound on the labelled good documents of the stratum, they
+reject no more than an agreed share of good documents.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ CUTOFFS: Mapping[str, Sequence[float]] = {
     "upper_share": (0.8, 0.6, 0.4, 0.3, 0.2),
     "dup_line_share": (0.9, 0.8, 0.7, 0.6, 0.5),
 }
+SINGLE_ERROR = 0.1  # of the error, for tests of single measures
 STRATA = ("en", "fr", "de", "es")
 OTHER = "other"
 
@@ -94,31 +95,60 @@ def at_most_probability(k: Column, n: Column, rate: float) -> Column:
     return F.when(k < n * rate, total).otherwise(1.0)
 
 
-def certified_cutoffs(labelled: DataFrame, most_rejected: float, error: float) -> DataFrame:
-    """One row per stratum with the strictest certified cutoff of each measure
-    (infinite if none is).
+def fails(rule: Sequence[int], met: Sequence[int]) -> bool:
+    """True if a document that meets the first ``met`` cutoffs of each measure
+    fails a rule that uses cutoff number ``rule`` of each (0: none)."""
+    return any(cut > most for cut, most in zip(rule, met))
+
 
-    ``labelled`` has ``stratum, quality`` and the counts.  ``most_rejected`` is
-    shared out evenly among the measures, ``error`` among all measures of all
-    strata.  A measure's candidates are tested from lenient to strict and the
-    first failure ends the sequence, so these tests need no further share.
+def certified_cutoffs(labelled: DataFrame, most_rejected: float, error: float) -> DataFrame:
+    """One row per stratum with the certified cutoff of each measure (infinite
+    if none is).
+
+    ``labelled`` has ``stratum, quality`` and the counts.  ``error`` is shared
+    out evenly among the strata.  All measures together are one rule, tested from
+    lenient to strict against the whole of ``most_rejected``; the first failure
+    ends the sequence, so these tests need no further share of the error.
+
+    One measure that suits a stratum badly ends that sequence for all.  So
+    ``SINGLE_ERROR`` of the error goes to tests of each measure by itself against
+    an even share of ``most_rejected``.  Of the two certified rules, the one that
+    rejects more documents labelled bad is taken.
     """
-    rate = most_rejected / len(CUTOFFS)
-    level = error / (len(CUTOFFS) * (len(STRATA) + 1))
-    values = measures()
-    names = [(m, i, cut) for m, cuts in CUTOFFS.items() for i, cut in enumerate(cuts)]
-    counts = (labelled.where("quality = 1").groupBy("stratum").agg(
-        F.count("*").alias("n"), *(F.count_if(values[m] > cut).alias(f"{m}{i}") for m, i, cut in names)))
-    passed = counts.select("stratum", *(
-        (at_most_probability(F.col(f"{m}{i}"), F.col("n"), rate) <= level).alias(f"{m}{i}")
-        for m, i, _ in names))
-    strictest = []
-    for m, cuts in CUTOFFS.items():
-        best = F.lit(math.inf)
-        for i in reversed(range(len(cuts))):  # nested: a cutoff counts if all before it pass
-            best = F.when(F.col(f"{m}{i}"), F.least(F.lit(float(cuts[i])), best)).otherwise(F.lit(math.inf))
-        strictest.append(best.alias(f"most_{m}"))
-    return passed.select("stratum", *strictest)
+    spark, values = labelled.sparkSession, measures()
+    met = [sum((F.when(values[m] <= cut, 1).otherwise(0) for cut in cuts), F.lit(0)).alias(f"__{m}")
+           for m, cuts in CUTOFFS.items()]
+    # At most one row for each combination of cutoffs, whatever the number of labels.
+    held = labelled.where("quality in (0, 1)").groupBy("stratum", "quality", *met).count().collect()
+
+    sizes = [len(cuts) for cuts in CUTOFFS.values()]
+    level = error / (len(STRATA) + 1)
+    share = len(CUTOFFS)
+    together = [[min(i, n) for n in sizes] for i in range(1, max(sizes) + 1)]
+    sequences = [(together, most_rejected, level * (1 - SINGLE_ERROR))] + [
+        ([[i * (k == m) for k in range(share)] for i in range(1, n + 1)], most_rejected / share,
+         level * SINGLE_ERROR / share) for m, n in enumerate(sizes)]
+    rejected = lambda name, quality, rule: sum(
+        n for s, q, *at, n in held if (s, q) == (name, quality) and fails(rule, at))
+    names = (*STRATA, OTHER)
+    number = {name: sum(n for s, q, *_, n in held if (s, q) == (name, 1)) for name in names}
+    tests = [at_most_probability(F.lit(rejected(name, 1, rule)).cast("long"), F.lit(number[name]).cast("long"), rate)
+             <= most for name in names for rules, rate, most in sequences for rule in rules]
+    passed = iter(spark.range(1).select(F.array(*tests)).first()[0])
+
+    rows = []
+    for name in names:
+        strictest = []
+        for rules, _, _ in sequences:
+            results = [next(passed) for _ in rules]
+            certified = results.index(False) if False in results else len(rules)
+            strictest.append(rules[certified - 1] if certified else [0] * share)
+        single = [max(cuts) for cuts in zip(*strictest[1:])]
+        best = max(strictest[0], single, key=lambda rule: rejected(name, 0, rule))
+        rows.append(F.struct(F.lit(name).alias("stratum"), *(
+            F.lit(float(cuts[i - 1]) if i else math.inf).alias(f"most_{m}")
+            for i, (m, cuts) in zip(best, CUTOFFS.items()))))
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def stratum(lang: str = "lang") -> Column:
@@ -150,7 +180,7 @@ def assess(docs: DataFrame, labels: DataFrame, most_rejected: float = 0.03, erro
 def cutoffs_for(counted: DataFrame, labels: DataFrame, most_rejected: float, error: float) -> DataFrame:
     labelled = counted.join(labels.select("doc_id", "quality"), "doc_id") \
         .withColumnRenamed("__stratum", "stratum")
-    return saved(certified_cutoffs(labelled, most_rejected, error))
+    return certified_cutoffs(labelled, most_rejected, error)
 
 
 def assess_documents(spark: SparkSession, folder: str) -> DataFrame:
