@@ -30,11 +30,16 @@ CLASSES = (
     ("mixed", re.compile(r".+"), 3.8),
 )
 
+# Letters in the cases of words: one case, capitalised, or camel case whose parts
+# have several letters, with at most one abbreviation.
+WORD = r"""(?: [a-z]+ | [A-Z]+
+    | (?=[A-Za-z]) (?:[A-Z]?[a-z]{2,})? (?:[A-Z][a-z]{2,})*+ (?:[A-Z]{2,5})? (?:[A-Z][a-z]{2,})*+ )"""
+
 # High-entropy strings that are no secrets.
-ALLOWED = re.compile(r"""
-    [0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}     # identifiers (UUID)
+ALLOWED = re.compile(rf"""
+    [0-9a-fA-F]{{8}}(-[0-9a-fA-F]{{4}}){{3}}-[0-9a-fA-F]{{12}}     # identifiers (UUID)
     | [0-9+/=_-]+                                          # numbers, dates and rules
-    | [A-Za-z]+([-_/][A-Za-z]+|[-_/][0-9]{1,4})*           # words, slugs and paths
+    | {WORD}([-_/]{WORD}|[-_/][0-9]{{1,4}})*                 # words, slugs and paths
     | (.)\2*                                               # one repeated character
 """, re.VERBOSE)
 
