@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,23 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def bit_table(places: DataFrame, size: int) -> np.ndarray:
+    """A table of ``2 ** size`` bits in which the ``places`` (one column of
+    longs) are set.  Only the bits come to the driver, whatever the number of
+    places, so the table can be broadcast.  ``has_bit`` reads it."""
+    place, = places.columns
+    blocks = (places.groupBy(F.shiftright(place, 15).alias("block"))
+              .agg(F.bitmap_construct_agg(F.col(place).bitwiseAND(F.lit(32767))).alias("bits")))
+    bits = np.zeros(max(1 << size - 3, 4096), "uint8")
+    for block, part in blocks.toLocalIterator():
+        bits[block << 12:(block + 1) << 12] = np.frombuffer(part, "uint8")
+    return bits
+
+
+def has_bit(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (bits[places >> 3] >> (places & 7).astype("uint8") & 1).astype(bool)
+
+
 def map_texts(df: DataFrame, text: str, added: str,
               make: Callable[[], Callable[[list[bytes]], Sequence[Sequence]]]) -> DataFrame:
     """Replace the column ``text`` by columns computed from it in Python.
