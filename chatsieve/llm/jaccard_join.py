@@ -47,7 +47,8 @@ def shingle_set(text: bytes, length: int) -> np.ndarray:
     for i in range(size):
         runs = (runs + hashes[i:len(words) - size + 1 + i]) * FACTOR
         runs ^= runs >> np.uint64(29)
-    return np.unique(runs)
+    runs.sort()
+    return runs[np.diff(runs, prepend=~runs[:1]) != 0]
 
 
 def set_hash(shingles: np.ndarray) -> int:
@@ -138,20 +139,20 @@ def sketched(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
 
 
 def per_set(docs: DataFrame, shingle_words: int, schema: str, values) -> DataFrame:
-    """Rows that ``values`` makes from the distinct shingle sets of a task: it
-    takes ``node, shingles`` and returns one array per column or None."""
+    """``schema`` rows that ``values`` makes from a list of ``node, shingles``,
+    where each distinct shingle set comes about once per task."""
+    names = [c.split()[0] for c in schema.split(", ")]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for _, sets in slices(batches, shingle_words):
-            for shingles in sets:
-                node = set_hash(shingles)
-                if len(shingles) and node not in seen and (columns := values(node, shingles)):
-                    yield pa.RecordBatch.from_arrays(columns, names=names)
-                    seen.add(node)
+            fresh = {node: s for s in sets if len(s) and (node := set_hash(s)) not in seen}
+            if fresh:
+                yield pa.RecordBatch.from_arrays(values(list(fresh), list(fresh.values())), names=names)
+            seen.update(fresh)
             if len(seen) > 1_000_000:
                 seen.clear()
 
-    names = [c.split()[0] for c in schema.split(", ")]
     return docs.select(F.col("text").cast("binary")).mapInArrow(run, schema)
 
 
@@ -159,62 +160,54 @@ def differing_bits(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
 
 
-def similar(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (``a, b``) of sets that are similar enough.
-
-    Sizes and parity sketches rule out most others; the shingles decide.
-    """
-    side = lambda df, name, *columns: df.select(F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
-    near = (pairs.join(side(nodes, "a", "size", "sketch"), "a").join(side(nodes, "b", "size", "sketch"), "b")
+def close(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The distinct ``pairs`` (``a, b``) that may be similar by their sizes and
+    parity sketches, with the sum of their sizes as ``total``."""
+    side = lambda name: nodes.select(F.col("node").alias(name), F.col("size").alias(f"size_{name}"),
+                                     F.col("sketch").alias(f"sketch_{name}"))
+    return (pairs.distinct().join(side("a"), "a").join(side("b"), "b")
             .withColumn("total", F.col("size_a") + F.col("size_b"))
             .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
             .where((100 + percent) * differing_bits(F.col("sketch_a"), F.col("sketch_b")) <= (100 - percent) * F.col("total"))
             .select("a", "b", "total"))
-    shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return (near.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
-            .where(100 * shared >= percent * (F.col("total") - shared)).select("a", "b"))
 
 
-def unsettled(shared: DataFrame, links: DataFrame | None) -> DataFrame:
-    """The rows of ``key, node, size`` whose key is held by several components,
-    with the node's component as ``root``."""
-    own = shared.withColumn("root", F.col("node"))
-    if links is not None:
-        own = shared.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    holders = Window.partitionBy("key")
-    return saved(own.withColumn("low", F.min("root").over(holders)).withColumn("high", F.max("root").over(holders))
-                 .where("low < high").drop("low", "high"))
+def similar(pairs: DataFrame, sets_of, percent: int) -> DataFrame:
+    """Those of the ``close`` pairs whose shingles agree enough."""
+    pairs = saved(pairs)
+    sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("node")))
+    side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"shingles_{name}"))
+    shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    return saved(pairs.join(side("a"), "a").join(side("b"), "b")
+                 .where(100 * shared >= percent * (F.col("total") - shared)).select("a", "b"))
 
 
-def find_links(keys: DataFrame, nodes: DataFrame, sets_of, percent: int, rounds: int = 3) -> DataFrame:
+def find_links(keys: DataFrame, nodes: DataFrame, sets_of, percent: int) -> DataFrame:
     """Links between similar sets, enough of them to connect all that are
     connected.
 
-    In each of the first rounds, a set is compared with one other of another
-    component only: the first holder of one of its keys.  That joins groups of
-    many near copies without listing their pairs.  At last, all pairs that share
-    a key and are still in different components are compared.
+    First, each set is compared with a few others only: the first holders of its
+    keys in three random orders.  That joins groups of many near copies without
+    listing their pairs.  Then all pairs that share a key and are still in
+    different components are compared.
     """
     holders = Window.partitionBy("key")
     shared = saved(keys.withColumn("low", F.min("node").over(holders)).withColumn("high", F.max("node").over(holders))
                    .where("low < high").select("key", "node", "size").distinct())
-    sets, links = sets_of(shared.select("node")), None
-    for turn in range(rounds + 1):
-        left = unsettled(shared, links)
-        if left.isEmpty():
-            break
-        if turn < rounds:
-            first = F.min(F.struct(F.xxhash64(F.lit(turn), "root").alias("place"), "node", "root")).over(holders)
-            pairs = (left.withColumn("first", first).where("first.root <> root")
-                     .groupBy("node").agg(F.min("first").alias("first"))
-                     .select(F.least("node", "first.node").alias("a"), F.greatest("node", "first.node").alias("b")))
-        else:
-            other = left.select("key", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("root").alias("root_b"))
-            pairs = (left.withColumnRenamed("node", "a").join(other, "key").where("a < b and root <> root_b")
-                     .where(100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b")).select("a", "b"))
-        found = similar(pairs.distinct(), nodes, sets, percent)
-        links = saved(found if links is None else links.union(found))
-    return links if links is not None else shared.select(F.col("node").alias("a"), F.col("node").alias("b")).where("false")
+    first = [F.min(F.struct(F.xxhash64(F.lit(turn), "node").alias("place"), "node")).over(holders) for turn in range(3)]
+    chosen = shared.select("node", *(f.alias(f"first{i}") for i, f in enumerate(first))).groupBy("node").agg(
+        F.array(*(F.min(f"first{i}")["node"] for i in range(3))).alias("firsts"))
+    pairs = chosen.select("node", F.explode("firsts").alias("first")).where("node <> first").select(
+        F.least("node", "first").alias("a"), F.greatest("node", "first").alias("b"))
+    links = similar(close(pairs, nodes, percent), sets_of, percent)
+
+    rooted = shared.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    left = saved(rooted.withColumn("low", F.min("root").over(holders)).withColumn("high", F.max("root").over(holders))
+                 .where("low < high").drop("low", "high"))
+    other = left.select("key", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("root").alias("root_b"))
+    pairs = (left.withColumnRenamed("node", "a").join(other, "key").where("a < b and root <> root_b")
+             .where(100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b")).select("a", "b"))
+    return links.union(similar(close(pairs, nodes, percent), sets_of, percent))
 
 
 def group_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -235,18 +228,21 @@ def group_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     for slot, uses in rows.where("slot is not null").groupBy("slot").agg(F.sum("uses")).collect():
         common[slot] = uses
 
-    def keys(node, shingles):
-        found = join_keys(shingles, percent, common).view("int64")
-        return [pa.array(found), pa.array(np.full(len(found), node)), pa.array(np.full(len(found), len(shingles)))]
+    def keys(nodes: list[int], sets: list[np.ndarray]) -> list[pa.Array]:
+        found = [join_keys(s, percent, common).view("int64") for s in sets]
+        lengths = list(map(len, found))
+        return [pa.array(np.concatenate(found)), pa.array(np.repeat(nodes, lengths)),
+                pa.array(np.repeat(list(map(len, sets)), lengths))]
 
     def sets_of(wanted: DataFrame) -> DataFrame:
         """The shingles of the wanted nodes, and of some more."""
         place = F.shiftrightunsigned("node", 64 - FILTER_BITS).alias("place")
         bits = docs.sparkSession.sparkContext.broadcast(bit_table(wanted.select(place), FILTER_BITS))
 
-        def shingles_of(node, shingles):
-            if has_bit(bits.value, np.array([node]).view("uint64") >> np.uint64(64 - FILTER_BITS))[0]:
-                return [pa.array([node]), pa.array([shingles.view("int64")], pa.list_(pa.int64()))]
+        def shingles_of(nodes: list[int], sets: list[np.ndarray]) -> list[pa.Array]:
+            held = has_bit(bits.value, (np.array(nodes).view("uint64") >> np.uint64(64 - FILTER_BITS)).astype("int64"))
+            return [pa.array(np.array(nodes)[held]),
+                    pa.array([s.view("int64") for s, h in zip(sets, held) if h], pa.list_(pa.int64()))]
         return saved(per_set(docs, shingle_words, "node long, shingles array<long>", shingles_of).dropDuplicates(["node"]))
 
     nodes = marked.where("size > 0").groupBy("node").agg(

@@ -9,12 +9,15 @@ Spark merges the runs of each pair of first words.
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -88,19 +91,33 @@ class PhraseTrie:
 
 
 class Words(dict):
-    """The ids of one language's words in this task, given out on first use."""
+    """The ids of one language's words in a task, given out on first use."""
 
-    def __init__(self, lang: str, names: list[tuple[str, bytes]], hashes: list[int]):
+    def __init__(self, lang: str, words: TaskWords):
         super().__init__()
-        self.lang, self.names, self.hashes = lang, names, hashes
+        self.lang, self.words = lang, words
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = found = len(self.names)
-        self.names.append((self.lang, word))
-        self.hashes.append(word_hash(self.lang, word))
+        words = self.words
+        self[word] = found = len(words.names)
+        words.langs.append(self.lang)
+        words.names.append(word)
+        words.hashes.append(word_hash(self.lang, word))
         return found
 
 
+class TaskWords:
+    """The words of all languages by id.  Id 0 stands between pieces."""
+
+    def __init__(self):
+        self.langs, self.names, self.hashes, self.by_language = [""], [b""], array("Q", [0]), {}
+
+    def of_language(self, lang: str) -> Words:
+        if lang not in self.by_language:
+            self.by_language[lang] = Words(lang, self)
+        return self.by_language[lang]
+
+
 def word_hash(lang: str, word: bytes) -> int:
     return xxhash.xxh64_intdigest(word, xxhash.xxh32_intdigest(lang))
 
@@ -139,47 +156,38 @@ def count_phrases(texts: DataFrame, length: int, shorter: DataFrame | None = Non
     """
     known = None if shorter is None else texts.sparkSession.sparkContext.broadcast(frequent_filter(shorter, length - 1))
 
-    def rows(names, runs):
-        for run in runs:
-            for start in range(0, len(run), 10_000):
-                langs, prefixes, rests, counts = [], [], [], []
-                for phrase, n in run[start:start + 10_000]:
-                    words = [names[i][1] for i in phrase]
-                    langs.append(names[phrase[0]][0])
-                    prefixes.append(b" ".join(words[:2]))
-                    rests.append(b" ".join(words[2:]))
-                    counts.append(n)
-                yield batch_of(langs, prefixes, rests, counts)
-
-    def batch_of(langs, prefixes, rests, counts):
+    def batch_of(langs, prefixes, rests, counts) -> pa.RecordBatch:
         text = lambda values: pa.array(values, pa.binary()).cast(pa.string())
         return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), text(prefixes), text(rests),
                                            pa.array(counts, pa.int64())], names=["lang", "prefix", "rest", "n"])
 
+    def rows(words: TaskWords, runs) -> Iterator[pa.RecordBatch]:
+        langs, names = pa.array(words.langs), pa.array(words.names)
+        joined = lambda columns: pc.binary_join_element_wise(*columns, b" ") if columns else pa.repeat(b"", len(ids))
+        for some in batched(chain.from_iterable(runs), 50_000):
+            ids = np.array([phrase for phrase, _ in some])
+            columns = [names.take(pa.array(c)) for c in ids.T]
+            yield batch_of(langs.take(pa.array(ids[:, 0])), joined(columns[:2]), joined(columns[2:]), [n for _, n in some])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, totals, vocabularies = PhraseTrie(length), Counter(), {}
-        # Id 0 stands between pieces.
-        names, hashes = [("", b"")], [0]
+        trie, totals, words = PhraseTrie(length), Counter(), TaskWords()
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 part, ids = batch.slice(start, SLICE_ROWS), [0]
                 for lang, text in zip(*(c.to_pylist() for c in part.columns)):
-                    words = vocabularies.get(lang)
-                    if words is None:
-                        words = vocabularies[lang] = Words(lang, names, hashes)
-                    before = len(ids)
+                    before, id_of = len(ids), words.of_language(lang).__getitem__
                     pieces = [p for piece in text.lower().translate(FOLD).split(b"\n") if (p := piece.split())]
                     for piece in pieces:
-                        ids += map(words.__getitem__, piece)
+                        ids += map(id_of, piece)
                         ids.append(0)
                     totals[lang] += len(ids) - before - len(pieces)
-                trie.add(Counter(runs(np.array(ids), np.array(hashes, "uint64"))))
+                trie.add(Counter(runs(np.array(ids), np.array(words.hashes))))
                 if trie.sizes.total() > room:
-                    yield from rows(names, trie.take(room // 2))
-                if len(names) > room:
-                    yield from rows(names, trie.take(0))
-                    vocabularies, names, hashes = {}, names[:1], hashes[:1]
-        yield from rows(names, trie.take(0))
+                    yield from rows(words, trie.take(room // 2))
+                if len(words.names) > room:
+                    yield from rows(words, trie.take(0))
+                    words = TaskWords()
+        yield from rows(words, trie.take(0))
         if length == 1:
             empty = [None] * len(totals)
             yield batch_of(list(totals), empty, empty, list(totals.values()))
