@@ -1,8 +1,8 @@
 """Mining phrases whose words occur together far more often than by chance.
 
-Phrases are counted length by length, over all texts each time.  A phrase can
-only be frequent if both of its parts one word shorter are, so a task counts
-nothing else.  It counts in a trie over the first words whose leaves are hash
+Phrases are counted length by length.  A phrase can only be frequent if both of
+its parts one word shorter are, so a task counts nothing else, and after word
+pairs only the parts of the texts that can hold longer phrases are read.  It counts in a trie over the first words whose leaves are hash
 tables, and writes whole subtrees as sorted runs when the trie grows too large.
 Spark merges the runs of each pair of first words.
 """
@@ -13,7 +13,7 @@ from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
-from itertools import batched, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +24,18 @@ from pyspark.sql import functions as F
 
 from chatsieve.llm.common import SLICE_ROWS, bit_table, has_bit, read_table, saved
 
-# A leaf table of more entries becomes a node with one table per next word.
-LEAF_ENTRIES = 4096
+# A hash table of more entries is split by further digits of the first word's id.
+LEAF_ENTRIES = 16_384
+DIGIT_BITS, MOST_DIGITS = 6, 3
 # A task keeps at most about this many phrases, and as many distinct words.
-TRIE_ENTRIES = 600_000
+TRIE_ENTRIES = 1_000_000
+WORD_BITS = 31
 
-# Punctuation and line ends cut texts into pieces; ASCII letters are folded.
+# Punctuation and line ends cut texts into pieces.  They become a byte that UTF-8
+# never uses, which then stands between pieces like a word.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
-FOLD = bytes(10 if c in PIECE_ENDS else c for c in range(256))
+CUT = b"\xff"
+FOLD = bytes(CUT[0] if c in PIECE_ENDS else c for c in range(256))
 
 # Frequent phrases are looked up in a table of this many bits by their hash.  It
 # never takes more, however many there are.  Phrases that share a bit with a
@@ -42,67 +46,78 @@ COUNTED = "lang string, prefix string, rest string, n long"
 
 
 class PhraseTrie:
-    """Counts of phrases, given as tuples of word ids of one length."""
+    """Counts of phrases of one length, each packed into one number of
+    ``WORD_BITS`` bits per word id.
+
+    Inner nodes are lists over one digit of the first word's id, leaves are hash
+    tables, which burst into an inner node when they grow too large.
+    """
 
     def __init__(self, length: int):
-        self.levels = min(2, length - 1)
-        self.roots: dict[int, dict] = {}
-        self.sizes: Counter = Counter()
-
-    def add(self, phrases: Counter) -> None:
-        for phrase, n in phrases.items():
-            node, level = self.roots.setdefault(phrase[0], {}), 1
-            while None in node:
-                node, level = node.setdefault(phrase[level], {}), level + 1
-            if phrase in node:
-                node[phrase] += n
-                continue
-            node[phrase] = n
-            self.sizes[phrase[0]] += 1
-            if len(node) > LEAF_ENTRIES and level <= self.levels:
-                self.burst(node, level)
-
-    def burst(self, node: dict, level: int) -> None:
-        """Turn a leaf into an inner node, which the key None marks."""
-        entries = list(node.items())
-        node.clear()
-        node[None] = {}
-        for phrase, n in entries:
-            node.setdefault(phrase[level], {})[phrase] = n
-
-    def take(self, least_left: int) -> Iterator[list[tuple[tuple, int]]]:
-        """Remove whole subtrees, the largest first, as sorted runs until at
-        most ``least_left`` phrases are left."""
-        left = self.sizes.total()
-        for root, size in self.sizes.most_common():
-            if left <= least_left:
-                return
-            left -= size
-            del self.sizes[root]
-            yield sorted(self.entries(self.roots.pop(root)))
-
-    def entries(self, node: dict) -> Iterator[tuple[tuple, int]]:
-        if None not in node:
-            yield from node.items()
-        else:
-            for key, child in node.items():
-                if key is not None:
-                    yield from self.entries(child)
+        self.first = WORD_BITS * (length - 1)
+        self.type = "int64" if length < 3 else object
+        self.root, self.size = Counter(), 0
+
+    def digit(self, phrases, level: int):
+        return phrases >> self.first + DIGIT_BITS * level & (1 << DIGIT_BITS) - 1
+
+    def add(self, phrases: np.ndarray) -> None:
+        self.root = self.added(self.root, phrases, 0)
+
+    def added(self, node: Counter | list, phrases: np.ndarray, level: int) -> Counter | list:
+        if isinstance(node, list):
+            digits = self.digit(phrases, level).astype("int64")
+            order = np.argsort(digits, kind="stable")
+            parts = np.split(phrases[order], np.searchsorted(digits[order], range(1, len(node))))
+            return [self.added(child, part, level + 1) if len(part) else child for child, part in zip(node, parts)]
+        self.size -= len(node)
+        node.update(phrases.tolist())
+        self.size += len(node)
+        if len(node) <= LEAF_ENTRIES or level == MOST_DIGITS:
+            return node
+        children = [Counter() for _ in range(1 << DIGIT_BITS)]
+        for phrase, n in node.items():
+            children[self.digit(phrase, level)][phrase] = n
+        return children
+
+    def take(self, most_left: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Remove whole subtrees, the largest first, until at most ``most_left``
+        phrases are left.  Each comes as a sorted run of phrases and counts."""
+        subtrees = self.root if isinstance(self.root, list) else [self.root]
+        leaves = [list(leaves_of(t)) for t in subtrees]
+        sizes = [sum(map(len, some)) for some in leaves]
+        for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
+            if self.size > most_left and sizes[i]:
+                phrases = np.array([p for leaf in leaves[i] for p in leaf], self.type)
+                counts = np.fromiter(chain.from_iterable(leaf.values() for leaf in leaves[i]), "int64", sizes[i])
+                order = np.argsort(phrases)
+                yield phrases[order], counts[order]
+                self.size -= sizes[i]
+                for leaf in leaves[i]:
+                    leaf.clear()
+
+
+def leaves_of(node: Counter | list) -> Iterator[Counter]:
+    if isinstance(node, list):
+        for child in node:
+            yield from leaves_of(child)
+    else:
+        yield node
 
 
 class Words(dict):
     """The ids of one language's words in a task, given out on first use."""
 
     def __init__(self, lang: str, words: TaskWords):
-        super().__init__()
-        self.lang, self.words = lang, words
+        super().__init__({CUT: 0})
+        self.lang, self.words, self.seed = lang, words, xxhash.xxh32_intdigest(lang)
 
     def __missing__(self, word: bytes) -> int:
         words = self.words
         self[word] = found = len(words.names)
         words.langs.append(self.lang)
         words.names.append(word)
-        words.hashes.append(word_hash(self.lang, word))
+        words.hashes.append(xxhash.xxh64_intdigest(word, self.seed))
         return found
 
 
@@ -112,14 +127,17 @@ class TaskWords:
     def __init__(self):
         self.langs, self.names, self.hashes, self.by_language = [""], [b""], array("Q", [0]), {}
 
-    def of_language(self, lang: str) -> Words:
+    def ids(self, lang: str, text: bytes) -> np.ndarray:
+        """The ids of a text's words, closed by a 0."""
         if lang not in self.by_language:
             self.by_language[lang] = Words(lang, self)
-        return self.by_language[lang]
-
+        words = (text.lower().translate(FOLD).replace(CUT, b" \xff ") + b" \xff").split()
+        return np.fromiter(map(self.by_language[lang].__getitem__, words), "int64", len(words))
 
-def word_hash(lang: str, word: bytes) -> int:
-    return xxhash.xxh64_intdigest(word, xxhash.xxh32_intdigest(lang))
+    def frequent(self, ids: np.ndarray, bits: np.ndarray, length: int) -> np.ndarray:
+        """Whether a run of ``length`` words from each place on is frequent."""
+        whole = reduce(np.logical_and, (ids[i:len(ids) - length + 1 + i] > 0 for i in range(length)))
+        return whole & has_bit(bits, filter_places(phrase_hashes(np.array(self.hashes)[ids], length)))
 
 
 def phrase_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -136,9 +154,9 @@ def frequent_filter(phrases: DataFrame, length: int) -> np.ndarray:
     """The table of bits that tells frequent phrases of one length."""
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [word_hash(lang, w) for lang, phrase in zip(*(c.to_pylist() for c in batch.columns))
-                     for w in phrase.encode().split(b" ")]
-            found = phrase_hashes(np.array(words, "uint64"), length)[::length]
+            words = TaskWords()
+            ids = [words.ids(lang, phrase.encode())[:-1] for lang, phrase in zip(*(c.to_pylist() for c in batch.columns))]
+            found = phrase_hashes(np.array(words.hashes)[np.concatenate(ids)], length)[::length]
             yield pa.RecordBatch.from_arrays([pa.array(filter_places(found))], names=["place"])
 
     return bit_table(phrases.select("lang", "phrase").mapInArrow(places, "place long"), FILTER_BITS)
@@ -147,7 +165,7 @@ def frequent_filter(phrases: DataFrame, length: int) -> np.ndarray:
 def count_phrases(texts: DataFrame, length: int, shorter: DataFrame | None = None,
                   room: int = TRIE_ENTRIES) -> DataFrame:
     """``lang, prefix, rest, n``: occurrences of the phrases of ``length`` words
-    in ``texts`` (``lang, text``), of those whose two parts in ``shorter``
+    in ``texts`` (``lang, text`` in UTF-8, no nulls), of those whose two parts in ``shorter``
     (``lang, phrase``) are frequent.  ``prefix`` holds the first two words.  A
     task holds about ``room`` phrases and words at once.
 
@@ -163,55 +181,83 @@ def count_phrases(texts: DataFrame, length: int, shorter: DataFrame | None = Non
 
     def rows(words: TaskWords, runs) -> Iterator[pa.RecordBatch]:
         langs, names = pa.array(words.langs), pa.array(words.names)
-        joined = lambda columns: pc.binary_join_element_wise(*columns, b" ") if columns else pa.repeat(b"", len(ids))
-        for some in batched(chain.from_iterable(runs), 50_000):
-            ids = np.array([phrase for phrase, _ in some])
-            columns = [names.take(pa.array(c)) for c in ids.T]
-            yield batch_of(langs.take(pa.array(ids[:, 0])), joined(columns[:2]), joined(columns[2:]), [n for _, n in some])
+        for phrases, counts in runs:
+            for start in range(0, len(phrases), 50_000):
+                some = phrases[start:start + 50_000]
+                ids = [pa.array((some >> WORD_BITS * i & (1 << WORD_BITS) - 1).astype("int64"))
+                       for i in reversed(range(length))]
+                columns = [names.take(i) for i in ids]
+                joined = lambda part: pc.binary_join_element_wise(*part, b" ") if part else pa.repeat(b"", len(some))
+                yield batch_of(langs.take(ids[0]), joined(columns[:2]), joined(columns[2:]), counts[start:start + 50_000])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, totals, words = PhraseTrie(length), Counter(), TaskWords()
-        for batch in batches:
-            for start in range(0, batch.num_rows, SLICE_ROWS):
-                part, ids = batch.slice(start, SLICE_ROWS), [0]
-                for lang, text in zip(*(c.to_pylist() for c in part.columns)):
-                    before, id_of = len(ids), words.of_language(lang).__getitem__
-                    pieces = [p for piece in text.lower().translate(FOLD).split(b"\n") if (p := piece.split())]
-                    for piece in pieces:
-                        ids += map(id_of, piece)
-                        ids.append(0)
-                    totals[lang] += len(ids) - before - len(pieces)
-                trie.add(Counter(runs(np.array(ids), np.array(words.hashes))))
-                if trie.sizes.total() > room:
-                    yield from rows(words, trie.take(room // 2))
-                if len(words.names) > room:
-                    yield from rows(words, trie.take(0))
-                    words = TaskWords()
+        for texts in slices(batches):
+            found = [(lang, words.ids(lang, text)) for lang, text in texts]
+            if length == 1:
+                for lang, ids in found:
+                    totals[lang] += np.count_nonzero(ids)
+            trie.add(packed(words, np.concatenate([[0], *(ids for _, ids in found)])))
+            if trie.size > room:
+                yield from rows(words, trie.take(room // 2))
+            if len(words.names) > room:
+                yield from rows(words, trie.take(0))
+                words = TaskWords()
         yield from rows(words, trie.take(0))
-        if length == 1:
-            empty = [None] * len(totals)
-            yield batch_of(list(totals), empty, empty, list(totals.values()))
-
-    def runs(ids: np.ndarray, hashes: np.ndarray) -> Iterator[tuple]:
-        """The phrases to count, as tuples of word ids."""
-        n = len(ids) - length + 1
-        wanted = reduce(np.logical_and, (ids[i:i + n] > 0 for i in range(length)))
-        if known is not None:
-            frequent = has_bit(known.value, filter_places(phrase_hashes(hashes[ids], length - 1)))
-            wanted &= frequent[:-1] & frequent[1:]
+        empty = [None] * len(totals)
+        yield batch_of(list(totals), empty, empty, list(totals.values()))
+
+    def packed(words: TaskWords, ids: np.ndarray) -> np.ndarray:
+        """The phrases to count, each as one number."""
+        if known is None:
+            wanted = reduce(np.logical_and, (ids[i:len(ids) - length + 1 + i] > 0 for i in range(length)))
+        else:
+            frequent = words.frequent(ids, known.value, length - 1)
+            wanted = frequent[:-1] & frequent[1:]
         places = np.flatnonzero(wanted)
-        return zip(*(ids[places + i].tolist() for i in range(length)))
+        parts = (ids[places + i].astype("int64" if length < 3 else object) for i in range(length))
+        return reduce(lambda done, word: (done << WORD_BITS) + word, parts)
 
-    columns = texts.select(F.coalesce("lang", F.lit("und")).alias("lang"),
-                           F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    return (columns.mapInArrow(count, COUNTED).repartition("lang", "prefix")
+    return (texts.mapInArrow(count, COUNTED).repartition("lang", "prefix")
             .groupBy("lang", "prefix", "rest").agg(F.sum("n").alias("n")))
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[str, bytes]]]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield list(zip(*(c.to_pylist() for c in batch.slice(start, SLICE_ROWS).columns)))
+
+
+def frequent_parts(texts: DataFrame, phrases: DataFrame, length: int) -> DataFrame:
+    """``texts`` cut down to the runs of words in which all phrases of ``length``
+    words are frequent, as far as a longer phrase fits in."""
+    known = texts.sparkSession.sparkContext.broadcast(frequent_filter(phrases, length))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = TaskWords()
+        for texts in slices(batches):
+            ids = np.concatenate([[0], *(words.ids(*row) for row in texts)])
+            held = np.concatenate([[False], words.frequent(ids, known.value, length), [False]]).astype("int8")
+            starts, ends = np.flatnonzero(np.diff(held) > 0), np.flatnonzero(np.diff(held) < 0) + length - 1
+            parts: dict[str, list[bytes]] = {}
+            for start, end in zip(starts.tolist(), ends.tolist()):
+                if end - start > length:
+                    run = ids[start:end].tolist()
+                    parts.setdefault(words.langs[run[0]], []).append(b" ".join([words.names[i] for i in run]))
+            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.string()), pa.array(map(b"\n".join, parts.values()), pa.binary())],
+                                             names=["lang", "text"])
+            if len(words.names) > TRIE_ENTRIES:
+                words = TaskWords()
+
+    return texts.mapInArrow(cut, "lang string, text binary")
+
+
 def frequent_phrases(texts: DataFrame, least: int, longest: int) -> tuple[DataFrame, DataFrame]:
     """``lang, length, phrase, n`` of all phrases of up to ``longest`` words that
     occur ``least`` times or more, and ``lang, total`` with all words' number."""
     found, shorter, totals = [], None, None
+    texts = texts.select(F.coalesce("lang", F.lit("und")).alias("lang"),
+                         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     for length in range(1, longest + 1):
         counted = saved(count_phrases(texts, length, shorter).where(f"n >= {least} or prefix is null"))
         if totals is None:
@@ -222,6 +268,8 @@ def frequent_phrases(texts: DataFrame, least: int, longest: int) -> tuple[DataFr
         found.append(shorter)
         if shorter.isEmpty():
             break
+        if length == 2 < longest:
+            texts = saved(frequent_parts(texts, shorter, length))
     return reduce(DataFrame.union, found), totals
 
 

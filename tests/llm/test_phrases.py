@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from chatsieve.llm import phrases
@@ -57,26 +58,27 @@ def test_contained_phrases_at_another_share(spark, rows):
     assert sorted(tuple(r) for r in found.collect()) == direct(rows[:200], 5, 4, 500, covered=60)
 
 
-def test_trie_bursts_and_writes_sorted_subtrees(monkeypatch):
+@pytest.mark.parametrize("length", [1, 2, 4])
+def test_trie_bursts_and_writes_sorted_subtrees(monkeypatch, length):
     monkeypatch.setattr(phrases, "LEAF_ENTRIES", 5)
     r = random.Random(1)
-    trie, want, got = phrases.PhraseTrie(4), Counter(), Counter()
+    trie, want, got = phrases.PhraseTrie(length), Counter(), Counter()
     for _ in range(50):
-        some = Counter(tuple(1 + int(r.paretovariate(0.5)) % 9 for _ in range(4)) for _ in range(80))
-        want += some
-        trie.add(some)
-        for run in trie.take(300):
-            assert run == sorted(run) and len({p[0] for p, _ in run}) == 1
-            got.update(dict(run))
-        assert trie.sizes.total() <= 300
-    for run in trie.take(0):
-        got.update(dict(run))
-    assert got == want and not trie.roots
+        some = [sum(1 + int(r.paretovariate(0.5)) % 300 << phrases.WORD_BITS * i for i in range(length)) for _ in range(80)]
+        want.update(some)
+        trie.add(np.array(some, trie.type))
+        for run, counts in trie.take(300):
+            assert sorted(run) == list(run)
+            got.update(dict(zip(run.tolist(), counts.tolist())))
+        assert trie.size <= 300 and isinstance(trie.root, list)
+    for run, counts in trie.take(0):
+        got.update(dict(zip(run.tolist(), counts.tolist())))
+    assert got == want and not trie.size
 
 
 def test_small_tries_give_the_same(spark, rows):
     """With room for few phrases and words, tasks write more runs, which merge."""
-    df = spark.createDataFrame(rows, SCHEMA).coalesce(2)
+    df = spark.createDataFrame([(a or "", (t or "").encode()) for a, t in rows], "lang string, text binary").coalesce(2)
     count = lambda room: sorted(tuple(r) for r in phrases.count_phrases(df, 2, room=room).collect())
     assert count(20) == count(100_000)
 
