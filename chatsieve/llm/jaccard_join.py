@@ -186,17 +186,22 @@ def find_links(keys: DataFrame, nodes: DataFrame, sets_of, percent: int) -> Data
     """Links between similar sets, enough of them to connect all that are
     connected.
 
-    First, each set is compared with a few others only: the first holders of its
-    keys in three random orders.  That joins groups of many near copies without
+    First, each set is compared with a few others only: with the holder that comes
+    first for most of its keys, once in order of how many holders a set's own keys
+    have, and in two random orders.  That joins groups of many near
+    copies, which often resemble their origin more than each other, without
     listing their pairs.  Then all pairs that share a key and are still in
     different components are compared.
     """
     holders = Window.partitionBy("key")
     shared = saved(keys.withColumn("low", F.min("node").over(holders)).withColumn("high", F.max("node").over(holders))
-                   .where("low < high").select("key", "node", "size").distinct())
-    first = [F.min(F.struct(F.xxhash64(F.lit(turn), "node").alias("place"), "node")).over(holders) for turn in range(3)]
-    chosen = shared.select("node", *(f.alias(f"first{i}") for i, f in enumerate(first))).groupBy("node").agg(
-        F.array(*(F.min(f"first{i}")["node"] for i in range(3))).alias("firsts"))
+                   .withColumn("holders", F.count(F.lit(1)).over(holders))
+                   .where("low < high").select("key", "node", "size", "holders").distinct())
+    central = shared.groupBy("node").agg((-F.sum("holders")).alias("place"))
+    places = [F.col("place"), F.xxhash64(F.lit(1), "node"), F.xxhash64(F.lit(2), "node")]
+    first = [F.min(F.struct(place.alias("place"), "node")).over(holders).alias(f"first{i}") for i, place in enumerate(places)]
+    chosen = shared.join(central, "node").select("node", *first).groupBy("node").agg(
+        F.array(*(F.mode(f"first{i}.node", True) for i in range(len(places)))).alias("firsts"))
     pairs = chosen.select("node", F.explode("firsts").alias("first")).where("node <> first").select(
         F.least("node", "first").alias("a"), F.greatest("node", "first").alias("b"))
     links = similar(close(pairs, nodes, percent), sets_of, percent)
