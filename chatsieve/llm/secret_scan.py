@@ -30,18 +30,21 @@ CLASSES = (
     ("mixed", re.compile(r".+"), 3.8),
 )
 
-# Letters in the cases of words: one case, capitalised, or camel case whose parts
-# have several letters, with at most one abbreviation.
-WORD = r"""(?: [a-z]+ | [A-Z]+
-    | (?=[A-Za-z]) (?:[A-Z]?[a-z]{2,})? (?:[A-Z][a-z]{2,})*+ (?:[A-Z]{2,5})? (?:[A-Z][a-z]{2,})*+ )"""
+# High-entropy strings that are no secrets: identifiers (UUID), numbers with their
+# signs, and one repeated character.
+ALLOWED = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/=_-]+|(.)\2*")
+# Words, slugs and paths are made of these parts, joined by "-", "_" or "/": short
+# numbers, and letters in the cases of words, which are one case, capitalised, or
+# camel case whose parts have several letters, with at most one abbreviation.
+JOINTS = re.compile(r"[-_/]")
+PART = re.compile(r"""[0-9]{1,4} | [a-z]+ | [A-Z]+
+    | (?:[A-Z]?[a-z]{2,})? (?:[A-Z][a-z]{2,})*+ (?:[A-Z]{2,5})? (?:[A-Z][a-z]{2,})*+""", re.VERBOSE)
 
-# High-entropy strings that are no secrets.
-ALLOWED = re.compile(rf"""
-    [0-9a-fA-F]{{8}}(-[0-9a-fA-F]{{4}}){{3}}-[0-9a-fA-F]{{12}}     # identifiers (UUID)
-    | [0-9+/=_-]+                                          # numbers, dates and rules
-    | {WORD}([-_/]{WORD}|[-_/][0-9]{{1,4}})*                 # words, slugs and paths
-    | (.)\2*                                               # one repeated character
-""", re.VERBOSE)
+
+def reads_as_words(text: str) -> bool:
+    """True for words, slugs and paths.  Each part is looked at once."""
+    first, *others = JOINTS.split(text)
+    return first[:1].isalpha() and all(part and PART.fullmatch(part) for part in (first, *others))
 
 
 def window_entropy(text: str, size: int = WINDOW) -> float:
@@ -68,7 +71,7 @@ def window_entropy(text: str, size: int = WINDOW) -> float:
 
 def looks_random(text: str) -> bool:
     """True if a string is no allowed form and as random as its class asks."""
-    if ALLOWED.fullmatch(text):
+    if ALLOWED.fullmatch(text) or reads_as_words(text):
         return False
     needed = next(least for _, form, least in CLASSES if form.fullmatch(text))
     return window_entropy(text) >= needed
