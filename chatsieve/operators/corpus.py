@@ -162,22 +162,41 @@ def label_max_tf(seeds: DataFrame) -> DataFrame:
     return counts.join(n_seeds, "label", "inner")
 
 
-def term_array(terms: DataFrame, col: str = "word") -> Column:
-    """The distinct values of a lookup table as one array value.
+# Term lists up to this length go into the plan itself.  Their words are curated
+# by people, so a list that long already takes only a few megabytes.
+MOST_LISTED_TERMS = 100_000
+
+
+def listed_terms(terms: DataFrame, col: str = "word") -> list[str] | None:
+    """The distinct values of a lookup table, or None if there are too many."""
+    found = terms.select(col).where(F.col(col).isNotNull()).distinct().limit(MOST_LISTED_TERMS + 1).collect()
+    return [row[0] for row in found] if len(found) <= MOST_LISTED_TERMS else None
 
-    It is evaluated once per query as a scalar subquery, so a row filter such
-    as ``arrays_overlap(tokens, term_array(lexicon))`` screens rows right at
-    the scan, with neither a join nor a shuffle.  The cost per row grows with
-    the table.
-    """
-    return terms.agg(F.coalesce(F.collect_set(col), F.array().cast("array<string>"))).scalar()
 
+def holds_any(tokens: Column, terms: list[str]) -> Column:
+    """True when a word list holds at least one of ``terms``.
 
-def holds_any(tokens: Column, terms: Column) -> Column:
-    """True when a word list shares at least one word with ``terms``."""
-    return F.coalesce(F.arrays_overlap(tokens, terms), F.lit(False))
+    Spark keeps the terms as a hashed set, so a word costs one lookup however
+    many terms there are.  (The text form builds that set in one step; Column
+    objects would be made one by one.)
+    """
+    if not terms:
+        return F.lit(False)
+    quoted = ("'" + t.replace("\\", "\\\\").replace("'", "\\'") + "'" for t in terms)
+    return F.call_function("exists", tokens, F.expr(f"word -> word IN ({', '.join(quoted)})"))
 
 
 def filter_by_terms(df: DataFrame, terms: DataFrame, text_col: str = "text") -> DataFrame:
-    """Rows of ``df`` whose text holds at least one word of ``terms``."""
-    return df.where(holds_any(words(F.col(text_col)), term_array(terms)))
+    """Rows of ``df`` whose text holds at least one word of ``terms``.
+
+    Rows are screened at the scan, with neither a join nor a shuffle.  A term
+    table too long for that is joined to the words instead, which a stream
+    cannot do.
+    """
+    listed = listed_terms(terms)
+    if listed is not None:
+        return df.where(holds_any(words(F.col(text_col)), listed))
+    rows = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
+    occ = rows.select("_row", F.explode(F.array_distinct(words(F.col(text_col)))).alias("word"))
+    held = occ.join(terms.select("word").distinct(), "word").select("_row").distinct()
+    return rows.join(held, "_row", "left_semi").drop("_row")

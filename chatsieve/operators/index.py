@@ -35,7 +35,7 @@ def lexicon_docs(messages: DataFrame, offline_seeds: DataFrame | None,
     Rows are ``(role, user_id, msg_id, text, copies)``.  Message rows get
     role 'message'; offline seeds role 'offline_seed' with user_id = label
     and msg_id = ''.  Texts are screened against the lexicon at the scan
-    (one array probe per row), so only lexicon-bearing rows are shuffled,
+    (one hash lookup per word), so only lexicon-bearing rows are shuffled,
     and repeats are combined map-side.  The result is hash-partitioned by
     the document key, which every later per-document step reuses.
     """
@@ -44,8 +44,7 @@ def lexicon_docs(messages: DataFrame, offline_seeds: DataFrame | None,
         rows = rows.unionByName(offline_seeds.select(
             F.lit("offline_seed").alias("role"), F.col("label").alias("user_id"),
             F.lit("").alias("msg_id"), "text"))
-    rows = rows.where(C.holds_any(words(F.col("text")), C.term_array(lexicon)))
-    return rows.groupBy(*DOC_COLS).agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
+    return C.filter_by_terms(rows, lexicon).groupBy(*DOC_COLS).agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
 
 
 def doc_postings(docs: DataFrame, lexicon: DataFrame) -> DataFrame:

@@ -13,8 +13,11 @@ candidate-pair aggregation, and G is computed once per text.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,53 +90,68 @@ def with_unit_vectors(df: DataFrame, vec_col: str, out: str) -> DataFrame:
     return normed.withColumn(out, F.when(nonzero, vector_to_array("_u"))).drop("_v", "_u")
 
 
-# Documents and seeds meet in groups of about these sizes, so that a task holds
-# a few ten megabytes of vectors however many there are of either.
-DOCS_PER_GROUP = 4096
-SEEDS_PER_GROUP = 8192
+# Seeds are sent out in blocks of about this many, some ten megabytes of vectors.
+SEEDS_PER_BLOCK = 8192
+
+
+class SeedBlock:
+    """Some seeds as one matrix, with the places where each word occurs."""
+
+    def __init__(self, seeds: pd.DataFrame):
+        # Equal scores go by label, then seed id, which is the order of the rows.
+        seeds = seeds.sort_values(["label", "seed_id"])
+        self.ids, self.matrix = seeds["seed_id"].to_numpy(), np.stack(seeds["unit"])
+        holders, words_ = np.repeat(np.arange(len(seeds)), seeds["word_ids"].map(len)), np.concatenate(seeds["word_ids"].tolist())
+        by_word = np.argsort(words_, kind="stable")
+        self.holders, self.words = holders[by_word], words_[by_word]
+
+    def shared_words(self, own: np.ndarray) -> np.ndarray:
+        """Per seed, the number of equal word occurrences with a document."""
+        spans = zip(np.searchsorted(self.words, own), np.searchsorted(self.words, own, "right"))
+        return np.bincount(np.concatenate([self.holders[a:b] for a, b in spans]), minlength=len(self.ids))
+
+    def score(self, docs: pd.DataFrame, k: int | None) -> pd.DataFrame:
+        found = [(np.empty(0, "int64"),) * 3 + (np.empty(0),)]
+        for start in range(0, len(docs), 256):
+            chunk = docs.iloc[start:start + 256]
+            cosines = np.stack(chunk["unit"]) @ self.matrix.T
+            for doc, copies, own, row in zip(chunk["doc_id"], chunk["copies"], chunk["word_ids"], cosines):
+                shared = self.shared_words(own)
+                near = np.flatnonzero(shared)
+                if k is not None and len(near) > k:
+                    near = near[np.argsort(-np.round(row[near], 9), kind="stable")[:k]]
+                found.append((np.full(len(near), doc), self.ids[near], copies * shared[near], row[near]))
+        columns = [np.concatenate(c) for c in zip(*found)]
+        return pd.DataFrame(dict(zip(["doc_id", "seed_id", "mult", "score"], columns)))
 
 
-def cosine_pairs(docs: DataFrame, seeds: DataFrame, n_docs: int, n_seeds: int,
-                 k: int | None = None) -> DataFrame:
+def cosine_pairs(docs: DataFrame, seeds: DataFrame, n_seeds: int, k: int | None = None) -> DataFrame:
     """``doc_id, seed_id, mult, score`` of each document and each seed sharing
-    a word; with ``k`` only the best ``k`` seeds of a document per seed group.
+    a word; with ``k`` only the best ``k`` seeds of a document per seed block.
 
     ``docs`` holds ``doc_id, copies, word_ids, unit`` and ``seeds`` holds
     ``seed_id, label, word_ids, unit``: the words with repeats and the vector
     scaled to length 1.  ``mult`` is copies times the number of equal word
-    occurrences, ``score`` the cosine.  Equal scores go by label, then seed id.
-    Spark has no dense dot product, so each group is one matrix product.
-    """
-    parts, blocks = -(-max(n_docs, 1) // DOCS_PER_GROUP), -(-max(n_seeds, 1) // SEEDS_PER_GROUP)
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = docs.select("*", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int").alias("part"),
-                       every(blocks).alias("block"))
-    # New column names, as documents and seeds may come from one table.
-    right = seeds.select("seed_id", "label", F.col("word_ids").alias("seed_words"), F.col("unit").alias("seed_unit"),
-                         F.pmod(F.xxhash64("seed_id"), F.lit(blocks)).cast("int").alias("block"),
-                         every(parts).alias("part"))
-
-    def score(docs: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
-        found = [(np.empty(0, "int64"),) * 3 + (np.empty(0),)]
-        if len(docs) and len(seeds):
-            seeds = seeds.sort_values(["label", "seed_id"])
-            ids, matrix = seeds["seed_id"].to_numpy(), np.stack(seeds["seed_unit"])
-            holders = np.repeat(np.arange(len(seeds)), seeds["seed_words"].map(len))
-            words_ = np.concatenate(seeds["seed_words"].tolist())
-            by_word = np.argsort(words_, kind="stable")
-            holders, words_ = holders[by_word], words_[by_word]
-            for start in range(0, len(docs), 256):
-                chunk = docs.iloc[start:start + 256]
-                cosines = np.stack(chunk["unit"]) @ matrix.T
-                for doc, copies, own, row in zip(chunk["doc_id"], chunk["copies"], chunk["word_ids"], cosines):
-                    spans = zip(np.searchsorted(words_, own), np.searchsorted(words_, own, "right"))
-                    shared = np.bincount(np.concatenate([holders[a:b] for a, b in spans]), minlength=len(ids))
-                    near = np.flatnonzero(shared)
-                    if k is not None and len(near) > k:
-                        near = near[np.argsort(-np.round(row[near], 9), kind="stable")[:k]]
-                    found.append((np.full(len(near), doc), ids[near], copies * shared[near], row[near]))
-        columns = [np.concatenate(c) for c in zip(*found)]
-        return pd.DataFrame(dict(zip(["doc_id", "seed_id", "mult", "score"], columns)))
+    occurrences, ``score`` the cosine.  Spark has no dense dot product, so a
+    batch of documents and a block of seeds are one matrix product.
 
-    return (left.groupBy("part", "block").cogroup(right.groupBy("part", "block"))
-            .applyInPandas(score, "doc_id bigint, seed_id bigint, mult bigint, score double"))
+    Each block goes to every executor once, whatever the number of documents,
+    which are not shuffled.  Both tables must be computed already, as each
+    block reads them once.
+    """
+    blocks = -(-max(n_seeds, 1) // SEEDS_PER_BLOCK)
+    numbered = seeds.select("seed_id", "label", "word_ids", "unit",
+                            F.pmod(F.xxhash64("seed_id"), F.lit(blocks)).alias("block"))
+    schema = "doc_id bigint, seed_id bigint, mult bigint, score double"
+    context, found = docs.sparkSession.sparkContext, []
+    for i in range(blocks):
+        block = numbered.where(F.col("block") == i).toPandas()
+        if len(block):
+            found.append(docs.select("doc_id", "copies", "word_ids", "unit").mapInPandas(
+                scorer(context.broadcast(SeedBlock(block)), k), schema))
+    return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], schema)
+
+
+def scorer(block: Broadcast, k: int | None):
+    """The function that scores batches of documents against a sent block."""
+    return lambda batches: (block.value.score(docs, k) for docs in batches)

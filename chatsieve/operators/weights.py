@@ -33,25 +33,27 @@ def log10_or_neg_inf(q: Column) -> Column:
     return F.when(q <= 0, F.lit(NEG_INF)).otherwise(F.log10(q.cast("double")))
 
 
+def keyword_weight(seed_tf: Column, max_tf: Column, corpus_tf: Column, n_messages: Column,
+                   idf: str = "integer") -> Column:
+    """``(0.5 + 0.5 * seed_tf / max_tf) * log10(q)``, -Infinity where q is 0."""
+    tf_part = F.lit(0.5) + F.lit(0.5) * seed_tf.cast("double") / max_tf.cast("double")
+    q = idf_ratio(n_messages, corpus_tf, idf)
+    return F.when(q == 0, F.lit(NEG_INF)).otherwise(tf_part * F.log10(q.cast("double")))
+
+
 def keyword_weights(label_counts: DataFrame, corpus_counts: DataFrame,
                     n_messages: Column, idf: str = "integer") -> DataFrame:
     """Weigh each (label, word) by augmented term frequency times the IDF term.
 
-    ``weight = (0.5 + 0.5 * seed_tf / T) * log10(q)`` with T the label's
-    largest seed_tf and ``corpus_tf = c(w)``, 0 for words not in the corpus.
-    The label maxima are a tiny per-label aggregate joined back by broadcast,
-    so the keyword rows are never shuffled by label.
+    T is the label's largest seed_tf, and ``corpus_tf = c(w)`` is 0 for words
+    not in the corpus.  The label maxima are a tiny per-label aggregate joined
+    back by broadcast, so the keyword rows are never shuffled by label.
     """
     label_max = label_counts.groupBy("label").agg(F.max("seed_tf").alias("max_tf"))
     joined = (label_counts.join(corpus_counts, "word", "left")
               .join(bounded_broadcast(label_max), "label", "inner")
               .withColumn("corpus_tf", F.coalesce(F.col("corpus_tf"), F.lit(0)).cast("bigint")))
-    q = idf_ratio(n_messages, F.col("corpus_tf"), idf)
-    tf_part = F.lit(0.5) + F.lit(0.5) * F.col("seed_tf").cast("double") / F.col("max_tf").cast("double")
-    if idf == "integer":
-        weight = F.when(q == 0, F.lit(NEG_INF)).otherwise(tf_part * F.log10(q.cast("double")))
-    else:
-        weight = tf_part * F.log10(q)
+    weight = keyword_weight(F.col("seed_tf"), F.col("max_tf"), F.col("corpus_tf"), n_messages, idf)
     return joined.select("label", "word", "seed_tf", "corpus_tf", weight.alias("weight"))
 
 

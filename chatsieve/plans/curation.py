@@ -80,7 +80,7 @@ def nearest_new_words(lexicon: DataFrame, word_vectors: DataFrame, k: int = 10)
     one = F.array(F.lit(0).cast("bigint")).alias("word_ids")
     own = units.where("known").select(F.col("id").alias("doc_id"), F.lit(1).alias("copies"), one, "unit")
     new = units.where("known is null").select(F.col("id").alias("seed_id"), F.col("word").alias("label"), one, "unit")
-    near = S.cosine_pairs(own, new, own.count(), new.count(), k)
+    near = S.cosine_pairs(own, new, new.count(), k)
     named = (near.join(units.select(F.col("id").alias("doc_id"), "word"), "doc_id")
              .join(units.select(F.col("id").alias("seed_id"), F.col("word").alias("neighbour")), "seed_id"))
     order = [F.desc(F.round("score", R.SCORE_DECIMALS)), F.asc("neighbour")]

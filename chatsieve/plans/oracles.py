@@ -302,6 +302,91 @@ cc AS (SELECT w, count(*) AS n FROM (SELECT unnest(toks) AS w FROM vm) GROUP BY
 SELECT r.*, coalesce(cc.n, 0) AS corpus_tf FROM r LEFT JOIN cc ON w = neighbour
 """
 
+LABEL_MAX_TF_SQL = f"""
+WITH {_BASE},
+lc AS (SELECT label, w, count(*) AS tf FROM (SELECT label, unnest(toks) AS w FROM vs) WHERE w <> '' GROUP BY 1, 2)
+SELECT label, max(tf)::BIGINT AS max_tf, count(*)::BIGINT AS n_words,
+       (SELECT count(*) FROM vs WHERE vs.label = lc.label)::BIGINT AS n_seeds FROM lc GROUP BY label
+"""
+
+NEW_KEYWORDS_SQL = f"""
+WITH mined AS ({MINED_KEYWORDS_SQL}),
+fresh AS (SELECT * FROM mined WHERE weight > '-inf'::DOUBLE
+          AND word NOT IN (SELECT word FROM lexicon_words WHERE word IS NOT NULL))
+SELECT label, (row_number() OVER (PARTITION BY label ORDER BY weight DESC, word))::INTEGER AS kw_rank,
+       word, weight, seed_tf, corpus_tf FROM fresh QUALIFY kw_rank <= 20
+"""
+
+JOINED_TERM_COUNTS_SQL = f"""
+WITH {_BASE}
+SELECT word, s::BIGINT AS seed_tf, c::BIGINT AS corpus_tf FROM sw JOIN cw USING (word)
+"""
+
+WEIGHT_BOUNDS_SQL = f"""
+WITH {_BASE}
+SELECT n.n::BIGINT, mx.m::BIGINT, mn.mw, (SELECT count(*) FROM g)::BIGINT FROM n, mx, mn
+"""
+
+LEXICON_WORD_STATS_SQL = f"""
+WITH {_BASE}
+SELECT word, coalesce(s.s, 0)::BIGINT, coalesce(c.c, 0)::BIGINT, wt.weight, g.g, rul.label
+FROM lex LEFT JOIN sw s USING (word) LEFT JOIN cw c USING (word) LEFT JOIN wt USING (word)
+         LEFT JOIN g USING (word) LEFT JOIN rul USING (word)
+"""
+
+INVERTED_INDEX_SQL = _LEXICAL + """
+SELECT word, role, NULL::BIGINT AS seed_id, user_id, msg_id, text, tf::BIGINT AS tf, copies::BIGINT AS copies FROM dpost
+UNION ALL
+SELECT word, 'seed', seed_id, label, '', text, tf::BIGINT, 1 FROM spost JOIN sd USING (seed_id)
+"""
+
+POSTING_LIST_SIZES_SQL = f"""
+WITH index AS ({INVERTED_INDEX_SQL}),
+sizes AS (SELECT word, coalesce(sum(tf * copies) FILTER (role <> 'seed'), 0)::BIGINT AS d,
+                 coalesce(sum(tf) FILTER (role = 'seed'), 0)::BIGINT AS s,
+                 count(*) FILTER (role <> 'seed') AS n FROM index GROUP BY word)
+SELECT word, d, s, d * s, n FROM sizes
+"""
+
+TOP_LABELS_SQL = f"""
+SELECT label_1, count(*), count(*) FILTER (hit_word <> ''), avg(score_1) FROM ({LEXICAL_MATCHES_SQL}) GROUP BY 1
+"""
+
+SENDER_SUMMARY_SQL = f"""
+WITH m AS ({LEXICAL_MATCHES_ONLINE_SQL}),
+best AS (SELECT user_id, max(round(score_1, 9)) AS best FROM m GROUP BY 1)
+SELECT user_id, count(*), count(*) FILTER (hit_word <> ''), max(score_1),
+       min(label_1) FILTER (round(score_1, 9) = best) FROM m JOIN best USING (user_id) GROUP BY 1
+"""
+
+TEXT_ROLES_SQL = f"""
+WITH {_BASE}
+SELECT 'message', NULL::BIGINT, NULL, user_id, msg_id, text FROM vm
+UNION ALL
+SELECT CASE WHEN label IN (SELECT label FROM onl) THEN 'seed' ELSE 'offline_seed' END,
+       seed_id, label, label, '', text FROM vs
+"""
+
+CAPPED_SEED_WORDS_SQL = f"""
+WITH {_BASE}
+SELECT w, count(*)::BIGINT FROM (SELECT unnest(toks) AS w FROM vm)
+WHERE w IN (SELECT unnest(toks) FROM vs) GROUP BY 1 HAVING count(*) >= 30000
+"""
+
+# Every word of the seeds and messages that is under the cap, with its entries.
+SEMANTIC_POSTINGS_SQL = f"""
+WITH {_BASE},
+v AS (SELECT w FROM (SELECT unnest(toks) AS w FROM vm) WHERE w IN (SELECT unnest(toks) FROM vs)
+      GROUP BY 1 HAVING count(*) < 30000),
+docs AS (SELECT 'message' AS role, NULL::BIGINT AS seed_id, NULL AS label, user_id, msg_id, text, count(*) AS copies
+         FROM vm GROUP BY ALL
+         UNION ALL SELECT 'seed', seed_id, label, label, 'seed', text, 1 FROM vs),
+post AS (SELECT w, role, seed_id, label, user_id, msg_id, text, count(*) AS tf, copies
+         FROM (SELECT *, unnest({_tokens('text')}) AS w FROM docs) WHERE w IN (SELECT w FROM v) GROUP BY ALL)
+SELECT w, role, seed_id, user_id, msg_id, text, tf, copies FROM post
+QUALIFY sum(tf * copies) OVER (PARTITION BY w) >= 2
+"""
+
 ORACLES: dict[str, str] = {
     "cross_match_seeds_lexical": CROSS_MATCHES_SQL,
     "evaluate_lexical_match": MATCH_QUALITY_SQL,
@@ -327,4 +412,16 @@ ORACLES: dict[str, str] = {
     "rule_keyword_hits": RULE_HITS_SQL,
     "daily_rule_hits": DAILY_RULE_HITS_SQL,
     "capped_seed_vocabulary": CAPPED_SEED_VOCABULARY_SQL,
+    "label_max_tf": LABEL_MAX_TF_SQL,
+    "new_keyword_candidates": NEW_KEYWORDS_SQL,
+    "joined_term_counts": JOINED_TERM_COUNTS_SQL,
+    "weight_bounds": WEIGHT_BOUNDS_SQL,
+    "lexicon_word_stats": LEXICON_WORD_STATS_SQL,
+    "inverted_index": INVERTED_INDEX_SQL,
+    "posting_list_sizes": POSTING_LIST_SIZES_SQL,
+    "top_label_counts": TOP_LABELS_SQL,
+    "user_match_summary": SENDER_SUMMARY_SQL,
+    "assign_doc_roles": TEXT_ROLES_SQL,
+    "capped_seed_words": CAPPED_SEED_WORDS_SQL,
+    "semantic_postings": SEMANTIC_POSTINGS_SQL,
 }

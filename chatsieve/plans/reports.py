@@ -8,12 +8,12 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsieve.functions.sizing import bounded_broadcast
-from chatsieve.functions.text import words
+from chatsieve.functions.text import utc_day, words
 from chatsieve.operators import corpus as C
+from chatsieve.operators.ranking import SCORE_DECIMALS
 from chatsieve.plans import lexical as L
 from chatsieve.plans import semantic as SM
 from chatsieve.plans.cleaning import clean
@@ -34,7 +34,7 @@ def label_summary(matches: DataFrame) -> DataFrame:
 def sender_summary(matches: DataFrame) -> DataFrame:
     """Per sender: matched messages, rule hits, best top score and the
     smallest top label reaching it."""
-    best = F.min(F.struct((-F.col("score_1")).alias("neg_score"), F.col("label_1").alias("label")))
+    best = F.min(F.struct((-F.round("score_1", SCORE_DECIMALS)).alias("neg_score"), F.col("label_1").alias("label")))
     return matches.groupBy("user_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_msgs"),
         F.count(F.when(F.col("hit_word") != "", 1)).cast("bigint").alias("n_hits"),
@@ -42,22 +42,20 @@ def sender_summary(matches: DataFrame) -> DataFrame:
         best["label"].alias("best_label"))
 
 
-def utc_day(time: Column) -> Column:
-    """The UTC calendar day of a timestamp, in any session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(time) / 86_400_000_000).cast("int"))
-
-
 def rule_hits_per_day(messages: DataFrame, rules: DataFrame) -> DataFrame:
     """Per UTC arrival day and rule label: valid rows (repeats included)
-    holding a word that resolves to that label."""
-    holding = messages.where(C.holds_any(words(F.col("text")), C.term_array(rules)))
-    # The row id comes first: beside explode() it would number the words.
-    numbered = holding.withColumn("row", F.monotonically_increasing_id())
-    occ = numbered.select("row", utc_day(F.col("received_at")).alias("arrival_day"),
-                          F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
-    labelled = occ.join(bounded_broadcast(rules.select("word", "label")), "word", "inner")
-    return labelled.select("row", "arrival_day", "label").distinct().groupBy("arrival_day", "label").agg(
-        F.count(F.lit(1)).alias("n_messages"))
+    holding a word that resolves to that label.
+
+    Rules are a short curated list, so each row finds its labels by itself and
+    only the daily counts are shuffled.
+    """
+    by_label: dict[str, list[str]] = {}
+    for word, label in rules.select("word", "label").toLocalIterator():
+        by_label.setdefault(label, []).append(word)
+    held = [F.when(C.holds_any(words(F.col("text")), terms), F.lit(label)) for label, terms in by_label.items()]
+    labels = F.array_compact(F.array(*held)) if held else F.array().cast("array<string>")
+    return messages.select(utc_day(F.col("received_at")).alias("arrival_day"), F.explode(labels).alias("label")).groupBy(
+        "arrival_day", "label").agg(F.count(F.lit(1)).alias("n_messages"))
 
 
 # ---- queries over a folder of tables ---------------------------------------

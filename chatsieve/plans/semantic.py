@@ -18,8 +18,9 @@ Steps, in one Spark plan (training, when asked for, is the only eager step):
 5. Slots: the best three by score, real before pad, label, seed id.
 
 Message texts are collapsed into documents once; from there on a document is
-its short id, and the text is joined back to the finished rows.  Documents meet
-the seeds in groups of bounded size, which keep only the best three seeds.
+its short id, and the text is joined back to the finished rows.  Seeds are sent to
+the executors in blocks of bounded size, and each document keeps its best three
+seeds of a block.
 """
 
 from __future__ import annotations
@@ -169,10 +170,10 @@ def pair_scores(index: SemanticIndex, word_vectors: DataFrame, k: int | None = N
         found = _occurrences(docs, [key, *columns], index.kept, "word_id").groupBy(key).agg(
             *[F.first(c).alias(c) for c in columns], F.collect_list("word_id").alias("word_ids"))
         vectors = S.with_unit_vectors(E.vector_sums(docs, [key], word_vectors), "vec", "unit")
-        return found.join(vectors.where(F.col("unit").isNotNull()).select(key, "unit"), key, "inner")
+        return C.materialize(found.join(vectors.where(F.col("unit").isNotNull()).select(key, "unit"), key, "inner"))
 
     pairs = S.cosine_pairs(units(index.docs, "doc_id", "copies"), units(index.seeds, "seed_id", "label"),
-                           index.docs.count(), index.seeds.count(), k)
+                           index.seeds.count(), k)
     return pairs.join(bounded_broadcast(index.seeds.select("seed_id", "label")), "seed_id", "inner")
 
 
@@ -226,9 +227,9 @@ def semantic_postings(spark: SparkSession, folder: str) -> DataFrame:
     index = _index(spark, folder)
     msgs = _postings(index.docs, [*KEY, "copies"], index.kept).select(
         "word", F.lit("message").alias("role"), F.lit(None).cast("bigint").alias("seed_id"),
-        F.lit(None).cast("string").alias("label"), "user_id", "msg_id", "text", "tf", "copies")
+        "user_id", "msg_id", "text", "tf", "copies")
     seeds = _postings(index.seeds, SEED_KEY, index.kept).select(
-        "word", F.lit("seed").alias("role"), "seed_id", "label", F.col("label").alias("user_id"),
+        "word", F.lit("seed").alias("role"), "seed_id", F.col("label").alias("user_id"),
         F.lit("seed").alias("msg_id"), "text", "tf", F.lit(1).cast("bigint").alias("copies"))
     return msgs.unionByName(seeds)
 

@@ -9,7 +9,7 @@ fields.  (So ``a\\tb\\t`` - an empty text - is rejected, while
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -28,7 +28,7 @@ def parse_lines(lines: DataFrame, n_fields: int, names: list[str],
     keep = keep or []
     parsed = lines.select(*keep, line_fields(F.col(line_col)).alias("_f"))
     parsed = parsed.where(F.size("_f") == n_fields)
-    return parsed.select(*keep, *[F.col("_f")[i].alias(n) for i, n in enumerate(names)])
+    return parsed.select(*keep, *[F.get("_f", F.lit(i)).alias(n) for i, n in enumerate(names)])
 
 
 def rejected_lines(lines: DataFrame, n_fields: int, line_col: str = "line",
@@ -53,12 +53,24 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return parsed.where(~F.concat("user_id", "msg_id", "text").contains("\r"))
 
 
+def read_placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines with their ``place``, which orders them by file path, then by line.
+
+    Spark reads a file in blocks, and numbers the lines of a block in order.
+    """
+    return read_lines(spark, path).select("line", F.struct(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line")).alias("place"))
+
+
 def read_seeds(spark: SparkSession, path: str) -> DataFrame:
     """Seed files: (label, text) of the two-field lines, with a seed_id that
-    follows file and line order."""
-    seeds = parse_lines(read_lines(spark, path), 2, ["label", "text"])
-    return (seeds.where(~F.concat("label", "text").contains("\r") & (F.col("label") != "") & (F.col("text") != ""))
-            .withColumn("seed_id", F.monotonically_increasing_id()))
+    counts them from 0 in the order of file path and line.  Seeds are a curated
+    set, so one task can number them."""
+    seeds = parse_lines(read_placed_lines(spark, path), 2, ["label", "text"], keep=["place"])
+    usable = ~F.concat("label", "text").contains("\r") & (F.col("label") != "") & (F.col("text") != "")
+    number = F.row_number().over(Window.orderBy("place")).cast("bigint") - 1
+    return seeds.where(usable).select("label", "text", number.alias("seed_id"))
 
 
 def read_term_list(spark: SparkSession, path: str, col: str = "word") -> DataFrame:
@@ -70,9 +82,7 @@ def read_keyword_rules(spark: SparkSession, path: str) -> DataFrame:
     """Rule files: (rule_pos, label, word) of the two-field lines.  The
     position orders by file, then by line, so that ``max_by(label,
     rule_pos)`` picks the label listed last."""
-    lines = (read_lines(spark, path)
-             .withColumn("rule_pos", F.struct(F.input_file_name().alias("file"),
-                                              F.monotonically_increasing_id().alias("line"))))
+    lines = read_placed_lines(spark, path).withColumnRenamed("place", "rule_pos")
     return parse_lines(lines, 2, ["label", "word"], keep=["rule_pos"])
 
 

@@ -76,7 +76,7 @@ def cleaned_stream(stream: DataFrame, emoticons: DataFrame | None) -> DataFrame:
 
 
 def lexicon_stream(stream: DataFrame, lexicon: DataFrame) -> DataFrame:
-    return stream.where(C.holds_any(words(F.col("text")), C.term_array(lexicon)))
+    return C.filter_by_terms(stream, lexicon)
 
 
 def rule_hit_stream(stream: DataFrame, rules: DataFrame) -> DataFrame:

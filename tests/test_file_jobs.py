@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from chatsieve.functions.formats import fixed4
+from chatsieve.operators import corpus
 from chatsieve.operators.corpus import filter_by_terms
 from chatsieve.plans import keywords, lexical, reports, semantic
 from chatsieve.sources import text_files
@@ -72,6 +73,31 @@ def test_large_lexicon(spark):
     assert [r.text for r in filter_by_terms(texts, terms).collect()] == ["a w24999"]
 
 
+def test_terms_too_many_to_list(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "MOST_LISTED_TERMS", 2)
+    terms = spark.createDataFrame([("a",), ("it's",), ("back\\slash",), (None,)], "word string")
+    texts = spark.createDataFrame([(1, "a a it's"), (1, "a a it's"), (2, "b"), (3, "back\\slash"), (4, None)], "id long, text string")
+    joined = sorted(r.id for r in filter_by_terms(texts, terms).collect())
+    monkeypatch.undo()
+    assert joined == sorted(r.id for r in filter_by_terms(texts, terms).collect()) == [1, 1, 3]
+
+
+def test_seeds_are_numbered_by_file_and_line(spark, tmp_path):
+    """Spark reads the largest file first; the ids follow the names."""
+    sizes, want = {"a": 3, "b": 400, "c": 30}, []
+    for name, n in sizes.items():
+        lines_ = [f"L\t{name} {i}" for i in range(n)]
+        (tmp_path / name).write_text("\n".join(["no seed", *lines_]) + "\n")
+        want += [f"{name} {i}" for i in range(n)]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        found = {r.seed_id: r.text for r in text_files.read_seeds(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == dict(enumerate(want))
+
+
 def test_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException):
         ScreeningInputs.from_folder(spark, str(tmp_path)).emoticons

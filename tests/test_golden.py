@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions.text import DEFAULT_EMOTICON_NAMES, words
 from chatsieve.operators import corpus as C
+from chatsieve.operators import embedding as E
 from chatsieve.operators import similarity as S
 from chatsieve.plans import keywords, lexical, semantic
 from chatsieve.plans.cleaning import clean
 from chatsieve.sources import text_files as TF
 from chatsieve.sources.tables import resolve_keyword_rules
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 
 SEEDS = [(1, "spam", "win cash prize now"), (2, "spam", "win win free cash"),
          (3, "scam", "send cash bank code now"), (4, "spam_NEG", "team win match today"),
@@ -212,14 +213,13 @@ def test_cosines_of_pairs_sharing_a_word(spark, monkeypatch, dim, groups):
     unit = lambda: (lambda v: (v / np.linalg.norm(v)).tolist())(rng.normal(size=dim))
     docs = [(i, 1 + i % 2, [i % 3, i % 3, 7], unit()) for i in range(9)]
     seeds = [(i, f"L{i % 2}", [i % 4, 7 + i % 2], unit()) for i in range(8)]
-    monkeypatch.setattr(S, "DOCS_PER_GROUP", 9 // groups)
-    monkeypatch.setattr(S, "SEEDS_PER_GROUP", 8 // groups)
+    monkeypatch.setattr(S, "SEEDS_PER_BLOCK", 8 // groups)
     d = spark.createDataFrame(docs, "doc_id bigint, copies bigint, word_ids array<bigint>, unit array<double>")
     s = spark.createDataFrame(seeds, "seed_id bigint, label string, word_ids array<bigint>, unit array<double>")
     want = [(i, j, copies * sum(a == b for a in own for b in theirs), float(np.dot(u, v)))
             for i, copies, own, u in docs for j, _, theirs, v in seeds if set(own) & set(theirs)]
-    assert_same_rows([tuple(r) for r in S.cosine_pairs(d, s, 9, 8).collect()], want, digits=9)
-    best = {tuple(r)[:2] for r in S.cosine_pairs(d, s, 9, 8, k=2).collect()}
+    assert_same_rows([tuple(r) for r in S.cosine_pairs(d, s, 8).collect()], want, digits=9)
+    best = {tuple(r)[:2] for r in S.cosine_pairs(d, s, 8, k=2).collect()}
     assert all({(i, j) for i, j, *_ in sorted((w for w in want if w[0] == doc), key=lambda w: -w[3])[:2]} <= best
                for doc in range(9))
 
@@ -228,3 +228,18 @@ def test_repeated_rows(spark):
     df = spark.createDataFrame([("a", 1), ("b", 7), ("c", 6)], "text string, copies bigint")
     got = C.repeat_rows(df, "copies", step=3).groupBy("text", "copies").count().collect()
     assert {r.text: r["count"] for r in got} == {"a": 1, "b": 7, "c": 6}
+
+
+def test_word_vectors_of_the_words_seen_five_times(spark):
+    texts = [["often", "seen", "often"]] * 4 + [["seen", "rare", ""]] * 1 + [["rare"]] * 3
+    vectors = E.fit_word_vectors(spark.createDataFrame([(t,) for t in texts], "tokens array<string>")).collect()
+    assert {r.word for r in vectors} == {"often", "seen"}
+    assert all(len(r.vec) == 300 and np.isfinite(r.vec).all() for r in vectors)
+
+
+def test_words_with_a_single_entry_are_not_indexed(spark):
+    docs = spark.createDataFrame([("once twice", 1), ("twice", 1), ("copied", 2)], "text string, copies bigint")
+    seeds = spark.createDataFrame([("seeded seeded",), ("lonely",)], "text string")
+    vocabulary = spark.createDataFrame([(w,) for w in "once twice copied seeded lonely".split()], "word string")
+    kept = {r.word: r.seed_entries for r in semantic.kept_words(docs, seeds, vocabulary).collect()}
+    assert kept == {"twice": 0, "copied": 0, "seeded": 2}

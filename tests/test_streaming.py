@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from chatsieve.plans import cleaning, inputs, lexical
 from chatsieve.streaming import jobs
 
-from conftest import assert_same_rows, data_dir
+from row_checks import assert_same_rows, data_dir
 
 SMALL_TABLES = ["emoticon_names", "lexicon_words", "keyword_rules", "online_labels",
                 "seed_texts", "word_vectors"]
