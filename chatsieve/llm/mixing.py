@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from chatsieve.llm.common import read_table
 
 SEED = 17
+# A mean above this is drawn as the sum of several draws with a smaller mean.
+LARGEST_MEAN = 64.0
 # Equal parts of all registered sources.
 TARGET_WEIGHTS = {f"src{i}": 1.0 for i in range(20)}
 
@@ -32,6 +34,24 @@ def uniform(*columns: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) * F.lit(2.0 ** -53)
 
 
+def poisson_draw(mean: float, *key: Column) -> Column:
+    """A Poisson number of the given mean from a hash of ``key``.
+
+    It inverts the distribution function.  The steps of that function stand in
+    the plan, so a large mean is split into draws whose sum has the same
+    distribution.
+    """
+    if not mean:
+        return F.lit(0)
+    draws = max(1, math.ceil(mean / LARGEST_MEAN))
+    steps = F.array(*map(F.lit, poisson_steps(mean / draws)))
+    if draws == 1:
+        point = uniform(*key)
+        return F.size(F.filter(steps, lambda p: p <= point))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(draws)), F.lit(0), lambda total, i: total + F.size(
+        F.filter(steps, lambda p: p <= uniform(i, *key))))
+
+
 def repetition_rates(docs: DataFrame, weights: Mapping[str, float], rest: float) -> dict[str | None, float]:
     """How often each source's documents must appear on average, so that its
     share of all characters is its weight and the total stays the same.
@@ -61,12 +81,11 @@ def mix(docs: DataFrame, weights: Mapping[str, float], rest: float = 1.0, seed:
     texts only is left out.
     """
     rates = repetition_rates(docs, weights, rest)
-    group, point = group_of(weights), uniform(F.lit(seed), F.col("doc_id"), F.col("text"))
+    group = group_of(weights)
     copies = F.lit(0)
     for name, rate in rates.items():
-        steps = F.array(*map(F.lit, poisson_steps(rate))) if rate else F.array(F.lit(1.0))
-        copies = F.when(group.eqNullSafe(F.lit(name)), F.size(F.filter(steps, lambda p: p <= point))) \
-            .otherwise(copies)
+        drawn = poisson_draw(rate, F.lit(seed), F.col("doc_id"), F.col("text"))
+        copies = F.when(group.eqNullSafe(F.lit(name)), drawn).otherwise(copies)
     name = "copy"
     while name in docs.columns:
         name += "_"
