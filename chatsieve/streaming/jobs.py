@@ -28,6 +28,13 @@ from chatsieve.session import fresh_folder
 from chatsieve.sources.tables import MESSAGE_COLUMNS, ScreeningInputs, table_path
 
 
+# The columns of the matchers' rows.
+_MESSAGE = "user_id string, msg_id string, text string"
+LEXICAL_ROWS = f"{_MESSAGE}, hit_word string, hit_label string" + "".join(
+    f", label_{i} string, score_{i} double, n_shared_{i} int" for i in (1, 2, 3))
+SEMANTIC_ROWS = _MESSAGE + "".join(f", score_{i} double, label_{i} string" for i in (1, 2, 3))
+
+
 def watch_path(path: str) -> str:
     """The file-stream path for a table: a folder is watched as it is; a
     table stored as a single file is watched through a glob matching only
@@ -62,11 +69,13 @@ def _paths(spark: SparkSession, name: str, output: str | None, checkpoint: str |
     return output or os.path.join(base, "output"), checkpoint or os.path.join(base, "checkpoint")
 
 
-def _finish(spark: SparkSession, query, output: str, schema_like: DataFrame) -> DataFrame:
+def _finish(spark: SparkSession, query, output: str, like: DataFrame | str) -> DataFrame:
+    """Wait for the query, then read its output, which has the columns of a table
+    or of a DDL string."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.schema(schema_like.schema).parquet(output)
+    return spark.read.schema(like if isinstance(like, str) else like.schema).parquet(output)
 
 
 # ---- stream transformations --------------------------------------------------
@@ -211,9 +220,7 @@ def stream_lexical_match(spark: SparkSession, folder: str, output: str | None =
     query = (message_stream(spark, _source(folder)).writeStream
              .foreachBatch(_batch_writer(out, score))
              .option("checkpointLocation", ck).trigger(availableNow=True).start())
-    like = L.match_lexical(inputs.messages.limit(0), inputs.seeds, inputs.lexicon, inputs.rules,
-                           inputs.online_labels, weights=weights).result.drop("role")
-    return _finish(spark, query, out, like)
+    return _finish(spark, query, out, LEXICAL_ROWS)
 
 
 def stream_semantic_match(spark: SparkSession, folder: str, output: str | None = None,
@@ -231,6 +238,4 @@ def stream_semantic_match(spark: SparkSession, folder: str, output: str | None =
     query = (message_stream(spark, _source(folder)).writeStream
              .foreachBatch(_batch_writer(out, score))
              .option("checkpointLocation", ck).trigger(availableNow=True).start())
-    like = SM.match_semantic(inputs.messages.limit(0), inputs.seeds, inputs.word_vectors,
-                             vocabulary=vocab).result
-    return _finish(spark, query, out, like)
+    return _finish(spark, query, out, SEMANTIC_ROWS)
