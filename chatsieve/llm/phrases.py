@@ -2,9 +2,10 @@
 
 Phrases are counted length by length.  A phrase can only be frequent if both of
 its parts one word shorter are, so a task counts nothing else, and after word
-pairs only the parts of the texts that can hold longer phrases are read.  It counts in a trie over the first words whose leaves are hash
-tables, and writes whole subtrees as sorted runs when the trie grows too large.
-Spark merges the runs of each pair of first words.
+pairs only the parts of the texts that can hold longer phrases are read.  A task
+counts in a trie over the first words whose leaves are hash tables, and writes
+whole subtrees as sorted runs when the trie grows too large.  Spark merges the
+runs of each first word.
 """
 
 from __future__ import annotations
@@ -42,7 +43,10 @@ FOLD = bytes(CUT[0] if c in PIECE_ENDS else c for c in range(256))
 # frequent one are counted needlessly and then dropped by their count.
 FILTER_BITS = 27
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-COUNTED = "lang string, prefix string, rest string, n long"
+# Phrases are merged by their first word.  The second word's hash deals them to
+# this many parts, as one word can begin a large share of all phrases.
+PARTS = 16
+COUNTED = "lang string, first string, part int, rest string, n long"
 
 
 class PhraseTrie:
@@ -164,9 +168,9 @@ def frequent_filter(phrases: DataFrame, length: int) -> np.ndarray:
 
 def count_phrases(texts: DataFrame, length: int, shorter: DataFrame | None = None,
                   room: int = TRIE_ENTRIES) -> DataFrame:
-    """``lang, prefix, rest, n``: occurrences of the phrases of ``length`` words
+    """``lang, first, part, rest, n``: occurrences of the phrases of ``length`` words
     in ``texts`` (``lang, text`` in UTF-8, no nulls), of those whose two parts in ``shorter``
-    (``lang, phrase``) are frequent.  ``prefix`` holds the first two words.  A
+    (``lang, phrase``) are frequent.  ``first`` holds the first word and ``rest`` the others.  A
     task holds about ``room`` phrases and words at once.
 
     Single words come with one more row per language, of null words, that holds
@@ -174,21 +178,21 @@ def count_phrases(texts: DataFrame, length: int, shorter: DataFrame | None = Non
     """
     known = None if shorter is None else texts.sparkSession.sparkContext.broadcast(frequent_filter(shorter, length - 1))
 
-    def batch_of(langs, prefixes, rests, counts) -> pa.RecordBatch:
+    def batch_of(langs, firsts, parts, rests, counts) -> pa.RecordBatch:
         text = lambda values: pa.array(values, pa.binary()).cast(pa.string())
-        return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), text(prefixes), text(rests),
-                                           pa.array(counts, pa.int64())], names=["lang", "prefix", "rest", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), text(firsts), pa.array(parts, pa.int32()), text(rests),
+                                           pa.array(counts, pa.int64())], names=["lang", "first", "part", "rest", "n"])
 
     def rows(words: TaskWords, runs) -> Iterator[pa.RecordBatch]:
-        langs, names = pa.array(words.langs), pa.array(words.names)
+        langs, names, parts = pa.array(words.langs), pa.array(words.names), np.array(words.hashes) % np.uint64(PARTS)
         for phrases, counts in runs:
             for start in range(0, len(phrases), 50_000):
                 some = phrases[start:start + 50_000]
-                ids = [pa.array((some >> WORD_BITS * i & (1 << WORD_BITS) - 1).astype("int64"))
-                       for i in reversed(range(length))]
-                columns = [names.take(i) for i in ids]
-                joined = lambda part: pc.binary_join_element_wise(*part, b" ") if part else pa.repeat(b"", len(some))
-                yield batch_of(langs.take(ids[0]), joined(columns[:2]), joined(columns[2:]), counts[start:start + 50_000])
+                ids = [(some >> WORD_BITS * i & (1 << WORD_BITS) - 1).astype("int64") for i in reversed(range(length))]
+                first, *others = (names.take(pa.array(i)) for i in ids)
+                rest = pc.binary_join_element_wise(*others, b" ") if others else pa.repeat(b"", len(some))
+                yield batch_of(langs.take(pa.array(ids[0])), first, parts[ids[min(1, length - 1)]].astype("int32"), rest,
+                               counts[start:start + 50_000])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, totals, words = PhraseTrie(length), Counter(), TaskWords()
@@ -205,7 +209,7 @@ def count_phrases(texts: DataFrame, length: int, shorter: DataFrame | None = Non
                 words = TaskWords()
         yield from rows(words, trie.take(0))
         empty = [None] * len(totals)
-        yield batch_of(list(totals), empty, empty, list(totals.values()))
+        yield batch_of(list(totals), empty, empty, empty, list(totals.values()))
 
     def packed(words: TaskWords, ids: np.ndarray) -> np.ndarray:
         """The phrases to count, each as one number."""
@@ -218,8 +222,8 @@ def count_phrases(texts: DataFrame, length: int, shorter: DataFrame | None = Non
         parts = (ids[places + i].astype("int64" if length < 3 else object) for i in range(length))
         return reduce(lambda done, word: (done << WORD_BITS) + word, parts)
 
-    return (texts.mapInArrow(count, COUNTED).repartition("lang", "prefix")
-            .groupBy("lang", "prefix", "rest").agg(F.sum("n").alias("n")))
+    return (texts.mapInArrow(count, COUNTED).repartition("lang", "first", "part")
+            .groupBy("lang", "first", "part", "rest").agg(F.sum("n").alias("n")))
 
 
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[str, bytes]]]:
@@ -259,11 +263,11 @@ def frequent_phrases(texts: DataFrame, least: int, longest: int) -> tuple[DataFr
     texts = texts.select(F.coalesce("lang", F.lit("und")).alias("lang"),
                          F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     for length in range(1, longest + 1):
-        counted = saved(count_phrases(texts, length, shorter).where(f"n >= {least} or prefix is null"))
+        counted = saved(count_phrases(texts, length, shorter).where(f"n >= {least} or first is null"))
         if totals is None:
-            totals = counted.where("prefix is null").select("lang", F.col("n").alias("total"))
-        phrase = F.concat("prefix", F.when(F.col("rest") != "", F.concat(F.lit(" "), "rest")).otherwise(""))
-        shorter = counted.where("prefix is not null").select(
+            totals = counted.where("first is null").select("lang", F.col("n").alias("total"))
+        phrase = F.concat("first", F.when(F.col("rest") != "", F.concat(F.lit(" "), "rest")).otherwise(""))
+        shorter = counted.where("first is not null").select(
             "lang", F.lit(length).alias("length"), phrase.alias("phrase"), "n")
         found.append(shorter)
         if shorter.isEmpty():
