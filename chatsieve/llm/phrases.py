@@ -2,9 +2,10 @@
 
 Phrases are counted length by length.  A phrase can only be frequent if both of
 its parts one word shorter are, so a task counts nothing else, and after word
-pairs only the parts of the texts that can hold longer phrases are read.  It counts in a trie over the first words whose leaves are hash
-tables, and writes whole subtrees as sorted runs when the trie grows too large.
-Spark merges the runs of each pair of first words.
+pairs only the parts of the texts that can hold longer phrases are read.  A task
+counts in a trie over the first words whose leaves are hash tables, and writes
+whole subtrees as sorted runs when the trie grows too large.  Spark merges the
+runs of each pair of first words.
 """
 
 from __future__ import annotations
