@@ -21,8 +21,9 @@ HIDDEN = set("script style template noscript head title svg math canvas object i
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark "
              "q s samp small span strike strong sub sup time tt u var wbr br".split())
-# Elements that never hold main text, and words in a class, id or role that say
-# the same of any other element.
+# Elements that never hold main text, and words that say the same of an element in
+# its class, id or role.  A name counts if all its words are listed here, so
+# "share-links" does and "market-share" doesn't.
 CHROME = set("nav aside footer form menu dialog".split())
 CHROME_WORDS = set(
     "ad ads advert adverts advertisement sponsored sponsor promo banner cookie cookies consent "
@@ -30,8 +31,21 @@ CHROME_WORDS = set(
     "masthead toolbar share sharing social related newsletter subscribe pagination pager "
     "contentinfo complementary search".split())
 COMMENT_WORDS = set("comment comments commentlist disqus replies respond".split())
+LAYOUT_WORDS = set(
+    "area bar block bottom box button buttons container content form global group icons inner item "
+    "left link links list main module outer overlay page panel posts primary right secondary section "
+    "signup site slot stories text thread top unit user widget wrap wrapper".split())
+NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+PARAGRAPHS = set("p h1 h2 blockquote pre".split())
 
-MAIN, PLAIN, WRAPPER, OTHER = 2, 1, 0, -1  # a wrapper's own text is no main text; an article in it may be
+# The places of a block.  A wrapper's own text is no main text; an article in it may be.
+MAIN, PARAGRAPH, PLAIN, WRAPPER, OTHER = 3, 2, 1, 0, -1
+
+
+def says(names: list[str], wanted: set[str]) -> bool:
+    """Whether a name consists of wanted words and words of page layout."""
+    parts = [{w.lower() for w in NAME_WORD.findall(name)} for name in names]
+    return any(p & wanted and p <= wanted | LAYOUT_WORDS for p in parts)
 
 
 class BlockParser(HTMLParser):
@@ -73,13 +87,16 @@ class BlockParser(HTMLParser):
             self.handle_endtag(tag)
 
     def place_in(self, tag, attrs) -> int:
-        words = {w for name, value in attrs if name in ("class", "id", "role") and value
-                 for w in re.split(r"[^a-z]+", value.lower())}
-        if self.place == OTHER or tag in CHROME or words & COMMENT_WORDS:
+        names = [n for name, value in attrs if name in ("class", "id", "role") and value for n in value.split()]
+        if self.place == OTHER or tag in CHROME or says(names, COMMENT_WORDS):
             return OTHER
-        if words & CHROME_WORDS or tag == "header" and self.place != MAIN:
+        if says(names, CHROME_WORDS) or tag == "header" and self.place != MAIN:
             return OTHER if self.place == MAIN else WRAPPER
-        return MAIN if tag in ("article", "main") or "main" in words and tag != "header" else self.place
+        if tag in ("article", "main") or "main" in names and tag != "header":
+            return MAIN
+        if self.place in (PLAIN, PARAGRAPH):
+            return PARAGRAPH if tag in PARAGRAPHS else PLAIN
+        return self.place
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
@@ -121,19 +138,25 @@ def features(blocks: list[tuple[int, str, int]]) -> np.ndarray:
 
 # Invented example blocks: the features in the order above, then 1 for main text.
 LABELLED_BLOCKS = np.array([
-    # inside an article: headings, paragraphs of any length, quotes, single links
-    (2, 8, 0.0, 6, 0.1, 60, 0.0, 1), (2, 1, 0.0, 40, 0.0, 35, 0.0, 1), (2, 60, 0.0, 8, 0.0, 45, 0.1, 1),
-    (2, 3, 0.0, 1, 0.0, 2, 0.0, 1), (2, 120, 0.2, 60, 0.0, 0, 0.0, 1), (2, 2, 0.0, 0, 0.0, 0, 0.0, 1),
-    (2, 15, 0.6, 50, 0.0, 30, 0.1, 1), (2, 4, 1.0, 45, 0.0, 50, 0.0, 1), (2, 5, 1.0, 70, 0.1, 4, 0.0, 1),
-    (2, 1, 0.0, 1, 1.0, 12, 0.0, 1), (2, 30, 0.0, 12, 0.9, 3, 1.0, 1), (2, 6, 1.0, 2, 0.0, 80, 0.0, 1),
-    (2, 7, 0.0, 50, 0.0, 4, 1.0, 1), (2, 15, 0.0, 6, 1.0, 5, 1.0, 1), (2, 1, 0.0, 20, 0.0, 3, 1.0, 1),
-    # inside an article: lists of links to other pages
-    (2, 4, 1.0, 5, 1.0, 6, 1.0, 0), (2, 6, 1.0, 4, 1.0, 3, 1.0, 0), (2, 9, 1.0, 7, 1.0, 8, 1.0, 0),
-    # pages without an article element: text, headings above it, short lines in it
-    (1, 45, 0.0, 5, 0.0, 60, 0.0, 1), (1, 80, 0.1, 40, 0.0, 3, 1.0, 1), (1, 25, 0.0, 30, 0.1, 20, 0.0, 1),
-    (1, 14, 0.0, 4, 0.9, 50, 0.0, 1), (1, 6, 0.0, 2, 1.0, 55, 0.0, 1), (1, 4, 0.0, 40, 0.0, 45, 0.0, 1),
-    (1, 9, 0.1, 35, 0.0, 28, 0.0, 1), (1, 18, 0.2, 22, 0.0, 0, 0.0, 1), (1, 3, 0.0, 1, 1.0, 30, 0.0, 1),
-    # pages without an article element: menus, labels, copyright lines
+    # inside an article: headings, paragraphs of any length, links and lists of references
+    (3, 8, 0.0, 6, 0.1, 60, 0.0, 1), (3, 1, 0.0, 40, 0.0, 35, 0.0, 1), (3, 60, 0.0, 8, 0.0, 45, 0.1, 1),
+    (3, 3, 0.0, 1, 0.0, 2, 0.0, 1), (3, 120, 0.2, 60, 0.0, 0, 0.0, 1), (3, 2, 0.0, 0, 0.0, 0, 0.0, 1),
+    (3, 15, 0.6, 50, 0.0, 30, 0.1, 1), (3, 4, 1.0, 45, 0.0, 50, 0.0, 1), (3, 5, 1.0, 70, 0.1, 4, 0.0, 1),
+    (3, 1, 0.0, 1, 1.0, 12, 0.0, 1), (3, 30, 0.0, 12, 0.9, 3, 1.0, 1), (3, 6, 1.0, 2, 0.0, 80, 0.0, 1),
+    (3, 4, 1.0, 5, 1.0, 6, 1.0, 1), (3, 6, 1.0, 4, 1.0, 3, 1.0, 1), (3, 1, 1.0, 1, 1.0, 1, 1.0, 1),
+    (3, 12, 1.0, 9, 1.0, 10, 1.0, 1), (3, 2, 1.0, 0, 0.0, 3, 1.0, 1), (3, 25, 0.8, 12, 0.9, 14, 1.0, 1),
+    # paragraphs and titles outside an article element, whatever is beside them
+    (2, 45, 0.0, 5, 0.0, 60, 0.0, 1), (2, 80, 0.1, 40, 0.0, 3, 1.0, 1), (2, 25, 0.0, 3, 1.0, 2, 1.0, 1),
+    (2, 14, 0.0, 4, 0.9, 50, 0.0, 1), (2, 6, 0.0, 2, 1.0, 3, 1.0, 1), (2, 1, 0.0, 1, 1.0, 1, 1.0, 1),
+    (2, 4, 0.0, 40, 0.0, 45, 0.0, 1), (2, 60, 0.0, 1, 0.0, 3, 1.0, 1), (2, 5, 0.0, 2, 1.0, 0, 0.0, 1),
+    (2, 9, 0.4, 35, 0.0, 28, 0.0, 1), (2, 18, 0.3, 22, 0.0, 0, 0.0, 1), (2, 2, 0.0, 0, 0.0, 0, 0.0, 1),
+    # paragraphs that are only links
+    (2, 4, 1.0, 5, 1.0, 3, 1.0, 0), (2, 2, 0.9, 30, 0.0, 1, 1.0, 0), (2, 9, 1.0, 12, 1.0, 0, 0.0, 0),
+    # other blocks outside an article element: long texts, and short lines among texts
+    (1, 45, 0.0, 5, 0.0, 60, 0.0, 1), (1, 80, 0.1, 1, 1.0, 3, 1.0, 1), (1, 25, 0.0, 2, 1.0, 1, 1.0, 1),
+    (1, 14, 0.0, 4, 0.9, 50, 0.0, 1), (1, 60, 0.0, 1, 0.0, 2, 1.0, 1), (1, 4, 0.0, 40, 0.0, 45, 0.0, 1),
+    (1, 9, 0.1, 35, 0.0, 28, 0.0, 1), (1, 18, 0.2, 22, 0.0, 0, 0.0, 1), (1, 13, 0.0, 0, 0.0, 4, 1.0, 1),
+    # menus, labels and copyright lines outside an article element
     (1, 1, 1.0, 1, 1.0, 1, 1.0, 0), (1, 2, 1.0, 0, 0.0, 3, 1.0, 0), (1, 3, 0.9, 40, 0.0, 2, 1.0, 0),
     (1, 12, 1.0, 9, 1.0, 10, 1.0, 0), (1, 25, 0.8, 12, 0.9, 14, 1.0, 0), (1, 5, 0.0, 2, 1.0, 1, 1.0, 0),
     (1, 6, 0.0, 3, 1.0, 0, 0.0, 0), (1, 2, 0.0, 4, 0.0, 3, 0.0, 0), (1, 4, 0.5, 2, 0.0, 2, 1.0, 0),
