@@ -1,8 +1,12 @@
 """Finding passages of benchmark items in documents, also edited ones.
 
-The word trigrams of the items are seeds.  A document that holds a seed is
-aligned with the seed's item around that place (Smith-Waterman over words),
-unless it shares too few words with the item there for a sufficient score.
+Pairs of adjacent words of an item are seeds.  An alignment (Smith-Waterman over
+words) with the score S leaves at least S - 1 of the item's pairs intact, since
+each edit breaks one at most.  So the rarest pairs of an item are enough: as many
+as make sure that a sufficient alignment holds one of them.  A document that holds
+a seed is aligned with the seed's item around that place, unless it shares too few
+words with the item there for a sufficient score.
+
 The items are a stated set of queries: they are handled in blocks of bounded
 size, each of which is sent to all tasks and held against all documents.
 """
@@ -13,27 +17,33 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.llm.common import map_texts, read_table
 
-SEED_WORDS = 3
-BLOCK_WORDS = 200_000  # of items sent to the tasks at once
+BLOCK_WORDS = 1_000_000  # of items sent to the tasks at once
 MATCH, MISMATCH, GAP = 1, -1, -1
-LEAST_SCORE = 0.5      # of the score of a whole, unchanged copy
+LEAST_SCORE = 0.5        # of the score of a whole, unchanged copy
+LEAST_WORDS = 3          # fewer equal words than these are no copy, however short the item
 
 # ASCII letters in lower case and digits stay, other ASCII characters part words.
 WORD_BYTES = bytes(c if c > 127 or chr(c).isdigit() or chr(c).islower() else c + 32 if chr(c).isupper() else 32
                    for c in range(256))
 
 
+def least_score(n_words):
+    """The alignment score from which a passage is a copy of an item."""
+    return np.maximum(np.ceil(LEAST_SCORE * n_words).astype(np.int64), LEAST_WORDS)
+
+
 def words_of(text: bytes) -> list[bytes]:
     return text.translate(WORD_BYTES).split()
 
 
 class Items:
-    """A block of benchmark items, indexed by word trigram."""
+    """A block of benchmark items, indexed by pairs of adjacent words."""
 
     def __init__(self, items: list[tuple[object, bytes]]):
         lists = [words_of(text) for _, text in items]
@@ -55,9 +65,20 @@ class Items:
         return np.fromiter((get(w, 0) for w in words), np.int64, len(words))
 
     def codes(self, words: np.ndarray) -> np.ndarray:
-        """A number for each trigram; 0 where a word is in no item."""
-        a, b, c = words[:-2], words[1:-1], words[2:]
-        return np.where((a > 0) & (b > 0) & (c > 0), (a * self.width + b) * self.width + c, 0)
+        """A number for each pair of words; 0 where a word is in no item."""
+        a, b = words[:-1], words[1:]
+        return np.where((a > 0) & (b > 0), a * self.width + b, 0)
+
+    def keep_rarest(self, times: np.ndarray):
+        """Keep the seeds that are needed of each item, given how often each
+        of the ``distinct`` pairs occurs in the documents."""
+        lengths = np.array([len(ws) for ws in self.words])
+        order = np.lexsort((times[np.searchsorted(self.distinct, self.code)], self.item))
+        owner = self.item[order]
+        rank = np.arange(len(order)) - np.searchsorted(owner, owner)
+        kept = np.sort(order[rank < (lengths - least_score(lengths) + 1)[owner]])
+        self.code, self.item, self.at = self.code[kept], self.item[kept], self.at[kept]
+        self.distinct = np.unique(self.code)
 
 
 def present(codes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -112,24 +133,24 @@ def leaks_in(words: np.ndarray, block: Items) -> list[tuple[object, float, int,
     out = []
     for k in np.unique(item):
         own = block.words[k]
-        slack = len(own) // 4 + 2
+        least, slack = int(least_score(len(own))), len(own) // 4 + 2
+        reach = len(own) - least  # the most words that a sufficient copy can have too many
         starts = np.unique(start[item == k])
         # Neighbouring places of the same item are one passage, unless it grows far too long.
         groups = np.split(starts, np.nonzero(np.diff(starts) > slack)[0] + 1)
-        spans = [(max(0, a - slack), min(len(words), a + len(own) + 2 * slack))
+        spans = [(max(0, a - reach), min(len(words), a + slack + len(own) + reach))
                  for g in groups for a in range(int(g[0]), int(g[-1]) + 1, slack)]
         # An alignment that good pairs at least as many equal words as its score.
         bag, times_in = block.bags[k]
         place = np.searchsorted(bag, words).clip(max=len(bag) - 1)
         place[bag[place] != words] = len(bag)
         shared = lambda a, b: np.minimum(np.bincount(place[a:b], minlength=len(bag) + 1)[:-1], times_in).sum()
-        spans = [(a, b) for a, b in spans if shared(a, b) >= LEAST_SCORE * len(own)]
+        spans = [(a, b) for a, b in spans if shared(a, b) >= least]
         if spans:
             found = align([words[a:b] for a, b in spans], own)
             top = int(found[:, 0].argmax())
-            score = found[top, 0] / (MATCH * len(own))
-            if score >= LEAST_SCORE:
-                out.append((block.ids[k], float(score), int(spans[top][0] + found[top, 1]),
+            if found[top, 0] >= least:
+                out.append((block.ids[k], float(found[top, 0] / len(own)), int(spans[top][0] + found[top, 1]),
                             int(spans[top][0] + found[top, 2])))
     return out
 
@@ -148,13 +169,36 @@ def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
         yield Items(held)
 
 
+def count_pairs(docs: DataFrame, block: Items) -> np.ndarray:
+    """How often each distinct pair of a block occurs in all documents."""
+    sent = docs.sparkSession.sparkContext.broadcast(block)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items = sent.value
+        times = np.zeros(len(items.distinct), np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                codes = items.codes(items.number(words_of(text.as_py() or b"")))
+                found = np.searchsorted(items.distinct, codes[present(codes, items.distinct)])
+                np.add.at(times, found, 1)
+        place = np.nonzero(times)[0]
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(times[place])], names=["place", "times"])
+
+    counts = (docs.select(F.col("text").cast("binary")).mapInArrow(count, "place long, times long")
+              .groupBy("place").agg(F.sum("times").alias("times")).toPandas())
+    times = np.zeros(len(block.distinct), np.int64)
+    times[counts["place"].to_numpy(np.int64)] = counts["times"]
+    sent.destroy()
+    return times
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item: ``doc_id, text_hash`` and ``leaks``,
     an array of ``item_id, score, start, end`` (words of the document).
 
     ``score`` is the alignment's share of that of an unchanged copy, at least
     ``LEAST_SCORE``.  Null texts hold nothing; items with fewer than three words
-    have no seed and match nothing.  Repeated rows and null ids stay.  A document
+    match nothing, as chance brings such texts forth.  Repeated rows and null ids stay.  A document
     has one row for each block of items that it matches.
     """
     spark = docs.sparkSession
@@ -162,6 +206,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     named = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
 
     def against(block: Items) -> DataFrame:
+        block.keep_rarest(count_pairs(docs, block))
         sent = spark.sparkContext.broadcast(block)
 
         def make():
@@ -187,7 +232,9 @@ def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with their columns unchanged."""
+    """The documents that hold no benchmark item, with their columns unchanged.
+
+    Null and empty texts stay, and so do repeated rows."""
     key = F.struct("doc_id", "text_hash").alias("__row")
     rows = docs.withColumn("__row", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
     return rows.join(find_leaks(docs, benchmark).select(key), "__row", "left_anti").drop("__row")
