@@ -178,9 +178,13 @@ def assess(docs: DataFrame, labels: DataFrame, most_rejected: float = 0.03, erro
 
 
 def cutoffs_for(counted: DataFrame, labels: DataFrame, most_rejected: float, error: float) -> DataFrame:
-    labelled = counted.join(labels.select("doc_id", "quality"), "doc_id") \
-        .withColumnRenamed("__stratum", "stratum")
-    return certified_cutoffs(labelled, most_rejected, error)
+    """The certified cutoffs.  The bounds need independent labels, so a repeated
+    ``doc_id`` is one piece of evidence: the smallest of its rows."""
+    sure = labels.select("doc_id", "quality").where("quality in (0, 1)")
+    labelled = counted.join(sure, "doc_id").withColumnRenamed("__stratum", "stratum")
+    rest = F.struct(*(c for c in labelled.columns if c != "doc_id"))
+    return certified_cutoffs(labelled.groupBy("doc_id").agg(F.min(rest).alias("row")).select("row.*"),
+                             most_rejected, error)
 
 
 def assess_documents(spark: SparkSession, folder: str) -> DataFrame:
