@@ -22,7 +22,7 @@ from chatsieve.llm.common import SLICE_ROWS, bit_table, has_bit, read_table, sav
 from chatsieve.llm.components import connected_components
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-# Bits of the small parity sketch that pairs are compared by before the sets are.
+# Least bits of the small parity sketch that pairs are compared by before the sets are.
 SKETCH_BITS = 1024
 # Blocks are told common or rare by counts in this many slots.
 SLOT_BITS = 16
@@ -57,8 +57,10 @@ def set_hash(shingles: np.ndarray) -> int:
 
 def parity_sketch(shingles: np.ndarray) -> list[int]:
     """Bits, each the parity of the number of shingles that fall on it.  Two
-    sketches differ in no more bits than the sets in shingles."""
-    ones = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype("int64"), minlength=SKETCH_BITS) % 2
+    sketches differ in no more bits than the sets in shingles.  There are more
+    bits than shingles, a power of two, so that large sets are told apart too."""
+    size = max(SKETCH_BITS, 1 << len(shingles).bit_length())
+    ones = np.bincount((shingles % np.uint64(size)).astype("int64"), minlength=size) % 2
     return np.packbits(ones.astype("uint8")).view("int64").tolist()
 
 
@@ -156,8 +158,15 @@ def per_set(docs: DataFrame, shingle_words: int, schema: str, values) -> DataFra
     return docs.select(F.col("text").cast("binary")).mapInArrow(run, schema)
 
 
+def folded(sketch: Column, other: Column) -> Column:
+    """The sketch, brought to the length of ``other`` if that is half as long."""
+    half = F.size(other)
+    return F.when(F.size(sketch) > half, F.zip_with(
+        F.slice(sketch, 1, half), F.slice(sketch, half + 1, half), lambda x, y: x.bitwiseXOR(y))).otherwise(sketch)
+
+
 def differing_bits(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    return F.aggregate(F.zip_with(folded(a, b), folded(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
 
 
 def close(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -172,10 +181,8 @@ def close(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "total"))
 
 
-def similar(pairs: DataFrame, sets_of, percent: int) -> DataFrame:
+def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the ``close`` pairs whose shingles agree enough."""
-    pairs = saved(pairs)
-    sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("node")))
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"shingles_{name}"))
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return saved(pairs.join(side("a"), "a").join(side("b"), "b")
@@ -187,12 +194,15 @@ def find_links(keys: DataFrame, nodes: DataFrame, sets_of, percent: int) -> Data
     connected.
 
     First, each set is compared with a few others only: with the holder that comes
-    first for most of its keys, once in order of how many holders a set's own keys
-    have, and in two random orders.  That joins groups of many near
-    copies, which often resemble their origin more than each other, without
-    listing their pairs.  Then all pairs that share a key and are still in
-    different components are compared.
+    first for most of its keys, in order of how many holders a set's own keys
+    have, and then, if that leaves them apart, in two random orders.  That joins
+    groups of many near copies, which often resemble their origin more than each
+    other, without listing their pairs.  Then all pairs that share a key and are
+    still in different components are compared.
     """
+    def sets_in(pairs: DataFrame) -> DataFrame:
+        return sets_of(pairs.select(F.explode(F.array("a", "b")).alias("node")))
+
     holders = Window.partitionBy("key")
     shared = saved(keys.withColumn("low", F.min("node").over(holders)).withColumn("high", F.max("node").over(holders))
                    .withColumn("holders", F.count(F.lit(1)).over(holders))
@@ -202,9 +212,15 @@ def find_links(keys: DataFrame, nodes: DataFrame, sets_of, percent: int) -> Data
     first = [F.min(F.struct(place.alias("place"), "node")).over(holders).alias(f"first{i}") for i, place in enumerate(places)]
     chosen = shared.join(central, "node").select("node", *first).groupBy("node").agg(
         F.array(*(F.mode(f"first{i}.node", True) for i in range(len(places)))).alias("firsts"))
-    pairs = chosen.select("node", F.explode("firsts").alias("first")).where("node <> first").select(
-        F.least("node", "first").alias("a"), F.greatest("node", "first").alias("b"))
-    links = similar(close(pairs, nodes, percent), sets_of, percent)
+    pairs = saved(chosen.select("node", F.posexplode("firsts").alias("turn", "first")).where("node <> first").select(
+        F.least("node", "first").alias("a"), F.greatest("node", "first").alias("b"), "turn"))
+    near = saved(close(pairs.select("a", "b"), nodes, percent).join(pairs.groupBy("a", "b").agg(F.min("turn").alias("turn")), ["a", "b"]))
+    sets = sets_in(near)
+    links = similar(near.where("turn = 0"), sets, percent)
+    root = connected_components(links)
+    apart = (near.where("turn > 0").join(root.toDF("a", "root_a"), "a", "left").join(root.toDF("b", "root_b"), "b", "left")
+             .where(~F.coalesce(F.col("root_a") == F.col("root_b"), F.lit(False))))
+    links = links.union(similar(apart.select("a", "b", "total"), sets, percent))
 
     rooted = shared.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     left = saved(rooted.withColumn("low", F.min("root").over(holders)).withColumn("high", F.max("root").over(holders))
@@ -212,7 +228,8 @@ def find_links(keys: DataFrame, nodes: DataFrame, sets_of, percent: int) -> Data
     other = left.select("key", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("root").alias("root_b"))
     pairs = (left.withColumnRenamed("node", "a").join(other, "key").where("a < b and root <> root_b")
              .where(100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b")).select("a", "b"))
-    return links.union(similar(close(pairs, nodes, percent), sets_of, percent))
+    near = saved(close(pairs, nodes, percent))
+    return links.union(similar(near, sets_in(near), percent))
 
 
 def group_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

@@ -99,3 +99,12 @@ def test_odd_rows(odd_documents, no_documents):
     assert {r.component_id for r in found if r.doc_id in (1, None)} >= {1}
     assert {r.component_id for r in found if r.doc_id in (3, 4, 5)} == {3, 4, 5}
     assert J.group_similar(no_documents).count() == 0
+
+
+def test_large_sets_are_told_apart_by_their_sketches(spark):
+    values = np.random.default_rng(3).integers(0, 2 ** 63, 12_000).astype("uint64")
+    sets = {1: values[:4000], 2: values[:4200], 3: values[2000:6200]}
+    nodes = spark.createDataFrame([(n, len(s), J.parity_sketch(np.sort(s))) for n, s in sets.items()],
+                                  "node long, size long, sketch array<long>")
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3)], "a long, b long")
+    assert [(r.a, r.b) for r in J.close(pairs, nodes, 80).collect()] == [(1, 2)]
