@@ -56,9 +56,9 @@ def match_quality(crossed: DataFrame, thresholds_pct: range = range(0, 100, 10))
 def matched_message_keywords(found: L.LexicalMatch, messages: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Weigh the words of the messages matched to each label as the keyword
     job weighs those of its seeds, and tell which are in the lexicon."""
-    top = found.result.where((F.col("role") == "message") & (F.col("score_1") > 0)).select(
-        *I.DOC_COLS, F.col("label_1").alias("label"))
-    texts = top.join(found.docs, I.DOC_COLS)
+    best = F.try_element_at("slots", F.lit(1))
+    texts = found.found.where((F.col("role") == "message") & (best["score"] > 0)).select(
+        "text", "copies", best["label"].alias("label"))
     counts = C.materialize(C.exploded_words(texts, ["label", "copies"], keep_empty=False)
                            .groupBy("label", "word").agg(F.sum("copies").alias("seed_tf")))
     corpus_counts = C.term_counts(messages, keep_empty=False, out="corpus_tf")
