@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from chatsieve.operators import corpus as C
 from chatsieve.plans import semantic
 
 
+def test_words_are_counted_inside_the_row(spark):
+    texts = ["b a b  a c ", "", "  ", "x", "a a a", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    found = C.word_postings(docs, ["id"])
+    want = {(i, w, n) for i, t in enumerate(texts) if t and t.strip() for w, n in Counter(t.rstrip(" ").split(" ")).items()}
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_message_vectors_are_not_stored(spark, monkeypatch):
     stored, store = [], C.materialize
     monkeypatch.setattr(C, "materialize", lambda df: stored.append(set(df.columns)) or store(df))
