@@ -7,7 +7,10 @@ import random
 from pyspark.sql import functions as F
 
 from chatsieve.operators import best_seeds as B
+from chatsieve.operators import corpus as C
+from chatsieve.operators import index as I
 from chatsieve.operators import ranking as R
+from chatsieve.operators import similarity as S
 from chatsieve.plans import lexical
 
 
@@ -31,8 +34,14 @@ def match(spark):
                                  table([("x",), ("y",), ("é",)], "label string"))
 
 
+def joined_pairs(found):
+    """All pairs, found by a join of documents and seeds by word."""
+    return S.lexical_pairs(I.doc_postings(C.materialize(found.docs), found.lexicon),
+                           I.seed_postings(found.online_seeds, found.lexicon), found.online_seeds, found.weights)
+
+
 def slots_of_all_pairs(found):
-    pairs = R.repeat_pairs(found.pairs(), 3)
+    pairs = R.repeat_pairs(joined_pairs(found), 3)
     best = R.top_k(pairs, lexical.DOC_KEY, R.lexical_order(), 3)
     return {(r.user_id, r.msg_id, r.text, r.slot, r.seed_id, r.n_shared, round(r.score, 9)) for r in best.collect()}
 
@@ -47,6 +56,17 @@ def test_best_seeds_equal_those_of_all_pairs(spark, monkeypatch):
         assert got == slots_of_all_pairs(found)
 
 
+def test_all_pairs_equal_joined_postings(spark, monkeypatch):
+    for size in (200_000, 150):
+        monkeypatch.setattr(B, "SEEDS_PER_INDEX", size)
+        found = match(spark)
+        pairs = found.pairs()
+        rows = lambda df: sorted((r.role, r.user_id, r.msg_id, r.text, r.copies, r.seed_id, r.label, r.mult, r.n_shared,
+                                  round(r.jaccard, 9), round(r.score, 9)) for r in df.collect())
+        assert rows(pairs) == rows(joined_pairs(found))
+        assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_matching_shuffles_no_pairs(spark):
     plan = match(spark).result._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(role") == 1
