@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from chatsieve.operators import best_seeds as B
@@ -71,3 +74,14 @@ def test_matching_shuffles_no_pairs(spark):
     plan = match(spark).result._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(role") == 1
     assert "Window" not in plan
+
+
+def test_few_seeds_are_scored_word_by_word(monkeypatch):
+    """Made-up seeds that all hold one lexicon word, of which few share more."""
+    seeds = pd.DataFrame({"seed_id": range(5000), "label": "x", "tokens": [["a", f"b{i % 100}", f"c{i}"] for i in range(5000)]})
+    index, scored = B.SeedIndex(seeds, {"a"}, {"a": 0.5}, 3), []
+    monkeypatch.setattr(index, "overlaps", lambda own, *rest: scored.append(len(own)) or B.SeedIndex.overlaps(index, own, *rest))
+    found = index.search(pa.array([["a", "b7", "c107"], ["a", "new"]]), np.array([3, 2])).to_pylist()
+    assert [r["seed_id"] for r in found[1]] == [0, 1, 2]
+    assert found[0][0]["seed_id"] == 107 and {r["n_shared"] for r in found[0][1:]} == {2}
+    assert sum(scored) < 100
