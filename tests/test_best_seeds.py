@@ -85,3 +85,13 @@ def test_few_seeds_are_scored_word_by_word(monkeypatch):
     assert [r["seed_id"] for r in found[1]] == [0, 1, 2]
     assert found[0][0]["seed_id"] == 107 and {r["n_shared"] for r in found[0][1:]} == {2}
     assert sum(scored) < 100
+
+
+def test_documents_are_searched_together(monkeypatch):
+    """Made-up texts: the work in Python does not grow with the number of documents."""
+    seeds = pd.DataFrame({"seed_id": range(3000), "label": "x", "tokens": [["a", f"b{i % 100}", f"c{i}"] for i in range(3000)]})
+    index, calls = B.SeedIndex(seeds, {"a"}, {"a": 0.5}, 3), []
+    monkeypatch.setattr(index, "overlaps", lambda *args: calls.append(1) or B.SeedIndex.overlaps(index, *args))
+    found = index.search(pa.array([["a", f"b{i % 100}", f"c{i}"] for i in range(500)]), np.full(500, 3)).to_pylist()
+    assert [best[0]["seed_id"] for best in found] == list(range(500))
+    assert len(calls) < 10
