@@ -2,8 +2,9 @@
 
 Phrases are counted length by length.  A phrase can only be frequent if both of
 its parts one word shorter are, so a task counts nothing else, and after word
-pairs only the parts of the texts that can hold longer phrases are read.  A task
-counts in a trie over the first words whose leaves are hash tables, and writes
+pairs only the parts of the texts that can hold longer phrases are read.  Most
+word pairs are rare, so pairs are first told apart by counts of short hashes, and
+only those whose hash is frequent are counted themselves.  A task counts in a trie over the first words whose leaves are hash tables, and writes
 whole subtrees as sorted runs when the trie grows too large.  Spark merges the
 runs of each pair of first words.
 """
@@ -14,7 +15,8 @@ from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +45,10 @@ FOLD = bytes(CUT[0] if c in PIECE_ENDS else c for c in range(256))
 # frequent one are counted needlessly and then dropped by their count.
 FILTER_BITS = 27
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# Hashes of word pairs are counted in ranges of 2 ** RANGE_BITS, a task holding
+# about HASH_ENTRIES of them.
+HASH_BITS, RANGE_BITS = 36, 24
+HASH_ENTRIES = 2_000_000
 COUNTED = "lang string, prefix string, rest string, n long"
 
 
@@ -147,8 +153,8 @@ def phrase_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return reduce(lambda done, i: done * FACTOR + hashes[i:i + n], range(1, length), hashes[:n])
 
 
-def filter_places(hashes: np.ndarray) -> np.ndarray:
-    return ((hashes * FACTOR) >> np.uint64(64 - FILTER_BITS)).astype("int64")
+def filter_places(hashes: np.ndarray, bits: int = FILTER_BITS) -> np.ndarray:
+    return ((hashes * FACTOR) >> np.uint64(64 - bits)).astype("int64")
 
 
 def frequent_filter(phrases: DataFrame, length: int) -> np.ndarray:
@@ -163,17 +169,90 @@ def frequent_filter(phrases: DataFrame, length: int) -> np.ndarray:
     return bit_table(phrases.select("lang", "phrase").mapInArrow(places, "place long"), FILTER_BITS)
 
 
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, each with the sum of its counts."""
+    order = np.argsort(keys)
+    keys, starts = np.unique(keys[order], return_index=True)
+    return keys, np.add.reduceat(counts[order], starts) if len(keys) else counts
+
+
+def packed_hashes(hashes: np.ndarray, counts: np.ndarray) -> bytes:
+    """Sorted hashes of one range as differences, and their counts.  Bytes of equal
+    weight stand together, as most high ones are 0 and compress to nothing."""
+    numbers = np.stack([np.diff(hashes, prepend=hashes[0] >> RANGE_BITS << RANGE_BITS), counts]).astype("<u4")
+    return numbers.view("uint8").reshape(2, -1, 4).transpose(0, 2, 1).tobytes()
+
+
+def unpacked_hashes(block: bytes, range_: int) -> np.ndarray:
+    """The hashes and counts of ``packed_hashes``, as two rows."""
+    planes = np.frombuffer(block, "uint8").reshape(2, 4, -1).transpose(0, 2, 1)
+    numbers = np.ascontiguousarray(planes).view("<u4")[:, :, 0].astype("int64")
+    numbers[0] = numbers[0].cumsum() + (range_ << RANGE_BITS)
+    return numbers
+
+
+def likely_pairs(texts: DataFrame, words: DataFrame, least: int, room: int = HASH_ENTRIES) -> np.ndarray:
+    """The table of bits that tells word pairs that can occur ``least`` times or
+    more in ``texts``, given the frequent ``words``.  Pairs that share a hash are
+    counted together, so it holds every frequent pair and few others."""
+    known = texts.sparkSession.sparkContext.broadcast(frequent_filter(words, 1))
+
+    def ranges(hashes: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        found, starts = np.unique(hashes >> RANGE_BITS, return_index=True)
+        ends = [*starts[1:], len(hashes)]
+        counts = np.minimum(counts, least)
+        blocks = [packed_hashes(hashes[a:b], counts[a:b]) for a, b in zip(starts, ends)]
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(blocks, pa.binary())], names=["range", "block"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, new, size = TaskWords(), [], 0
+        none = np.zeros(0, "int64")
+        hashes, counts = none, none
+        for texts in slices(batches):
+            ids = np.concatenate([[0], *(words.ids(*row) for row in texts)])
+            frequent = words.frequent(ids, known.value, 1)
+            pairs = phrase_hashes(np.array(words.hashes)[ids], 2)[frequent[:-1] & frequent[1:]]
+            new.append(filter_places(pairs, HASH_BITS))
+            size += len(pairs)
+            if size > room:
+                hashes, counts = summed(np.concatenate([hashes, *new]), np.concatenate([counts, np.ones(size, "int64")]))
+                new, size = [], 0
+                if len(hashes) > room:
+                    yield from ranges(hashes, counts)
+                    hashes, counts = none, none
+            if len(words.names) > TRIE_ENTRIES:
+                words = TaskWords()
+        yield from ranges(*summed(np.concatenate([hashes, *new]), np.concatenate([counts, np.ones(size, "int64")])))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(zip(*(c.to_pylist() for c in batch.columns)) for batch in batches)
+        for range_, blocks in groupby(rows, itemgetter(0)):
+            hashes, counts = summed(*np.concatenate([unpacked_hashes(block, range_) for _, block in blocks], axis=1))
+            places = np.unique(hashes[counts >= least] >> HASH_BITS - FILTER_BITS)
+            if len(places):
+                yield pa.RecordBatch.from_arrays([pa.array(places)], names=["place"])
+
+    merged = (texts.mapInArrow(count, "range long, block binary").repartition("range").sortWithinPartitions("range")
+              .mapInArrow(merge, "place long"))
+    return bit_table(merged, FILTER_BITS)
+
+
 def count_phrases(texts: DataFrame, length: int, shorter: DataFrame | None = None,
-                  room: int = TRIE_ENTRIES) -> DataFrame:
+                  room: int = TRIE_ENTRIES, likely: np.ndarray | None = None) -> DataFrame:
     """``lang, prefix, rest, n``: occurrences of the phrases of ``length`` words
     in ``texts`` (``lang, text`` in UTF-8, no nulls), of those whose two parts in ``shorter``
-    (``lang, phrase``) are frequent.  ``prefix`` holds the first two words.  A
-    task holds about ``room`` phrases and words at once.
+    (``lang, phrase``) are frequent, or of those that the table of bits ``likely``
+    tells.  ``prefix`` holds the first two words.  A task holds about ``room``
+    phrases and words at once.
 
     Single words come with one more row per language, of null words, that holds
     the number of all words.
     """
-    known = None if shorter is None else texts.sparkSession.sparkContext.broadcast(frequent_filter(shorter, length - 1))
+    if likely is None and shorter is not None:
+        likely, known_length = frequent_filter(shorter, length - 1), length - 1
+    else:
+        known_length = length
+    known = None if likely is None else texts.sparkSession.sparkContext.broadcast(likely)
 
     def batch_of(langs, prefixes, rests, counts) -> pa.RecordBatch:
         text = lambda values: pa.array(values, pa.binary()).cast(pa.string())
@@ -213,8 +292,9 @@ def count_phrases(texts: DataFrame, length: int, shorter: DataFrame | None = Non
         if known is None:
             wanted = reduce(np.logical_and, (ids[i:len(ids) - length + 1 + i] > 0 for i in range(length)))
         else:
-            frequent = words.frequent(ids, known.value, length - 1)
-            wanted = frequent[:-1] & frequent[1:]
+            wanted = words.frequent(ids, known.value, known_length)
+            if known_length < length:
+                wanted = wanted[:-1] & wanted[1:]
         places = np.flatnonzero(wanted)
         parts = (ids[places + i].astype("int64" if length < 3 else object) for i in range(length))
         return reduce(lambda done, word: (done << WORD_BITS) + word, parts)
@@ -260,7 +340,8 @@ def frequent_phrases(texts: DataFrame, least: int, longest: int) -> tuple[DataFr
     texts = texts.select(F.coalesce("lang", F.lit("und")).alias("lang"),
                          F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     for length in range(1, longest + 1):
-        counted = saved(count_phrases(texts, length, shorter).where(f"n >= {least} or prefix is null"))
+        likely = likely_pairs(texts, shorter, least) if length == 2 else None
+        counted = saved(count_phrases(texts, length, shorter, likely=likely).where(f"n >= {least} or prefix is null"))
         if totals is None:
             totals = counted.where("prefix is null").select("lang", F.col("n").alias("total"))
         phrase = F.concat("prefix", F.when(F.col("rest") != "", F.concat(F.lit(" "), "rest")).otherwise(""))

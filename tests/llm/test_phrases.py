@@ -83,6 +83,20 @@ def test_small_tries_give_the_same(spark, rows):
     assert count(20) == count(100_000)
 
 
+@pytest.mark.parametrize("room", [50, 100_000])
+def test_rare_pairs_are_told_apart_before_they_are_counted(spark, rows, room):
+    """Every frequent pair is counted in full, and hardly any rare one is sent."""
+    rare = [("en", " ".join(f"W{i % 40} W{i * j % 40}" for i in range(40))) for j in range(40)]
+    df = spark.createDataFrame([(a or "", (t or "").encode()) for a, t in rows + rare], "lang string, text binary").repartition(3)
+    words = phrases.count_phrases(df, 1).where("n >= 30 and prefix is not null").selectExpr("lang", "prefix phrase")
+    whole = {tuple(r) for r in phrases.count_phrases(df, 2).where("prefix is not null").collect()}
+    likely = phrases.likely_pairs(df, words, 30, room)
+    found = {tuple(r) for r in phrases.count_phrases(df, 2, likely=likely).where("prefix is not null").collect()}
+    frequent = {r for r in whole if r[3] >= 30}
+    assert frequent <= found <= whole
+    assert len(found) < len(frequent) + 5 < len(whole) / 2
+
+
 def test_odd_rows(no_documents, odd_documents):
     assert phrases.mine(no_documents).count() == 0
     found = phrases.mine(odd_documents, least=4000).collect()
